@@ -28,7 +28,7 @@ def date_key(date: Column) -> Column:
 def date_from_key(key: Column) -> Column:
     """The date a yyyyMMdd key names; null when the key is null or not a real date."""
     text = F.lpad(key.cast("string"), 8, "0")
-    parsed = F.try_to_date(text, F.lit("yyyyMMdd"))
+    parsed = F.try_to_date(text, "yyyyMMdd")
     in_range = (key >= F.lit(10000101)) & (key <= F.lit(99991231))
     return F.when(in_range, parsed)
 

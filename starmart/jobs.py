@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import reports
+from starmart.plans import breakdowns, customers, estimates, olap, quality, rankings, reports, trends
 from starmart.sources.catalog import load_table, new_database, save_table
-from starmart.sources.tables import read_star
+from starmart.sources.tables import read_star, read_table
 
 
 def _database(spark: SparkSession, database: str | None) -> str:
@@ -73,3 +73,270 @@ def sales_detail(spark: SparkSession, root: str) -> DataFrame:
 def fact_product_join(spark: SparkSession, root: str) -> DataFrame:
     """Every sale joined to its product rows only."""
     return reports.fact_product(read_star(spark, root))
+
+
+# Breakdowns.
+
+
+def sales_count_min_max(spark: SparkSession, root: str) -> DataFrame:
+    """Count, smallest and largest sale amount per category."""
+    return breakdowns.sales_count_min_max(read_star(spark, root))
+
+
+def grouped_measures(spark: SparkSession, root: str) -> DataFrame:
+    """All measure kinds per store country and year."""
+    return breakdowns.grouped_measures(read_star(spark, root))
+
+
+def sales_by_year_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Total and mean sale per year and quarter."""
+    return breakdowns.sales_by_year_quarter(read_star(spark, root))
+
+
+def monthly_sales_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales totals."""
+    return breakdowns.monthly_sales_trend(read_star(spark, root))
+
+
+def weekday_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per day of the week."""
+    return breakdowns.weekday_sales(read_star(spark, root))
+
+
+def sales_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per store city."""
+    return breakdowns.sales_by_city(read_star(spark, root))
+
+
+def cross_border_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by customer region against store country."""
+    return breakdowns.cross_border_sales(read_star(spark, root))
+
+
+def region_category_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Category shares within each customer region."""
+    return breakdowns.region_category_mix(read_star(spark, root))
+
+
+def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's share of total sales."""
+    return breakdowns.category_revenue_share(read_star(spark, root))
+
+
+def price_band_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by list-price band."""
+    return breakdowns.price_band_sales(read_star(spark, root))
+
+
+def sales_slice_year_country(spark: SparkSession, root: str, year: int = 2023, country: str = "Germany") -> DataFrame:
+    """Sales per category for one year and one store country."""
+    return breakdowns.sales_slice_year_country(read_star(spark, root), year, country)
+
+
+def amount_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Sale amounts in buckets of 250."""
+    return breakdowns.amount_histogram(read_table(spark, root, "sales_fact"))
+
+
+def quantity_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per quantity sold."""
+    return breakdowns.quantity_distribution(read_table(spark, root, "sales_fact"))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per lateness band of arrival."""
+    return breakdowns.late_arrival_report(read_table(spark, root, "sales_fact"))
+
+
+def sampled_category_totals(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Sales per category estimated from a ten percent row sample."""
+    return breakdowns.sampled_category_totals(read_star(spark, root), 0.1, seed)
+
+
+# OLAP views.
+
+
+def sales_rollup_country_category(spark: SparkSession, root: str) -> DataFrame:
+    """Country and category sales with subtotals and a grand total."""
+    return olap.sales_rollup_country_category(read_star(spark, root))
+
+
+def sales_cube_country_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Country and quarter sales with every margin."""
+    return olap.sales_cube_country_quarter(read_star(spark, root))
+
+
+def category_quarter_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Categories by quarter label, pivoted."""
+    return olap.category_quarter_pivot(read_star(spark, root))
+
+
+# Trends.
+
+
+def yoy_category_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year growth per category."""
+    return trends.yoy_category_growth(read_star(spark, root))
+
+
+def quarter_over_quarter_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly sales with the change against the previous quarter."""
+    return trends.quarter_over_quarter_sales(read_star(spark, root))
+
+
+def daily_sales_running_total(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales with the year-to-date total."""
+    return trends.daily_sales_running_total(read_star(spark, root))
+
+
+def store_moving_average_7d(spark: SparkSession, root: str) -> DataFrame:
+    """Store daily sales with the trailing seven-day average."""
+    return trends.store_moving_average_7d(read_star(spark, root))
+
+
+def store_daily_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Store days more than three deviations from the store's mean day."""
+    return trends.store_daily_outliers(read_star(spark, root))
+
+
+# Rankings and current versions.
+
+
+def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """The three best-selling products of each category."""
+    return rankings.top_products_per_category(read_star(spark, root))
+
+
+def store_rank_in_country(spark: SparkSession, root: str) -> DataFrame:
+    """Stores ranked within their country."""
+    return rankings.store_rank_in_country(read_star(spark, root))
+
+
+def top_customers_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """The five customers, by id, with the largest total purchase."""
+    return rankings.top_customers_by_id(read_star(spark, root))
+
+
+def realized_price_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Amount received per unit against the current list price."""
+    return rankings.realized_price_by_product(read_star(spark, root))
+
+
+def product_current(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version of each product."""
+    return rankings.product_current(read_table(spark, root, "product_dim"))
+
+
+def customer_current(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version of each customer."""
+    return rankings.customer_current(read_table(spark, root, "customer_dim"))
+
+
+# Customers.
+
+
+def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer."""
+    return customers.customer_rfm(read_star(spark, root))
+
+
+def customer_quarterly_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly cohort retention."""
+    return customers.customer_quarterly_cohorts(read_star(spark, root))
+
+
+def new_vs_returning_customers(spark: SparkSession, root: str) -> DataFrame:
+    """New and returning customers per month."""
+    return customers.new_vs_returning_customers(read_star(spark, root))
+
+
+def customer_pareto_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of sales from the top fifth of customers."""
+    return customers.customer_pareto_share(spark, read_table(spark, root, "sales_fact"))
+
+
+# Estimates.
+
+
+def approx_distinct_customers_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct customers per store country."""
+    return estimates.approx_distinct_customers_by_country(read_star(spark, root))
+
+
+def approx_median_sale_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median sale per category."""
+    return estimates.approx_median_sale_by_category(read_star(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products on at least one percent of sales lines."""
+    return estimates.approx_top_products(read_table(spark, root, "sales_fact"))
+
+
+def sales_median_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median sale per category."""
+    return estimates.sales_median_by_category(read_star(spark, root))
+
+
+# Quality.
+
+
+def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Row, null and distinct counts of every column of the six tables."""
+    names = ["sales_fact", "sales_landing", "date_dim", "product_dim", "customer_dim", "store_dim"]
+    return quality.column_null_profile({n: read_table(spark, root, n) for n in names})
+
+
+def schema_conformance_report(spark: SparkSession, root: str) -> DataFrame:
+    """Star tables against their declared schemas."""
+    return quality.schema_conformance_report(spark, read_star(spark, root))
+
+
+def label_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Raw labels with their canonical spelling."""
+    return quality.label_cleanup(read_star(spark, root))
+
+
+def date_dim_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar rows disagreeing with their date, repeated keys and missing days."""
+    return quality.date_dim_consistency(spark, read_table(spark, root, "date_dim"))
+
+
+def sales_calendar_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar attributes of every sale from its day key."""
+    return quality.sales_calendar_attributes(read_star(spark, root))
+
+
+def star_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Orphans, unused keys and repeated keys per relationship."""
+    return quality.star_relationships(read_star(spark, root))
+
+
+def unused_dimension_members(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension keys no sale uses."""
+    return quality.unused_dimension_members(read_star(spark, root))
+
+
+def duplicate_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sales delivered more than once."""
+    return quality.duplicate_sales_report(read_table(spark, root, "sales_fact"))
+
+
+def fact_current_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The most recent delivery of each sale."""
+    return quality.fact_current_rows(read_table(spark, root, "sales_fact"))
+
+
+def customer_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Customer versions with validity intervals."""
+    return quality.customer_version_history(read_table(spark, root, "customer_dim"))
+
+
+def namesake_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customer names shared by several ids."""
+    return quality.namesake_customers(read_table(spark, root, "customer_dim"))
+
+
+def store_name_country_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Store name and country pairs shared by several stores."""
+    return quality.store_name_country_collisions(read_table(spark, root, "store_dim"))

@@ -98,5 +98,19 @@ def share_of_total(df: DataFrame, value: str, name: str, partition_by: Sequence[
             part = F.col(f"d.{c}").eqNullSafe(F.col(f"t.{c}"))
             cond = part if cond is None else cond & part
         joined = d.join(t, cond, "left").select("d.*", F.col("t._total").alias("_total"))
-    share = F.when(F.col("_total") != 0, F.col(value) / F.col("_total"))
+    share = F.when(F.col("_total") != 0, F.col(value).cast("double") / F.col("_total").cast("double"))
     return joined.withColumn(name, share).drop("_total")
+
+
+def join_on_labels(left: DataFrame, right: DataFrame, labels: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on label columns where a null label matches a null label (null is a group of its own).
+
+    The result has each label column once, taken from the left side.
+    """
+    l, r = left.alias("_l"), right.alias("_r")
+    cond = None
+    for c in labels:
+        part = F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}"))
+        cond = part if cond is None else cond & part
+    right_rest = [c for c in right.columns if c not in labels]
+    return l.join(r, cond, how).select("_l.*", *[F.col(f"_r.{c}") for c in right_rest])
