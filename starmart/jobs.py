@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import breakdowns, customers, estimates, olap, quality, rankings, reports, trends
+from starmart.plans import breakdowns, customers, estimates, olap, quality, rankings, reports, trends, warehouse
 from starmart.sources.catalog import load_table, new_database, save_table
 from starmart.sources.tables import read_star, read_table
 
@@ -340,3 +340,79 @@ def namesake_customers(spark: SparkSession, root: str) -> DataFrame:
 def store_name_country_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Store name and country pairs shared by several stores."""
     return quality.store_name_country_collisions(read_table(spark, root, "store_dim"))
+
+
+# Warehouse jobs over managed tables.
+
+
+def star_join_stored(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """The wide view built from the five tables after storing them and reading them back by name."""
+    from starmart.operators.star import star_join as join
+
+    return join(warehouse.stored_star(spark, read_star(spark, root), _database(spark, database)))
+
+
+def sales_detail_stored(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """The eight-column detail listing from the stored tables."""
+    return reports.sales_detail_stored(warehouse.stored_star(spark, read_star(spark, root), _database(spark, database)))
+
+
+def save_dimensions(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Overwrite the four dimensions as managed tables and report their stored row counts."""
+    return warehouse.save_dimensions(spark, read_star(spark, root), _database(spark, database))
+
+
+def table_scan(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Store the product dimension and read it back by name."""
+    return warehouse.table_scan(spark, read_table(spark, root, "product_dim"), _database(spark, database))
+
+
+def table_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first 20 sales in SalesID order."""
+    return warehouse.table_preview(read_table(spark, root, "sales_fact"))
+
+
+def warehouse_round_trip(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Store the five tables, read them back and compare each with its input."""
+    return warehouse.warehouse_round_trip(spark, read_star(spark, root), _database(spark, database))
+
+
+def star_warehouse_load(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Schema-bound load of the star into managed tables, with quarantine and latest versions."""
+    return warehouse.star_warehouse_load(spark, read_star(spark, root), _database(spark, database))
+
+
+def dimension_refresh(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Refresh managed dimensions to one current row per key."""
+    return warehouse.dimension_refresh(spark, read_star(spark, root), _database(spark, database))
+
+
+def olap_report_batch(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """The six reference reports in one job, stored and returned in one long result."""
+    return warehouse.olap_report_batch(spark, read_star(spark, root), _database(spark, database))
+
+
+def landing_quarantine(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Landing records failing validation, written to a quarantine table."""
+    return warehouse.landing_quarantine(spark, read_table(spark, root, "sales_landing"), _database(spark, database))
+
+
+def sales_landing_upsert(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Validate the landing batch and merge its valid records into the managed fact."""
+    return warehouse.sales_landing_upsert(
+        spark, read_table(spark, root, "sales_landing"), read_table(spark, root, "sales_fact"), _database(spark, database)
+    )
+
+
+def load_typed(spark: SparkSession, root: str) -> DataFrame:
+    """The landing batch converted to the fact schema; fails on any null or bad value."""
+    from starmart.sources.landing import load_typed as strict
+
+    return strict(read_table(spark, root, "sales_landing"))
+
+
+def orphan_sales_quarantine(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Sales with missing or unmatched keys, written to their own quarantine table and read back."""
+    db = _database(spark, database)
+    save_table(quality.orphan_sales(read_star(spark, root)), "orphan_sales", db)
+    return load_table(spark, "orphan_sales", db)

@@ -243,7 +243,7 @@ WITH p AS (
       CASE WHEN f.ProductID IS NOT NULL AND f.ProductID NOT IN (SELECT ProductID FROM product_dim) THEN 'product_unknown' END,
       CASE WHEN f.StoreID IS NULL THEN 'store_null' END,
       CASE WHEN f.StoreID IS NOT NULL AND f.StoreID NOT IN (SELECT StoreID FROM store_dim) THEN 'store_unknown' END
-    ], x -> x IS NOT NULL)) AS problems
+    ], lambda x: x IS NOT NULL)) AS problems
   FROM sales_fact f)
 SELECT * FROM p WHERE len(problems) > 0
 """

@@ -70,15 +70,22 @@ def overwrite_partitions(df: DataFrame, name: str, database: str | None = None)
 
     Columns are matched by name; partitions absent from ``df`` stay as they
     are. The write may read the table it rewrites: rows are staged before
-    the touched partitions are swapped in.
+    the touched partitions are swapped in. The session's partition overwrite
+    mode is set to dynamic for the write and restored afterwards.
     """
+    spark = df.sparkSession
     target = qualified(database, name)
-    columns = df.sparkSession.table(target).columns
-    (
-        df.select(*columns)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(target, overwrite=True)
-    )
+    columns = spark.table(target).columns
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*columns).write.insertInto(target, overwrite=True)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def save_star(star: Star, database: str | None = None, fmt: str = DEFAULT_FORMAT) -> dict[str, str]:
