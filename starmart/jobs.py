@@ -11,8 +11,10 @@ line with ``python -m starmart JOB DATA_FOLDER``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.plans import breakdowns, customers, estimates, olap, quality, rankings, reports, trends, warehouse
+from starmart.plans import breakdowns, customers, estimates, olap, quality, rankings, reports, trends, warehouse, workflow
+from starmart.sources import synthetic
 from starmart.sources.catalog import load_table, new_database, save_table
 from starmart.sources.tables import read_star, read_table
 
@@ -416,3 +418,59 @@ def orphan_sales_quarantine(spark: SparkSession, root: str, database: str | None
     db = _database(spark, database)
     save_table(quality.orphan_sales(read_star(spark, root)), "orphan_sales", db)
     return load_table(spark, "orphan_sales", db)
+
+
+# Synthetic data.
+
+
+def _distinct_keys(spark: SparkSession, root: str, table: str) -> int:
+    df = read_table(spark, root, table)
+    return df.agg(F.count_distinct(F.col(df.columns[0]))).first()[0]
+
+
+def gen_date_dim(spark: SparkSession, root: str, start: str | None = None, days: int | None = None) -> DataFrame:
+    """Generate the calendar; by default it starts and spans like the stored calendar."""
+    if start is None or days is None:
+        cal = read_table(spark, root, "date_dim").agg(F.min("Date"), F.count_distinct("DateID")).first()
+        start = start or str(cal[0])
+        days = days if days is not None else cal[1]
+    return synthetic.gen_date_dim(spark, start, days)
+
+
+def gen_product_dim(spark: SparkSession, root: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """Generate products; by default as many as product_dim has distinct ids."""
+    return synthetic.gen_product_dim(spark, n if n is not None else _distinct_keys(spark, root, "product_dim"), seed)
+
+
+def gen_customer_dim(spark: SparkSession, root: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """Generate customers; by default as many as customer_dim has distinct ids."""
+    return synthetic.gen_customer_dim(spark, n if n is not None else _distinct_keys(spark, root, "customer_dim"), seed)
+
+
+def gen_store_dim(spark: SparkSession, root: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """Generate stores; by default as many as store_dim has distinct ids."""
+    return synthetic.gen_store_dim(spark, n if n is not None else _distinct_keys(spark, root, "store_dim"), seed)
+
+
+def gen_sales_fact(spark: SparkSession, root: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    """Generate sales whose keys are drawn from the stored dimensions."""
+    star = read_star(spark, root)
+    return synthetic.gen_sales_fact(star.date, star.store, star.product, star.customer, n, seed)
+
+
+def sample_foreign_keys(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """One calendar day key per customer, drawn uniformly."""
+    star = read_star(spark, root)
+    return synthetic.sample_foreign_keys(star.customer, star.date, seed)
+
+
+def synthetic_star_generate(spark: SparkSession, root: str, database: str | None = None, seed: int = 42) -> DataFrame:
+    """Generate a star sized like the stored one and save it as five managed tables."""
+    size = workflow.size_like(read_star(spark, root))
+    return workflow.synthetic_star_generate(spark, size, _database(spark, database), seed)
+
+
+def star_schema_notebook_run(spark: SparkSession, root: str, database: str | None = None, seed: int = 42) -> DataFrame:
+    """The whole workflow on a generated star sized like the stored one."""
+    size = workflow.size_like(read_star(spark, root))
+    return workflow.star_schema_notebook_run(spark, size, _database(spark, database), seed)

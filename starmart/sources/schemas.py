@@ -112,3 +112,20 @@ def type_label(data_type: T.DataType) -> str:
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
         return "TIMESTAMP"
     return data_type.simpleString().upper()
+
+
+def conform(df, table: str, with_audit: bool = False):
+    """Bind ``df`` to the declared schema of ``table``: exact columns, types and required values.
+
+    Each declared column is cast to its type; a null (or a value the cast
+    turns into null) raises an error naming the column when the row is
+    evaluated. Extra columns are dropped.
+    """
+    from pyspark.sql import functions as F
+
+    columns = []
+    for field in declared_schema(table, with_audit=with_audit).fields:
+        value = F.col(field.name).cast(field.dataType)
+        message = F.lit(f"{table}: required column {field.name} is null or not a {field.dataType.simpleString()}")
+        columns.append(F.when(value.isNotNull(), value).otherwise(F.raise_error(message)).cast(field.dataType).alias(field.name))
+    return df.select(*columns)
