@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from starmart.plans import breakdowns, customers, estimates, olap, quality, rankings, reports, trends, warehouse, workflow
 from starmart.sources import synthetic
 from starmart.sources.catalog import load_table, new_database, save_table
-from starmart.sources.tables import read_star, read_table
+from starmart.session import stream_checkpoint
+from starmart.sources.tables import read_star, read_table, table_path
+from starmart.streaming import jobs as streams
 
 
 def _database(spark: SparkSession, database: str | None) -> str:
@@ -474,3 +476,54 @@ def star_schema_notebook_run(spark: SparkSession, root: str, database: str | Non
     """The whole workflow on a generated star sized like the stored one."""
     size = workflow.size_like(read_star(spark, root))
     return workflow.star_schema_notebook_run(spark, size, _database(spark, database), seed)
+
+
+# Streaming jobs: each runs over everything available now, then returns its sink.
+
+
+def _stream_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def sales_stream_ingest(spark: SparkSession, root: str, database: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Stream the sales fact into a managed table holding each sale's latest delivery."""
+    db = _database(spark, database)
+    checkpoint = stream_checkpoint(spark, "sales_stream_ingest", run_id)
+    path = table_path(root, "sales_fact")
+    _stream_to_end(streams.start_sales_ingest(spark, path, db, "sales_fact_current", checkpoint))
+    return streams.current_sales(spark, db, "sales_fact_current")
+
+
+def streaming_category_totals(spark: SparkSession, root: str, database: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Running sales totals per category from the streamed fact."""
+    db = _database(spark, database)
+    checkpoint = stream_checkpoint(spark, "streaming_category_totals", run_id)
+    product = read_table(spark, root, "product_dim")
+    _stream_to_end(
+        streams.start_category_totals(spark, table_path(root, "sales_fact"), product, db, "category_totals", checkpoint)
+    )
+    return streams.category_totals(spark, db, "category_totals")
+
+
+def streaming_hourly_store_sales(
+    spark: SparkSession, root: str, database: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Hourly arrival totals per store from the streamed fact."""
+    db = _database(spark, database)
+    checkpoint = stream_checkpoint(spark, "streaming_hourly_store_sales", run_id)
+    _stream_to_end(streams.start_hourly_store_sales(spark, table_path(root, "sales_fact"), db, "hourly_store_sales", checkpoint))
+    return streams.hourly_store_sales(spark, db, "hourly_store_sales")
+
+
+def streaming_orphan_alerts(spark: SparkSession, root: str, database: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Alerts for streamed sales with a missing or unknown product or store."""
+    db = _database(spark, database)
+    checkpoint = stream_checkpoint(spark, "streaming_orphan_alerts", run_id)
+    product = read_table(spark, root, "product_dim")
+    store = read_table(spark, root, "store_dim")
+    _stream_to_end(
+        streams.start_orphan_alerts(spark, table_path(root, "sales_fact"), product, store, db, "orphan_alerts", checkpoint)
+    )
+    return streams.orphan_alerts(spark, db, "orphan_alerts")

@@ -1,0 +1,30 @@
+"""Idempotent sink writes for micro-batches."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmart.sources.catalog import load_table, overwrite_partitions
+
+
+def replace_rows(
+    spark: SparkSession, updates: DataFrame, table: str, database: str, keys: Sequence[str], partition: str
+) -> None:
+    """Replace the rows of ``table`` whose ``keys`` appear in ``updates`` (null keys match null keys).
+
+    Only the partitions ``updates`` touches are read and rewritten; the list
+    of touched partitions is broadcast, which is bounded by the number of
+    partition values in one batch. Writing the same updates twice leaves the
+    same table.
+    """
+    touched = updates.select(partition).distinct()
+    current = load_table(spark, table, database).join(F.broadcast(touched), partition, "left_semi")
+    cond = None
+    for k in keys:
+        part = current[k].eqNullSafe(updates[k])
+        cond = part if cond is None else cond & part
+    kept = current.join(updates, cond, "left_anti")
+    overwrite_partitions(kept.unionByName(updates.select(*current.columns)), table, database)
