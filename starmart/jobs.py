@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import breakdowns, customers, estimates, olap, quality, rankings, reports, trends, warehouse, workflow
+from starmart.plans import breakdowns, customers, estimates, models, olap, quality, rankings, reports, trends, warehouse, workflow
 from starmart.sources import synthetic
 from starmart.sources.catalog import load_table, new_database, save_table
 from starmart.session import stream_checkpoint
@@ -527,3 +527,16 @@ def streaming_orphan_alerts(spark: SparkSession, root: str, database: str | None
         streams.start_orphan_alerts(spark, table_path(root, "sales_fact"), product, store, db, "orphan_alerts", checkpoint)
     )
     return streams.orphan_alerts(spark, db, "orphan_alerts")
+
+
+# Models.
+
+
+def customer_segments(spark: SparkSession, root: str, k: int = 4, seed: int = 42) -> DataFrame:
+    """Customers grouped into segments by recency, frequency and spend."""
+    return models.customer_segments(read_star(spark, root), k, seed)
+
+
+def category_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next quarter's sales forecast per category."""
+    return models.category_sales_forecast(read_star(spark, root))

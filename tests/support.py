@@ -45,17 +45,17 @@ def normalize(value):
     return value
 
 
-def _sort_key(row: tuple):
+def _sort_key(row: tuple) -> list[tuple]:
+    """Order rows by value; numbers by 12 significant digits so both engines' doubles sort alike."""
     out = []
     for v in row:
         if v is None:
-            out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, f"{v:.6e}" if not math.isnan(v) else "nan"))
-        elif isinstance(v, (int, Decimal)) and not isinstance(v, bool):
-            out.append((1, f"{float(v):.6e}"))
+            out.append((0, 0.0, ""))
+        elif isinstance(v, (int, float, Decimal)) and not isinstance(v, bool):
+            number = float(v)
+            out.append((1, math.inf if math.isnan(number) else float(f"{number:.12g}"), ""))
         else:
-            out.append((2, repr(v)))
+            out.append((2, 0.0, repr(v)))
     return out
 
 
