@@ -82,6 +82,11 @@ def fact_product_join(spark: SparkSession, root: str) -> DataFrame:
 # Breakdowns.
 
 
+def sales_by_clean_country(spark: SparkSession, root: str) -> DataFrame:
+    """Total sales per canonical store country."""
+    return breakdowns.sales_by_clean_country(read_star(spark, root))
+
+
 def sales_count_min_max(spark: SparkSession, root: str) -> DataFrame:
     """Count, smallest and largest sale amount per category."""
     return breakdowns.sales_count_min_max(read_star(spark, root))

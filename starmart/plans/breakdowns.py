@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_from_key, iso_weekday, lateness_band, utc_date, weekday_name
 from starmart.functions.draws import unit_interval
-from starmart.functions.labels import normalized
+from starmart.functions.labels import COUNTRIES, canonical, normalized
 from starmart.operators.star import join_dimensions, star_join
 from starmart.operators.summary import share_of_total, summarize
 from starmart.sources.tables import Star
@@ -327,3 +327,25 @@ SELECT CASE WHEN days IS NULL THEN 'unknown' WHEN days <= 1 THEN '0-1' WHEN days
        count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
 FROM d GROUP BY 1
 """
+
+
+def sales_by_clean_country(star: Star) -> DataFrame:
+    """Total sales per store country after mapping raw labels to their canonical spelling.
+
+    Over the full star join like the reference country report, but ' Germany'
+    and 'germany' count as Germany; labels that match no country form the
+    null group.
+    """
+    wide = star_join(star)
+    clean = canonical(F.col("Country"), COUNTRIES).alias("Country")
+    return summarize(wide.select(clean, "Sales_Amount"), ["Country"], {"Total_Sales": ("sum", "Sales_Amount")})
+
+
+SALES_BY_CLEAN_COUNTRY_SQL = """
+WITH canon(value) AS (VALUES ('USA'), ('Germany'), ('UK'), ('France'), ('Canada'), ('Australia'))
+SELECT c.value AS Country, CAST(sum(f.Sales_Amount) AS DOUBLE) AS Total_Sales
+FROM sales_fact f JOIN date_dim d ON f.DateID = d.DateID JOIN customer_dim cu ON f.CustomerID = cu.CustomerID
+JOIN product_dim p ON f.ProductID = p.ProductID JOIN store_dim s ON f.StoreID = s.StoreID
+LEFT JOIN canon c ON upper(regexp_replace(s.Country, '^\\s+|\\s+$', '', 'g')) = upper(c.value)
+GROUP BY c.value
+"""

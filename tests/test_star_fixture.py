@@ -10,7 +10,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.operators.star import WIDE_COLUMNS, relationships, star_join
 from starmart.plans import reports
@@ -181,4 +180,3 @@ def test_null_category_is_its_own_group(spark):
     dirty = make_star(spark, products=products)
     totals = dict(rows(reports.sales_by_category(dirty.fact, dirty.product)))
     assert totals[None] == pytest.approx(1000.10)
-    assert F is not None
