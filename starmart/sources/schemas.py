@@ -114,18 +114,38 @@ def type_label(data_type: T.DataType) -> str:
     return data_type.simpleString().upper()
 
 
+def require(df, checks):
+    """Keep ``df`` only if every row passes ``checks``; otherwise fail on the first bad row met.
+
+    ``checks`` is a list of (condition that must hold, error message). The
+    checks run as a filter, which the optimizer never prunes, so even a job
+    that reads a single column of the result (or only counts it) validates
+    every column.
+    """
+    from pyspark.sql import functions as F
+
+    guard = None
+    for ok, message in checks:
+        fail = F.raise_error(F.lit(message))
+        guard = F.when(~ok, fail) if guard is None else guard.when(~ok, fail)
+    return df if guard is None else df.where(guard.otherwise(F.lit(True)))
+
+
 def conform(df, table: str, with_audit: bool = False):
     """Bind ``df`` to the declared schema of ``table``: exact columns, types and required values.
 
     Each declared column is cast to its type; a null (or a value the cast
-    turns into null) raises an error naming the column when the row is
-    evaluated. Extra columns are dropped.
+    turns into null) fails the job with an error naming the column. Extra
+    columns are dropped.
     """
     from pyspark.sql import functions as F
 
-    columns = []
-    for field in declared_schema(table, with_audit=with_audit).fields:
-        value = F.col(field.name).cast(field.dataType)
-        message = F.lit(f"{table}: required column {field.name} is null or not a {field.dataType.simpleString()}")
-        columns.append(F.when(value.isNotNull(), value).otherwise(F.raise_error(message)).cast(field.dataType).alias(field.name))
-    return df.select(*columns)
+    fields = declared_schema(table, with_audit=with_audit).fields
+    checks = [
+        (
+            F.col(f.name).cast(f.dataType).isNotNull(),
+            f"{table}: required column {f.name} is null or not a {f.dataType.simpleString()}",
+        )
+        for f in fields
+    ]
+    return require(df, checks).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])

@@ -77,3 +77,17 @@ def test_load_typed_keeps_all_clean_records(spark):
     assert len(rows) == 2
     assert rows[0]["Sales_Amount"] == Decimal("-12.50") and rows[0]["Ingested_At"] == ARRIVAL
     assert load_typed(clean).columns[-1] == "Ingested_At"
+
+
+def test_load_typed_fails_even_when_only_counted(spark, landing):
+    with pytest.raises(PySparkException, match="load failed"):
+        load_typed(landing).select("SalesID").count()
+
+
+def test_conform_checks_unread_columns(spark):
+    from starmart.sources.schemas import conform, declared_schema
+
+    rows = [(1, "Lamp", None, Decimal("1.00"))]
+    product = spark.createDataFrame(rows, declared_schema("product_dim", with_audit=False))
+    with pytest.raises(PySparkException, match="Category"):
+        conform(product, "product_dim").select("ProductID").count()
