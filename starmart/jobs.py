@@ -545,3 +545,21 @@ def customer_segments(spark: SparkSession, root: str, k: int = 4, seed: int = 42
 def category_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next quarter's sales forecast per category."""
     return models.category_sales_forecast(read_star(spark, root))
+
+
+# Further reports of the warehouse's domain.
+
+
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Product versions with validity intervals."""
+    return quality.product_price_history(read_table(spark, root, "product_dim"))
+
+
+def restatement_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Net effect of restated sales per sale month."""
+    return quality.restatement_impact(read_table(spark, root, "sales_fact"))
+
+
+def customer_segment_profile(spark: SparkSession, root: str, k: int = 4, seed: int = 42) -> DataFrame:
+    """Size and mean recency, frequency and spend of each customer segment."""
+    return models.customer_segment_profile(models.customer_segments(read_star(spark, root), k, seed))

@@ -291,3 +291,78 @@ WITH checks AS (
     WHERE d NOT IN (SELECT Date FROM date_dim))
 SELECT DISTINCT DateID, problem FROM checks
 """
+
+
+def product_price_history(product: DataFrame) -> DataFrame:
+    """Product versions with validity intervals, so each list price's period is explicit."""
+    history = version_history(product, "ProductID", "Updated_At")
+    return history.select(
+        "ProductID",
+        "Product",
+        "Category",
+        "Price",
+        F.col("Updated_At").alias("valid_from"),
+        "valid_to",
+        "is_current",
+        "version_number",
+    )
+
+
+def restatement_impact(fact: DataFrame) -> DataFrame:
+    """Net effect of restated sales per sale month of their latest delivery.
+
+    A sale is restated when it has deliveries at two or more arrival times.
+    Exact repeats collapse first; then per sale the earliest and the latest
+    delivery are compared (two partial aggregations, no window). Per
+    (sale_year, sale_month): restated sales, those whose amount changed, and
+    the net change of amount and quantity from first to latest delivery.
+    """
+    versions = fact.groupBy("SalesID", "Ingested_At").agg(
+        F.max(F.struct("DateID", "Sales_Amount", "Quantity_Sold")).alias("v")
+    )
+    per_sale = versions.groupBy("SalesID").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min(F.struct(F.col("Ingested_At"), F.col("v.Sales_Amount"), F.col("v.Quantity_Sold"))).alias("first"),
+        F.max(F.struct(F.col("Ingested_At"), F.col("v.DateID"), F.col("v.Sales_Amount"), F.col("v.Quantity_Sold"))).alias(
+            "last"
+        ),
+    )
+    restated = per_sale.where(F.col("versions") > 1)
+    amount_change = F.col("last.Sales_Amount") - F.col("first.Sales_Amount")
+    quantity_change = F.col("last.Quantity_Sold") - F.col("first.Quantity_Sold")
+    month_key = F.col("last.DateID")
+    return restated.groupBy(
+        (month_key / 10000).cast("int").alias("sale_year"),
+        F.pmod((month_key / 100).cast("int"), F.lit(100)).cast("int").alias("sale_month"),
+    ).agg(
+        F.count(F.lit(1)).alias("restated_sales"),
+        F.count(F.when(~F.col("last.Sales_Amount").eqNullSafe(F.col("first.Sales_Amount")), 1)).alias(
+            "amount_changed_sales"
+        ),
+        F.sum(amount_change).alias("net_amount_change"),
+        F.sum(quantity_change).cast("long").alias("net_quantity_change"),
+    )
+
+
+PRODUCT_PRICE_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT ON (ProductID, Updated_At) ProductID, Product, Category, Price, Updated_At FROM product_dim)
+SELECT ProductID, Product, Category, Price, Updated_At AS valid_from,
+       lead(Updated_At) OVER (PARTITION BY ProductID ORDER BY Updated_At) AS valid_to,
+       lead(Updated_At) OVER (PARTITION BY ProductID ORDER BY Updated_At) IS NULL AS is_current,
+       CAST(row_number() OVER (PARTITION BY ProductID ORDER BY Updated_At) AS INT) AS version_number
+FROM v
+"""
+
+RESTATEMENT_IMPACT_SQL = """
+WITH v AS (SELECT DISTINCT ON (SalesID, Ingested_At) SalesID, Ingested_At, DateID, Sales_Amount, Quantity_Sold
+           FROM sales_fact),
+r AS (SELECT *, row_number() OVER (PARTITION BY SalesID ORDER BY Ingested_At) AS asc_n,
+             row_number() OVER (PARTITION BY SalesID ORDER BY Ingested_At DESC) AS desc_n,
+             count(*) OVER (PARTITION BY SalesID) AS versions FROM v),
+p AS (SELECT f.SalesID, l.DateID, f.Sales_Amount AS a0, l.Sales_Amount AS a1, f.Quantity_Sold AS q0, l.Quantity_Sold AS q1
+      FROM r f JOIN r l ON f.SalesID = l.SalesID AND f.asc_n = 1 AND l.desc_n = 1 WHERE f.versions > 1)
+SELECT CAST(DateID // 10000 AS INT) AS sale_year, CAST((DateID // 100) % 100 AS INT) AS sale_month,
+       count(*) AS restated_sales, count(*) FILTER (WHERE a1 IS DISTINCT FROM a0) AS amount_changed_sales,
+       sum(a1 - a0) AS net_amount_change, CAST(sum(q1 - q0) AS BIGINT) AS net_quantity_change
+FROM p GROUP BY 1, 2
+"""
