@@ -283,13 +283,17 @@ def sale_bucket(key: F.Column, buckets: int) -> F.Column:
 
 
 def create_mergeable_fact(fact: DataFrame, name: str, database: str, buckets: int = DEFAULT_BUCKETS) -> str:
-    """Create or replace a managed fact table partitioned by hash bucket of SalesID.
+    """Create or replace a managed table of each sale's latest delivery, partitioned by hash bucket of SalesID.
 
     Every version of a sale lives in one bucket, so a merge rewrites only the
-    buckets its batch touches.
+    buckets its batch touches. Rows are clustered by bucket once; that serves
+    both the per-sale aggregate and the partitioned write, where each bucket
+    is written by one task as one file rather than by every task. Choose
+    ``buckets`` so that a bucket holds on the order of a gigabyte.
     """
     rows = fact.select(*FACT_COLUMNS, "Ingested_At").withColumn(SALE_BUCKET, sale_bucket(F.col("SalesID"), buckets))
-    return save_table(rows, name, database, partition_by=[SALE_BUCKET])
+    latest = latest_by(rows.repartition(SALE_BUCKET), [SALE_BUCKET, "SalesID"], ["Ingested_At"])
+    return save_table(latest, name, database, partition_by=[SALE_BUCKET])
 
 
 # Order in which competing deliveries of one sale are ranked (greatest wins).
@@ -324,8 +328,10 @@ def merge_latest(spark: SparkSession, updates: DataFrame, name: str, database: s
         .withColumn("_from_batch", F.lit(0))
         .withColumn("Source_File", F.lit(None).cast("string"))
     )
-    candidates = current.unionByName(batch)
-    merged = latest_by(candidates, "SalesID", MERGE_ORDER).select(*FACT_COLUMNS, "Ingested_At", SALE_BUCKET)
+    # Clustering by bucket first serves both the per-sale aggregate (the bucket
+    # is a function of SalesID) and the partitioned write: one file per bucket.
+    candidates = current.unionByName(batch).repartition(SALE_BUCKET)
+    merged = latest_by(candidates, [SALE_BUCKET, "SalesID"], MERGE_ORDER).select(*FACT_COLUMNS, "Ingested_At", SALE_BUCKET)
     overwrite_partitions(merged, name, database)
 
 
@@ -340,7 +346,7 @@ def sales_landing_upsert(
     merged fact read back, one row per SalesID.
     """
     if not spark.catalog.tableExists(f"{database}.sales_fact"):
-        create_mergeable_fact(latest_by(fact, "SalesID", ["Ingested_At"]), "sales_fact", database, buckets)
+        create_mergeable_fact(fact, "sales_fact", database, buckets)
     save_table(
         invalid_records(landing).withColumn("reason", F.concat(F.lit("invalid: "), F.array_join("bad_fields", ", "))),
         "landing_quarantine",
