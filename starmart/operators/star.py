@@ -136,3 +136,28 @@ def unused_members(star: Star) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def dimensions_for(columns: list[str]) -> list[str]:
+    """The dimensions, in join order, that supply any of ``columns``."""
+    return [d for d in JOIN_ORDER if set(dimension_columns(d)[1:]) & set(columns)]
+
+
+def summarize_star(star: Star, by: list[str], measures: dict, order_by=None, limit=None, prune_joins: bool = False):
+    """Grouped measures over the star join.
+
+    By default every dimension is joined, so a sale with an unmatched key in
+    any dimension drops out and repeated dimension keys multiply sales.
+    ``prune_joins=True`` joins only the dimensions that supply the grouping
+    and measure columns; that gives the same result only when every fact key
+    matches exactly one dimension row (see ``relationships``), and saves the
+    other joins.
+    """
+    from starmart.operators.summary import summarize
+
+    if prune_joins:
+        used = list(by) + [column for _, column in measures.values() if column]
+        joined = join_dimensions(star.fact.select(*FACT_COLUMNS), star, dimensions_for(used))
+    else:
+        joined = star_join(star)
+    return summarize(joined, by, measures, order_by=order_by, limit=limit)

@@ -19,7 +19,7 @@ from starmart.plans import reports
 from starmart.sources.catalog import load_star, load_table, overwrite_partitions, save_star, save_table
 from starmart.sources.landing import invalid_records, valid_records
 from starmart.sources.schemas import AUDIT_COLUMN, FACT_COLUMNS, declared_schema
-from starmart.sources.tables import Star
+from starmart.sources.tables import Star, preview
 
 # Column holding the hash bucket of a sale in a merge-friendly fact table.
 SALE_BUCKET = "sale_bucket"
@@ -54,7 +54,7 @@ def table_scan(spark: SparkSession, product: DataFrame, database: str) -> DataFr
 
 def table_preview(fact: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` sales in SalesID order (then arrival order), planned as a top-n."""
-    return fact.orderBy(F.asc_nulls_first("SalesID"), F.asc_nulls_first("Ingested_At")).limit(n)
+    return preview(fact, n, [F.asc_nulls_first("SalesID"), F.asc_nulls_first("Ingested_At")])
 
 
 def _same_rows(a: DataFrame, b: DataFrame) -> DataFrame:

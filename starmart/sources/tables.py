@@ -54,3 +54,8 @@ class Star:
 def read_star(spark: SparkSession, root: str) -> Star:
     """Read the five star tables from ``root``."""
     return Star.of({name: read_table(spark, root, name) for name in STAR_TABLES})
+
+
+def preview(df: DataFrame, n: int = 20, order_by: list | None = None) -> DataFrame:
+    """The first ``n`` rows of ``df``; in ``order_by`` order when given (planned as a top-n), else arbitrary."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)

@@ -180,3 +180,23 @@ def test_null_category_is_its_own_group(spark):
     dirty = make_star(spark, products=products)
     totals = dict(rows(reports.sales_by_category(dirty.fact, dirty.product)))
     assert totals[None] == pytest.approx(1000.10)
+
+
+def test_pruned_joins_agree_on_a_clean_star(star):
+    from starmart.operators.star import dimensions_for, summarize_star
+
+    assert dimensions_for(["Country", "Category"]) == ["product_dim", "store_dim"]
+    measures = {"Total_Sales": ("sum", "Sales_Amount")}
+    full = sorted(rows(summarize_star(star, ["Country", "Category"], measures)))
+    pruned = sorted(rows(summarize_star(star, ["Country", "Category"], measures, prune_joins=True)))
+    assert full == pruned
+
+
+def test_preview_orders_and_limits(star):
+    from pyspark.sql import functions as F
+
+    from starmart.sources.tables import preview
+
+    first = rows(preview(star.fact, 3, [F.desc("Sales_Amount"), F.asc("SalesID")]))
+    assert [r[0] for r in first] == [10003, 10004, 10001]
+    assert preview(star.fact, 5).count() == 5
