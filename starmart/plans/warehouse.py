@@ -203,31 +203,63 @@ def report_order(name: str) -> list[F.Column]:
     return orders[name]
 
 
+# Grouping columns of the five reports over the full star join, in one grouping-sets aggregate.
+BATCH_LABELS = ["Country", "Category", "Quarter", "Customer_Name", "Store_Name"]
+BATCH_SETS = {
+    "sales_by_country": ["Country"],
+    "sales_by_country_category": ["Country", "Category"],
+    "avg_sales_by_quarter": ["Quarter"],
+    "top_customers": ["Customer_Name"],
+    "quantity_by_store": ["Store_Name", "Country"],
+}
+
+
+def _grouping_id(columns: list[str]) -> int:
+    """``grouping_id()`` of a grouping set over ``BATCH_LABELS``: a bit per label left out, first label highest."""
+    bits = 0
+    for label in BATCH_LABELS:
+        bits = (bits << 1) | (0 if label in columns else 1)
+    return bits
+
+
 def olap_report_batch(spark: SparkSession, star: Star, database: str) -> DataFrame:
     """Run the six reference reports in one job, write each as a managed table, return them long.
 
-    The wide view's needed columns are persisted once and feed the five
-    reports over the full star join. Each report is stored with its
-    position in the report's order; the result reads the stored tables back.
+    The five reports over the full star join come from a single
+    grouping-sets aggregate, so the fact is joined, read and shuffled once
+    (after partial aggregation) for all of them; only that aggregated result
+    is persisted while the five report tables are written. Each report is
+    stored with its position in the report's order; the result reads the
+    stored tables back.
     """
-    wide = star_join(star).select(
-        "Country", "Category", "Quarter", "Customer_Name", "Store_Name", "Sales_Amount", "Quantity_Sold"
+    wide = star_join(star).select(*BATCH_LABELS, "Sales_Amount", "Quantity_Sold")
+    grouped = wide.groupingSets([list(cols) for cols in BATCH_SETS.values()], *BATCH_LABELS).agg(
+        F.grouping_id().alias("_set"),
+        F.sum("Sales_Amount").alias("_amount"),
+        F.count("Sales_Amount").alias("_amounts"),
+        F.sum("Quantity_Sold").alias("_quantity"),
     )
-    wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
+    grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def report_rows(name: str) -> DataFrame:
+        return grouped.where(F.col("_set") == _grouping_id(BATCH_SETS[name]))
+
     built = {
-        "sales_by_country": wide.groupBy("Country").agg(F.sum("Sales_Amount").cast("double").alias("Total_Sales")),
-        "sales_by_country_category": wide.groupBy("Country", "Category").agg(
-            F.sum("Sales_Amount").cast("double").alias("Total_Sales")
+        "sales_by_country": report_rows("sales_by_country").select(
+            "Country", F.col("_amount").cast("double").alias("Total_Sales")
+        ),
+        "sales_by_country_category": report_rows("sales_by_country_category").select(
+            "Country", "Category", F.col("_amount").cast("double").alias("Total_Sales")
         ),
-        "avg_sales_by_quarter": wide.groupBy("Quarter").agg(
-            (F.sum("Sales_Amount").cast("double") / F.count("Sales_Amount").cast("double")).alias("Average_sales")
+        "avg_sales_by_quarter": report_rows("avg_sales_by_quarter").select(
+            "Quarter", (F.col("_amount").cast("double") / F.col("_amounts").cast("double")).alias("Average_sales")
         ),
-        "top_customers": wide.groupBy("Customer_Name")
-        .agg(F.sum("Sales_Amount").cast("double").alias("Total_purchase"))
+        "top_customers": report_rows("top_customers")
+        .select("Customer_Name", F.col("_amount").cast("double").alias("Total_purchase"))
         .orderBy(*report_order("top_customers"))
         .limit(5),
-        "quantity_by_store": wide.groupBy("Store_Name", "Country").agg(
-            F.sum("Quantity_Sold").cast("long").alias("Total_Quantity")
+        "quantity_by_store": report_rows("quantity_by_store").select(
+            "Store_Name", "Country", F.col("_quantity").cast("long").alias("Total_Quantity")
         ),
         "sales_by_category": reports.sales_by_category(star.fact, star.product),
     }
@@ -237,7 +269,7 @@ def olap_report_batch(spark: SparkSession, star: Star, database: str) -> DataFra
             numbered = report.withColumn("position", F.row_number().over(Window.orderBy(*report_order(name))))
             save_table(numbered, name, database)
     finally:
-        wide.unpersist()
+        grouped.unpersist()
     long = []
     for name, first, second, value in REPORT_LAYOUT:
         stored = load_table(spark, name, database)

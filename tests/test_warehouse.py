@@ -83,3 +83,28 @@ def test_report_plans_read_only_needed_columns_and_run_in_the_jvm(spark, small_d
     for report in (reports.sales_by_country, reports.top_customers, reports.quantity_by_store):
         text = report(star)._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_report_batch_equals_the_six_reports(spark, data_root):
+    from pyspark.sql import Window
+
+    folder = f"{data_root}/odd"
+    star = read_star(spark, folder)
+    got = _sorted(jobs.olap_report_batch(spark, folder, new_database(spark)))
+    layout = {name: (first, second, value) for name, first, second, value in warehouse.REPORT_LAYOUT}
+    singles = {
+        "sales_by_country": reports.sales_by_country(star),
+        "sales_by_country_category": reports.sales_by_country_category(star),
+        "avg_sales_by_quarter": reports.avg_sales_by_quarter(star),
+        "top_customers": reports.top_customers(star),
+        "quantity_by_store": reports.quantity_by_store(star),
+        "sales_by_category": reports.sales_by_category(star.fact, star.product),
+    }
+    want = []
+    for name, df in singles.items():
+        first, second, value = layout[name]
+        numbered = df.withColumn("position", F.row_number().over(Window.orderBy(*warehouse.report_order(name))))
+        for r in numbered.collect():
+            measure = None if r[value] is None else float(r[value])
+            want.append((name, r["position"], r[first], r[second] if second else None, measure))
+    assert got == sorted(want, key=repr)
