@@ -464,3 +464,65 @@ UNION ALL SELECT 'customer_dim', count(*), count(DISTINCT CustomerID), count(DIS
 UNION ALL SELECT 'store_dim', count(*), count(*), count(DISTINCT StoreID) FROM store_dim
 UNION ALL SELECT 'date_dim', count(*), count(*), count(DISTINCT DateID) FROM date_dim
 """
+
+STAR_WAREHOUSE_LOAD_SQL = """
+SELECT 'sales_fact' AS table_name, count(*) AS rows_read,
+       count(DISTINCT SalesID) FILTER (WHERE SalesID IS NOT NULL AND DateID IS NOT NULL AND StoreID IS NOT NULL
+         AND ProductID IS NOT NULL AND CustomerID IS NOT NULL AND Sales_Amount IS NOT NULL
+         AND Quantity_Sold IS NOT NULL AND Ingested_At IS NOT NULL) AS rows_written,
+       count(*) FILTER (WHERE SalesID IS NULL OR DateID IS NULL OR StoreID IS NULL OR ProductID IS NULL
+         OR CustomerID IS NULL OR Sales_Amount IS NULL OR Quantity_Sold IS NULL OR Ingested_At IS NULL) AS rows_rejected
+FROM sales_fact
+UNION ALL
+SELECT 'date_dim', count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM date_dim WHERE DateID IS NOT NULL AND Date IS NOT NULL
+          AND Day IS NOT NULL AND Month IS NOT NULL AND Year IS NOT NULL AND Quarter IS NOT NULL)),
+       count(*) FILTER (WHERE DateID IS NULL OR Date IS NULL OR Day IS NULL OR Month IS NULL OR Year IS NULL
+         OR Quarter IS NULL)
+FROM date_dim
+UNION ALL
+SELECT 'customer_dim', count(*),
+       count(DISTINCT CustomerID) FILTER (WHERE CustomerID IS NOT NULL AND Customer_Name IS NOT NULL
+         AND Region IS NOT NULL AND Updated_At IS NOT NULL),
+       count(*) FILTER (WHERE CustomerID IS NULL OR Customer_Name IS NULL OR Region IS NULL OR Updated_At IS NULL)
+FROM customer_dim
+UNION ALL
+SELECT 'product_dim', count(*),
+       count(DISTINCT ProductID) FILTER (WHERE ProductID IS NOT NULL AND Product IS NOT NULL AND Category IS NOT NULL
+         AND Price IS NOT NULL AND Updated_At IS NOT NULL),
+       count(*) FILTER (WHERE ProductID IS NULL OR Product IS NULL OR Category IS NULL OR Price IS NULL
+         OR Updated_At IS NULL)
+FROM product_dim
+UNION ALL
+SELECT 'store_dim', count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM store_dim WHERE StoreID IS NOT NULL AND Store_Name IS NOT NULL
+          AND City IS NOT NULL AND Country IS NOT NULL)),
+       count(*) FILTER (WHERE StoreID IS NULL OR Store_Name IS NULL OR City IS NULL OR Country IS NULL)
+FROM store_dim
+"""
+
+OLAP_REPORT_BATCH_SQL = f"""
+WITH w AS ({reports.WIDE_SQL}),
+c AS (SELECT Country, CAST(sum(Sales_Amount) AS DOUBLE) AS v FROM w GROUP BY 1),
+cc AS (SELECT Country, Category, CAST(sum(Sales_Amount) AS DOUBLE) AS v FROM w GROUP BY 1, 2),
+q AS (SELECT Quarter, CAST(sum(Sales_Amount) AS DOUBLE) / count(Sales_Amount) AS v FROM w GROUP BY 1),
+t AS (SELECT Customer_Name, CAST(sum(Sales_Amount) AS DOUBLE) AS v FROM w GROUP BY 1),
+s AS (SELECT Store_Name, Country, CAST(sum(Quantity_Sold) AS BIGINT) AS v FROM w GROUP BY 1, 2),
+k AS (SELECT Category, CAST(sum(Sales_Amount) AS DOUBLE) AS v FROM sales_fact JOIN product_dim USING (ProductID)
+      GROUP BY 1)
+SELECT 'sales_by_country' AS report, CAST(row_number() OVER (ORDER BY Country NULLS FIRST) AS INT) AS position,
+       Country AS label_1, CAST(NULL AS VARCHAR) AS label_2, v AS value FROM c
+UNION ALL SELECT 'sales_by_country_category',
+       CAST(row_number() OVER (ORDER BY v DESC NULLS LAST, Country NULLS FIRST, Category NULLS FIRST) AS INT),
+       Country, Category, v FROM cc
+UNION ALL SELECT 'avg_sales_by_quarter', CAST(row_number() OVER (ORDER BY v DESC NULLS LAST, Quarter NULLS FIRST) AS INT),
+       Quarter, NULL, v FROM q
+UNION ALL SELECT * FROM (
+  SELECT 'top_customers', CAST(row_number() OVER (ORDER BY v DESC NULLS LAST, Customer_Name NULLS FIRST) AS INT) AS p,
+         Customer_Name, NULL, v FROM t) WHERE p <= 5
+UNION ALL SELECT 'quantity_by_store',
+       CAST(row_number() OVER (ORDER BY Country NULLS FIRST, v NULLS FIRST, Store_Name NULLS FIRST) AS INT),
+       Store_Name, Country, CAST(v AS DOUBLE) FROM s
+UNION ALL SELECT 'sales_by_category', CAST(row_number() OVER (ORDER BY v DESC NULLS LAST, Category NULLS FIRST) AS INT),
+       Category, NULL, v FROM k
+"""

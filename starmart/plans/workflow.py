@@ -125,3 +125,17 @@ FROM (SELECT CAST((SELECT min(Date) FROM date_dim) + CAST(i AS INT) AS DATE) AS
       FROM range((SELECT count(DISTINCT DateID) FROM date_dim)) t(i))
 """
 
+
+SYNTHETIC_STAR_GENERATE_SQL = """
+WITH s AS (
+  SELECT (SELECT min(Date) FROM date_dim) AS start, (SELECT count(DISTINCT DateID) FROM date_dim) AS d,
+         (SELECT count(DISTINCT ProductID) FROM product_dim) AS p, (SELECT count(DISTINCT CustomerID) FROM customer_dim) AS c,
+         (SELECT count(DISTINCT StoreID) FROM store_dim) AS st, (SELECT count(DISTINCT SalesID) FROM sales_fact) AS n)
+SELECT 'sales_fact' AS table_name, n AS row_count, n AS distinct_keys, CAST(10001 AS BIGINT) AS min_key,
+       CAST(10000 + n AS BIGINT) AS max_key, CAST(0 AS BIGINT) AS orphan_keys FROM s
+UNION ALL SELECT 'date_dim', d, d, CAST(strftime(start, '%Y%m%d') AS BIGINT),
+       CAST(strftime(CAST(start + CAST(d - 1 AS INT) AS DATE), '%Y%m%d') AS BIGINT), 0 FROM s
+UNION ALL SELECT 'customer_dim', c, c, 5001, 5000 + c, 0 FROM s
+UNION ALL SELECT 'product_dim', p, p, 1001, 1000 + p, 0 FROM s
+UNION ALL SELECT 'store_dim', st, st, 1, st, 0 FROM s
+"""
