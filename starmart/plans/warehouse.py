@@ -57,17 +57,25 @@ def table_preview(fact: DataFrame, n: int = 20) -> DataFrame:
     return preview(fact, n, [F.asc_nulls_first("SalesID"), F.asc_nulls_first("Ingested_At")])
 
 
-def _same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One-row frame with ``differences``: rows in one multiset and not the other (0 when equal)."""
-    return a.exceptAll(b).unionAll(b.exceptAll(a)).agg(F.count(F.lit(1)).alias("differences"))
+def multiset_differences(a: DataFrame, b: DataFrame) -> DataFrame:
+    """One-row frame with ``differences``: distinct rows whose counts differ between the two multisets.
+
+    Rows of ``a`` count +1 and rows of ``b`` count -1; grouping by every
+    column (nulls group together) and summing gives 0 exactly for rows that
+    occur equally often on both sides. One aggregate, partial before its
+    shuffle, so repeated rows collapse early.
+    """
+    signed = a.withColumn("_side", F.lit(1)).unionByName(b.withColumn("_side", F.lit(-1)))
+    counts = signed.groupBy(*[F.col(f"`{c}`") for c in a.columns]).agg(F.sum("_side").alias("_net"))
+    return counts.where(F.col("_net") != 0).agg(F.count(F.lit(1)).alias("differences"))
 
 
 def warehouse_round_trip(spark: SparkSession, star: Star, database: str) -> DataFrame:
     """Save the five tables, read them back, and check each copy equals its input.
 
-    Rows are compared as multisets (repeats and nulls included) with a
-    distributed ``exceptAll`` both ways; names, order and types of columns
-    are compared from the schemas.
+    Rows are compared as multisets (repeats and nulls included) with one
+    signed-count aggregate over both copies; names, order and types of
+    columns are compared from the schemas.
     """
     save_star(star, database)
     rows = []
@@ -78,7 +86,7 @@ def warehouse_round_trip(spark: SparkSession, star: Star, database: str) -> Data
         ]
         counts = df.agg(F.count(F.lit(1)).alias("rows_in")).withColumn("_one", F.lit(1))
         stored_counts = stored.agg(F.count(F.lit(1)).alias("rows_stored")).withColumn("_one", F.lit(1))
-        diff = _same_rows(df, stored).withColumn("_one", F.lit(1)) if same_schema else None
+        diff = multiset_differences(df, stored).withColumn("_one", F.lit(1)) if same_schema else None
         row = counts.join(stored_counts, "_one")
         if diff is not None:
             row = row.join(diff, "_one").withColumn("same", F.col("differences") == 0)

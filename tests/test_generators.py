@@ -61,7 +61,7 @@ def test_names_and_prices_have_the_promised_shape(spark):
     assert all(len(c["Customer_Name"].split(" ")) == 2 for c in customers)
 
 
-def test_same_seed_same_rows_other_seed_other_rows(spark):
+def test_same_seedmultiset_differences_other_seed_other_rows(spark):
     a = {tuple(r) for r in synthetic.gen_customer_dim(spark, 300, 42).collect()}
     b = {tuple(r) for r in synthetic.gen_customer_dim(spark, 300, 42).repartition(7).collect()}
     c = {tuple(r) for r in synthetic.gen_customer_dim(spark, 300, 43).collect()}

@@ -108,3 +108,13 @@ def test_report_batch_equals_the_six_reports(spark, data_root):
             measure = None if r[value] is None else float(r[value])
             want.append((name, r["position"], r[first], r[second] if second else None, measure))
     assert got == sorted(want, key=repr)
+
+
+def test_multiset_comparison_sees_repeats_and_nulls(spark):
+    from starmart.plans.warehouse import multiset_differences
+
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, v string")
+    same = spark.createDataFrame([(2, "x"), (1, None), (1, None)], "k int, v string")
+    fewer = spark.createDataFrame([(1, None), (2, "x")], "k int, v string")
+    assert multiset_differences(a, same).first()["differences"] == 0
+    assert multiset_differences(a, fewer).first()["differences"] == 1
