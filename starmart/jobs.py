@@ -25,7 +25,7 @@ def _database(spark: SparkSession, database: str | None) -> str:
     return database or new_database(spark)
 
 
-# The reference reports.
+# The standing reports.
 
 
 def sales_by_country(spark: SparkSession, root: str) -> DataFrame:
@@ -397,7 +397,7 @@ def dimension_refresh(spark: SparkSession, root: str, database: str | None = Non
 
 
 def olap_report_batch(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
-    """The six reference reports in one job, stored and returned in one long result."""
+    """The six standing reports in one job, stored and returned in one long result."""
     return warehouse.olap_report_batch(spark, read_star(spark, root), _database(spark, database))
 
 

@@ -332,7 +332,7 @@ FROM d GROUP BY 1
 def sales_by_clean_country(star: Star) -> DataFrame:
     """Total sales per store country after mapping raw labels to their canonical spelling.
 
-    Over the full star join like the reference country report, but ' Germany'
+    Over the full star join like the standing country report, but ' Germany'
     and 'germany' count as Germany; labels that match no country form the
     null group.
     """

@@ -1,4 +1,4 @@
-"""The reference reports over the star, and the wide-view detail listings.
+"""The standing reports over the star, and the wide-view detail listings.
 
 Six grouped reports answer the warehouse's standing questions: sales by
 store country, by country and category, the mean sale per quarter label

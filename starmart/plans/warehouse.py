@@ -184,7 +184,7 @@ def dimension_refresh(spark: SparkSession, star: Star, database: str) -> DataFra
     return reduce(DataFrame.unionByName, results)
 
 
-# The six reference reports: (name, first label, second label or None, measure, order).
+# The six standing reports: (name, first label, second label or None, measure, order).
 REPORT_LAYOUT: list[tuple[str, str, str | None, str]] = [
     ("sales_by_country", "Country", None, "Total_Sales"),
     ("sales_by_country_category", "Country", "Category", "Total_Sales"),
@@ -195,7 +195,7 @@ REPORT_LAYOUT: list[tuple[str, str, str | None, str]] = [
 ]
 
 def report_order(name: str) -> list[F.Column]:
-    """The sort order of a reference report (sales_by_country, unordered itself, by Country)."""
+    """The sort order of a standing report (sales_by_country, unordered itself, by Country)."""
     orders = {
         "sales_by_country": [F.asc_nulls_first("Country")],
         "sales_by_country_category": [
@@ -231,7 +231,7 @@ def _grouping_id(columns: list[str]) -> int:
 
 
 def olap_report_batch(spark: SparkSession, star: Star, database: str) -> DataFrame:
-    """Run the six reference reports in one job, write each as a managed table, return them long.
+    """Run the six standing reports in one job, write each as a managed table, return them long.
 
     The five reports over the full star join come from a single
     grouping-sets aggregate, so the fact is joined, read and shuffled once

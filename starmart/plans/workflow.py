@@ -2,7 +2,7 @@
 
 The end-to-end run follows the warehouse's standing workflow: generate the
 dimensions and then the sales that sample them, bind every table to its
-declared schema, run the six reference reports, store the five tables as
+declared schema, run the six standing reports, store the five tables as
 managed tables, read them back by name and finish with sales by category.
 """
 
