@@ -46,17 +46,26 @@ def invented_word(seed: int, label: str, row_id: Column, min_syllables: int, max
     return F.initcap(F.concat(*parts))
 
 
-def gen_date_dim(spark: SparkSession, start: str = "2020-01-01", days: int = 1825) -> DataFrame:
+def _ids(spark: SparkSession, first: int, n: int, partitions: int | None) -> DataFrame:
+    """Row ids ``first`` .. ``first + n - 1`` spread over ``partitions`` tasks (Spark's default when None)."""
+    return spark.range(first, first + n, 1, partitions) if partitions else spark.range(first, first + n)
+
+
+def gen_date_dim(
+    spark: SparkSession, start: str = "2020-01-01", days: int = 1825, partitions: int | None = None
+) -> DataFrame:
     """One row per consecutive day from ``start``: key, date, day, month name, year, quarter."""
     day = F.date_add(F.lit(start).cast("date"), F.col("id").cast("int"))
     attrs = calendar_attributes(day)
-    return spark.range(days).select(*[expr.alias(name) for name, expr in attrs.items()])
+    return _ids(spark, 0, days, partitions).select(*[expr.alias(name) for name, expr in attrs.items()])
 
 
-def gen_product_dim(spark: SparkSession, n: int = 100, seed: int = 42, first_id: int = 1001) -> DataFrame:
+def gen_product_dim(
+    spark: SparkSession, n: int = 100, seed: int = 42, first_id: int = 1001, partitions: int | None = None
+) -> DataFrame:
     """Products ``first_id`` onwards: an invented word, one of four categories, a price 10.00 to 1000.00."""
     rid = F.col("id")
-    return spark.range(first_id, first_id + n).select(
+    return _ids(spark, first_id, n, partitions).select(
         rid.alias("ProductID"),
         invented_word(seed, "product_dim.Product", rid, 2, 3).alias("Product"),
         pick(seed, "product_dim.Category", rid, CATEGORIES).alias("Category"),
@@ -64,19 +73,23 @@ def gen_product_dim(spark: SparkSession, n: int = 100, seed: int = 42, first_id:
     )
 
 
-def gen_customer_dim(spark: SparkSession, n: int = 200, seed: int = 42, first_id: int = 5001) -> DataFrame:
+def gen_customer_dim(
+    spark: SparkSession, n: int = 200, seed: int = 42, first_id: int = 5001, partitions: int | None = None
+) -> DataFrame:
     """Customers ``first_id`` onwards: an invented given and family name, one of six regions."""
     rid = F.col("id")
     given = invented_word(seed, "customer_dim.given", rid, 2, 3)
     family = invented_word(seed, "customer_dim.family", rid, 2, 4)
-    return spark.range(first_id, first_id + n).select(
+    return _ids(spark, first_id, n, partitions).select(
         rid.alias("CustomerID"),
         F.concat_ws(" ", given, family).alias("Customer_Name"),
         pick(seed, "customer_dim.Region", rid, REGIONS).alias("Region"),
     )
 
 
-def gen_store_dim(spark: SparkSession, n: int = 20, seed: int = 42, first_id: int = 1) -> DataFrame:
+def gen_store_dim(
+    spark: SparkSession, n: int = 20, seed: int = 42, first_id: int = 1, partitions: int | None = None
+) -> DataFrame:
     """Stores ``first_id`` onwards: an invented company name, a city and a country drawn independently."""
     rid = F.col("id")
     name = F.concat_ws(
@@ -84,7 +97,7 @@ def gen_store_dim(spark: SparkSession, n: int = 20, seed: int = 42, first_id: in
         invented_word(seed, "store_dim.name", rid, 2, 3),
         pick(seed, "store_dim.suffix", rid, COMPANY_SUFFIXES),
     )
-    return spark.range(first_id, first_id + n).select(
+    return _ids(spark, first_id, n, partitions).select(
         rid.alias("StoreID"),
         name.alias("Store_Name"),
         pick(seed, "store_dim.City", rid, CITIES).alias("City"),
@@ -134,10 +147,14 @@ def gen_sales_fact(
     n: int = 1000,
     seed: int = 42,
     first_id: int = 10001,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Sales ``first_id`` onwards with keys drawn from the given dimensions, an amount and a quantity."""
+    """Sales ``first_id`` onwards with keys drawn from the given dimensions, an amount and a quantity.
+
+    ``partitions`` sets how many tasks generate the rows; the rows do not depend on it.
+    """
     spark = date_dim.sparkSession
-    rows = spark.range(first_id, first_id + n).withColumnRenamed("id", "SalesID")
+    rows = _ids(spark, first_id, n, partitions).withColumnRenamed("id", "SalesID")
     for dim, key in ((date_dim, "DateID"), (store_dim, "StoreID"), (product_dim, "ProductID"), (customer_dim, "CustomerID")):
         rows = sample_keys(rows, "SalesID", dim, key, seed, f"sales_fact.{key}")
     sid = F.col("SalesID")

@@ -103,3 +103,15 @@ def test_sample_foreign_keys_covers_month_ends(spark):
     # Days 29 to 31 exist in fewer months, so they are drawn less often; every other day about equally.
     common = [by_day[d] for d in range(1, 29)]
     assert max(common) < 1.5 * min(common)
+
+
+def test_rows_do_not_depend_on_the_partition_count(spark):
+    def star(partitions):
+        date = synthetic.gen_date_dim(spark, "2020-01-01", 100, partitions)
+        product = synthetic.gen_product_dim(spark, 40, 9, partitions=partitions)
+        customer = synthetic.gen_customer_dim(spark, 50, 9, partitions=partitions)
+        store = synthetic.gen_store_dim(spark, 10, 9, partitions=partitions)
+        fact = synthetic.gen_sales_fact(date, store, product, customer, 5000, 9, partitions=partitions)
+        return [sorted(tuple(r) for r in df.collect()) for df in (date, product, customer, store, fact)]
+
+    assert star(1) == star(7)
