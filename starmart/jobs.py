@@ -13,10 +13,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import breakdowns, customers, estimates, models, olap, quality, rankings, reports, trends, warehouse, workflow
+from starmart.operators.star import star_join as wide_view
+from starmart.plans import (
+    breakdowns,
+    customers,
+    estimates,
+    models,
+    olap,
+    quality,
+    rankings,
+    reports,
+    trends,
+    warehouse,
+    workflow,
+)
+from starmart.session import stream_checkpoint
 from starmart.sources import synthetic
 from starmart.sources.catalog import load_table, new_database, save_table
-from starmart.session import stream_checkpoint
+from starmart.sources.landing import load_typed as strict_load
 from starmart.sources.tables import read_star, read_table, table_path
 from starmart.streaming import jobs as streams
 
@@ -64,9 +78,7 @@ def sales_by_category(spark: SparkSession, root: str, database: str | None = Non
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
     """The wide view: every sale with its date, customer, product and store rows."""
-    from starmart.operators.star import star_join as join
-
-    return join(read_star(spark, root))
+    return wide_view(read_star(spark, root))
 
 
 def sales_detail(spark: SparkSession, root: str) -> DataFrame:
@@ -356,9 +368,7 @@ def store_name_country_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 def star_join_stored(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """The wide view built from the five tables after storing them and reading them back by name."""
-    from starmart.operators.star import star_join as join
-
-    return join(warehouse.stored_star(spark, read_star(spark, root), _database(spark, database)))
+    return wide_view(warehouse.stored_star(spark, read_star(spark, root), _database(spark, database)))
 
 
 def sales_detail_stored(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
@@ -415,9 +425,7 @@ def sales_landing_upsert(spark: SparkSession, root: str, database: str | None =
 
 def load_typed(spark: SparkSession, root: str) -> DataFrame:
     """The landing batch converted to the fact schema; fails on any null or bad value."""
-    from starmart.sources.landing import load_typed as strict
-
-    return strict(read_table(spark, root, "sales_landing"))
+    return strict_load(read_table(spark, root, "sales_landing"))
 
 
 def orphan_sales_quarantine(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:

@@ -110,16 +110,22 @@ def start_hourly_store_sales(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    late_limit: str | None = None,
 ) -> StreamingQuery:
     """Rows and exact amount per store per UTC arrival hour, however late a row arrives.
 
-    No watermark is set, because every row must count however far out of
-    order it comes; the state holds one row per (hour, store). Each
-    micro-batch emits the groups it changed, which replace their rows in the
-    managed table, partitioned by arrival month so only touched months are
+    By default no watermark is set, because every row must count however far
+    out of order it comes; the state then holds one row per (hour, store).
+    ``late_limit`` (for example ``"400 days"``) sets a watermark instead:
+    state older than the limit is dropped and rows arriving later than it are
+    not counted, which bounds the state for a stream that runs for years.
+    Each micro-batch emits the groups it changed, which replace their rows in
+    the managed table, partitioned by arrival month so only touched months are
     rewritten.
     """
     stream = sales_stream(spark, path, max_files_per_trigger)
+    if late_limit:
+        stream = stream.withWatermark("Ingested_At", late_limit)
     hourly = stream.groupBy(F.window("Ingested_At", "1 hour").alias("w"), "StoreID").agg(
         F.count(F.lit(1)).alias("sales_rows"), F.sum("Sales_Amount").alias("total_amount")
     )
