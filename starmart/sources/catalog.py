@@ -88,9 +88,22 @@ def overwrite_partitions(df: DataFrame, name: str, database: str | None = None)
             spark.conf.set(key, previous)
 
 
-def save_star(star: Star, database: str | None = None, fmt: str = DEFAULT_FORMAT) -> dict[str, str]:
-    """Overwrite the five star tables as managed tables of the same names."""
-    return {name: save_table(df, name, database, fmt) for name, df in star.tables().items()}
+def save_star(
+    star: Star, database: str | None = None, fmt: str = DEFAULT_FORMAT, fact_partition_by: list[str] | None = None
+) -> dict[str, str]:
+    """Overwrite the five star tables as managed tables of the same names.
+
+    ``fact_partition_by=["DateID"]`` stores the fact in one partition per sale
+    day: a query that filters the calendar (a year, a quarter) then reads only
+    the matching days, because Spark prunes the fact's partitions at run time
+    from the filtered dimension (dynamic partition pruning). The dimensions
+    stay unpartitioned.
+    """
+    saved = {}
+    for name, df in star.tables().items():
+        partitions = fact_partition_by if name == "sales_fact" else None
+        saved[name] = save_table(df, name, database, fmt, partition_by=partitions)
+    return saved
 
 
 def load_star(spark: SparkSession, database: str | None = None) -> Star:

@@ -118,3 +118,18 @@ def test_multiset_comparison_sees_repeats_and_nulls(spark):
     fewer = spark.createDataFrame([(1, None), (2, "x")], "k int, v string")
     assert multiset_differences(a, same).first()["differences"] == 0
     assert multiset_differences(a, fewer).first()["differences"] == 1
+
+
+def test_day_partitioned_fact_is_pruned_by_a_calendar_filter(spark, small_dir):
+    from starmart.plans.breakdowns import sales_slice_year_country
+    from starmart.sources.catalog import load_star, save_star
+
+    star = read_star(spark, small_dir)
+    database = new_database(spark)
+    save_star(star, database, fact_partition_by=["DateID"])
+    stored = load_star(spark, database)
+    result = sales_slice_year_country(stored, 2023, "Germany")
+    expected = sorted(spark_rows(sales_slice_year_country(star, 2023, "Germany")))
+    assert sorted(spark_rows(result)) == expected
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruningexpression" in plan.lower()
