@@ -55,7 +55,12 @@ def start_sales_ingest(
         create_mergeable_fact(empty, table, database, buckets)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, batch, table, database, buckets)
+        # The batch is read twice (touched buckets, merge rows); keep it for the merge.
+        batch.persist()
+        try:
+            merge_latest(batch.sparkSession, batch, table, database, buckets)
+        finally:
+            batch.unpersist()
 
     stream = sales_stream(spark, path, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(upsert), checkpoint, available_now)
@@ -146,7 +151,12 @@ def start_hourly_store_sales(
         )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(batch.sparkSession, batch, table, database, ["window_start", "StoreID"], "window_month")
+        # The changed groups are read twice (touched months, replacement rows); keep them for the merge.
+        batch.persist()
+        try:
+            replace_rows(batch.sparkSession, batch, table, database, ["window_start", "StoreID"], "window_month")
+        finally:
+            batch.unpersist()
 
     writer = shaped.writeStream.outputMode("update").foreachBatch(merge)
     return _run(writer, checkpoint, available_now)
