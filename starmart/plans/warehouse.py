@@ -326,13 +326,14 @@ def create_mergeable_fact(fact: DataFrame, name: str, database: str, buckets: in
     """Create or replace a managed table of each sale's latest delivery, partitioned by hash bucket of SalesID.
 
     Every version of a sale lives in one bucket, so a merge rewrites only the
-    buckets its batch touches. Rows are clustered by bucket once; that serves
-    both the per-sale aggregate and the partitioned write, where each bucket
-    is written by one task as one file rather than by every task. Choose
-    ``buckets`` so that a bucket holds on the order of a gigabyte.
+    buckets its batch touches. The per-sale aggregate runs at full shuffle
+    parallelism; its result is then clustered into exactly ``buckets``
+    partitions, so each bucket is written by one task as one file rather than
+    by every task. Choose ``buckets`` so that a bucket holds on the order of a
+    gigabyte (and at least as many buckets as cores write in parallel).
     """
     rows = fact.select(*FACT_COLUMNS, "Ingested_At").withColumn(SALE_BUCKET, sale_bucket(F.col("SalesID"), buckets))
-    latest = latest_by(rows.repartition(SALE_BUCKET), [SALE_BUCKET, "SalesID"], ["Ingested_At"])
+    latest = latest_by(rows, "SalesID", ["Ingested_At"]).repartition(buckets, SALE_BUCKET)
     return save_table(latest, name, database, partition_by=[SALE_BUCKET])
 
 
@@ -350,9 +351,14 @@ def merge_latest(spark: SparkSession, updates: DataFrame, name: str, database: s
     ``Source_File``. Per SalesID the row greatest in ``MERGE_ORDER`` wins: the
     latest arrival; on equal arrival a batch row beats a stored row; between
     batch rows the greatest source file, then amount, quantity and keys.
-    Only the hash buckets the batch touches are read and rewritten; the list
-    of touched buckets is at most ``buckets`` rows, so it is broadcast.
-    Merging the same batch again changes nothing.
+
+    Only the hash buckets the batch touches are read and rewritten (their
+    list, at most ``buckets`` rows, is broadcast and prunes the scan). Since
+    the table holds one row per sale, only sales named in the batch are
+    compared: stored rows of other sales pass through with an anti-join on
+    the batch's keys, which adaptive execution broadcasts when the batch is
+    small, so the stored rows are never shuffled for a small batch. Merging
+    the same batch again changes nothing.
     """
     if "Source_File" not in updates.columns:
         updates = updates.withColumn("Source_File", F.lit(None).cast("string"))
@@ -368,10 +374,12 @@ def merge_latest(spark: SparkSession, updates: DataFrame, name: str, database: s
         .withColumn("_from_batch", F.lit(0))
         .withColumn("Source_File", F.lit(None).cast("string"))
     )
-    # Clustering by bucket first serves both the per-sale aggregate (the bucket
-    # is a function of SalesID) and the partitioned write: one file per bucket.
-    candidates = current.unionByName(batch).repartition(SALE_BUCKET)
-    merged = latest_by(candidates, [SALE_BUCKET, "SalesID"], MERGE_ORDER).select(*FACT_COLUMNS, "Ingested_At", SALE_BUCKET)
+    keys = batch.select("SalesID").distinct()
+    contested = current.join(keys, "SalesID", "left_semi").unionByName(batch)
+    winners = latest_by(contested, "SalesID", MERGE_ORDER)
+    untouched = current.join(keys, "SalesID", "left_anti")
+    columns = [*FACT_COLUMNS, "Ingested_At", SALE_BUCKET]
+    merged = untouched.select(*columns).unionByName(winners.select(*columns))
     overwrite_partitions(merged, name, database)
 
 
