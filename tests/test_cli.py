@@ -9,9 +9,10 @@ import sys
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
-def _run(*args: str) -> subprocess.CompletedProcess:
+def _run(*args: str, cwd: str | None = None) -> subprocess.CompletedProcess:
     env = dict(os.environ, PYTHONPATH=REPO)
-    return subprocess.run([sys.executable, "-m", "starmart", *args], capture_output=True, text=True, env=env, timeout=600)
+    command = [sys.executable, "-m", "starmart", *args]
+    return subprocess.run(command, capture_output=True, text=True, env=env, cwd=cwd, timeout=600)
 
 
 def test_list_names_jobs():
@@ -22,8 +23,7 @@ def test_list_names_jobs():
 
 
 def test_runs_a_job(small_dir, tmp_path):
-    os.chdir(tmp_path)
-    out = _run("sales_by_country", small_dir, "--show", "3")
+    out = _run("sales_by_country", small_dir, "--show", "3", cwd=str(tmp_path))
     assert out.returncode == 0, out.stderr[-2000:]
     assert "Total_Sales" in out.stdout
 
