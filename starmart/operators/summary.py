@@ -81,15 +81,14 @@ def share_of_total(df: DataFrame, value: str, name: str, partition_by: Sequence[
     """Add ``name`` = value / total of value over the rows of the same partition.
 
     Totals come from a separate aggregate joined back on the partition
-    columns (null-safe). With no partition columns the grand total is a single
-    row, broadcast to every task; its size is bounded by construction.
+    columns (null-safe). With no partition columns the grand total is a scalar
+    subquery, evaluated once and used as a value in every task (no join).
     Null values are ignored in totals; the share is null when the total is
     null or 0.
     """
     keys = list(partition_by)
     if not keys:
-        total = df.agg(F.sum(F.col(value)).alias("_total")).withColumn("_one", F.lit(1))
-        joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one", "left").drop("_one")
+        joined = df.withColumn("_total", df.agg(F.sum(F.col(value))).scalar())
     else:
         total = df.groupBy(*keys).agg(F.sum(F.col(value)).alias("_total"))
         d, t = df.alias("d"), total.alias("t")

@@ -39,17 +39,12 @@ def approx_top_products(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Line counts per product are exact (a partial-then-final count, so hot
     products are counted inside each task), which meets any error bound; the
-    total is a one-row aggregate broadcast to the per-product counts.
+    total is a scalar subquery.
     """
     named = fact.select("ProductID").where(F.col("ProductID").isNotNull())
     counts = named.groupBy("ProductID").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = named.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    return (
-        counts.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("est_rows") >= F.lit(min_share) * F.col("_n"))
-        .select("ProductID", "est_rows")
-    )
+    total = named.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("est_rows") >= F.lit(min_share) * total).select("ProductID", "est_rows")
 
 
 def _covers(position: F.Column) -> F.Column:

@@ -84,18 +84,31 @@ def warehouse_round_trip(spark: SparkSession, star: Star, database: str) -> Data
         same_schema = [(f.name, f.dataType) for f in df.schema.fields] == [
             (f.name, f.dataType) for f in stored.schema.fields
         ]
-        counts = df.agg(F.count(F.lit(1)).alias("rows_in")).withColumn("_one", F.lit(1))
-        stored_counts = stored.agg(F.count(F.lit(1)).alias("rows_stored")).withColumn("_one", F.lit(1))
-        diff = multiset_differences(df, stored).withColumn("_one", F.lit(1)) if same_schema else None
-        row = counts.join(stored_counts, "_one")
-        if diff is not None:
-            row = row.join(diff, "_one").withColumn("same", F.col("differences") == 0)
-        else:
-            row = row.withColumn("same", F.lit(False))
-        rows.append(row.select(F.lit(name).alias("table_name"), "rows_in", "rows_stored", "same"))
+        same = (
+            multiset_differences(df, stored).scalar() == 0 if same_schema else F.lit(False)
+        )
+        rows.append(
+            _one_row(
+                spark,
+                table_name=F.lit(name),
+                rows_in=_row_count(df),
+                rows_stored=_row_count(stored),
+                same=same,
+            )
+        )
     return reduce(DataFrame.unionByName, rows)
 
 
+def _row_count(df: DataFrame) -> F.Column:
+    """The row count of ``df`` as a scalar subquery."""
+    return df.agg(F.count(F.lit(1))).scalar()
+
+
+def _one_row(spark: SparkSession, **columns: F.Column) -> DataFrame:
+    """A one-row frame of named scalar columns (typically scalar subqueries)."""
+    return spark.range(1).select(*[value.alias(name) for name, value in columns.items()])
+
+
 def _check_schema(name: str, df: DataFrame) -> None:
     expected = [(f.name, f.dataType) for f in declared_schema(name).fields]
     actual = [(f.name, f.dataType) for f in df.schema.fields]
@@ -142,18 +155,13 @@ def star_warehouse_load(spark: SparkSession, star: Star, database: str) -> DataF
     save_table(reduce(DataFrame.unionByName, rejected), "quarantine", database)
     quarantine = load_table(spark, "quarantine", database)
     for name, df in star.tables().items():
-        read = df.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("_one", F.lit(1))
-        written = load_table(spark, name, database).agg(F.count(F.lit(1)).alias("rows_written")).withColumn(
-            "_one", F.lit(1)
-        )
-        rejected_n = (
-            quarantine.where(F.col("table_name") == name)
-            .agg(F.count(F.lit(1)).alias("rows_rejected"))
-            .withColumn("_one", F.lit(1))
-        )
         results.append(
-            read.join(written, "_one").join(rejected_n, "_one").select(
-                F.lit(name).alias("table_name"), "rows_read", "rows_written", "rows_rejected"
+            _one_row(
+                spark,
+                table_name=F.lit(name),
+                rows_read=_row_count(df),
+                rows_written=_row_count(load_table(spark, name, database)),
+                rows_rejected=_row_count(quarantine.where(F.col("table_name") == name)),
             )
         )
     return reduce(DataFrame.unionByName, results)
@@ -172,13 +180,13 @@ def dimension_refresh(spark: SparkSession, star: Star, database: str) -> DataFra
         save_table(df, name, database)
         stored = load_table(spark, name, database)
         key = stored.columns[0]
-        read = star.tables()[name].agg(F.count(F.lit(1)).alias("rows_read")).withColumn("_one", F.lit(1))
-        written = stored.agg(
-            F.count(F.lit(1)).alias("rows_written"), F.count_distinct(F.col(key)).alias("distinct_keys")
-        ).withColumn("_one", F.lit(1))
         results.append(
-            read.join(written, "_one").select(
-                F.lit(name).alias("table_name"), "rows_read", "rows_written", "distinct_keys"
+            _one_row(
+                spark,
+                table_name=F.lit(name),
+                rows_read=_row_count(star.tables()[name]),
+                rows_written=_row_count(stored),
+                distinct_keys=stored.agg(F.count_distinct(F.col(key))).scalar(),
             )
         )
     return reduce(DataFrame.unionByName, results)

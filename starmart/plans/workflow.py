@@ -67,8 +67,16 @@ def star_summary(star: Star) -> DataFrame:
     """Per table: rows, distinct first-column keys, smallest and largest key, and orphan sales.
 
     ``orphan_keys`` counts sales with any key missing from its dimension
-    (0 for the dimensions themselves).
+    (0 for the dimensions themselves); it is a scalar subquery over the fact
+    left-joined to each dimension's distinct keys.
     """
+    flagged = star.fact
+    missing = F.lit(False)
+    for dimension, key in DIMENSION_KEYS.items():
+        keys = star.tables()[dimension].select(key).distinct().withColumn(f"_has_{key}", F.lit(True))
+        flagged = flagged.join(keys, key, "left")
+        missing = missing | F.col(f"_has_{key}").isNull()
+    orphans = flagged.agg(F.count(F.when(missing, 1))).scalar()
     parts = []
     for name, df in star.tables().items():
         key = df.columns[0]
@@ -78,24 +86,16 @@ def star_summary(star: Star) -> DataFrame:
                 F.count_distinct(F.col(key)).alias("distinct_keys"),
                 F.min(F.col(key)).cast("long").alias("min_key"),
                 F.max(F.col(key)).cast("long").alias("max_key"),
-            ).select(F.lit(name).alias("table_name"), "*")
+            ).select(
+                F.lit(name).alias("table_name"),
+                "row_count",
+                "distinct_keys",
+                "min_key",
+                "max_key",
+                (orphans if name == "sales_fact" else F.lit(0)).cast("long").alias("orphan_keys"),
+            )
         )
-    flagged = star.fact
-    missing = F.lit(False)
-    for dimension, key in DIMENSION_KEYS.items():
-        keys = star.tables()[dimension].select(key).distinct().withColumn(f"_has_{key}", F.lit(True))
-        flagged = flagged.join(keys, key, "left")
-        missing = missing | F.col(f"_has_{key}").isNull()
-    orphans = flagged.agg(F.count(F.when(missing, 1)).alias("orphan_keys")).withColumn("table_name", F.lit("sales_fact"))
-    summary = reduce(DataFrame.unionByName, parts)
-    return summary.join(orphans, "table_name", "left").select(
-        "table_name",
-        "row_count",
-        "distinct_keys",
-        "min_key",
-        "max_key",
-        F.coalesce(F.col("orphan_keys"), F.lit(0)).cast("long").alias("orphan_keys"),
-    )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def synthetic_star_generate(spark: SparkSession, size: StarSize, database: str, seed: int = 42) -> DataFrame:
