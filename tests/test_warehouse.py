@@ -133,3 +133,13 @@ def test_day_partitioned_fact_is_pruned_by_a_calendar_filter(spark, small_dir):
     assert sorted(spark_rows(result)) == expected
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruningexpression" in plan.lower()
+
+
+def test_flagship_reads_stored_managed_tables(spark, small_dir):
+    database = new_database(spark)
+    result = jobs.sales_by_category(spark, small_dir, database)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert f"spark_catalog.{database}.sales_fact" in plan
+    assert f"spark_catalog.{database}.product_dim" in plan
+    assert spark.catalog.tableExists(f"{database}.sales_fact") and spark.catalog.tableExists(f"{database}.product_dim")
