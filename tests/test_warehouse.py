@@ -143,3 +143,21 @@ def test_flagship_reads_stored_managed_tables(spark, small_dir):
     assert f"spark_catalog.{database}.sales_fact" in plan
     assert f"spark_catalog.{database}.product_dim" in plan
     assert spark.catalog.tableExists(f"{database}.sales_fact") and spark.catalog.tableExists(f"{database}.product_dim")
+
+
+@pytest.mark.parametrize(
+    "job,tables",
+    [
+        (jobs.star_join_stored, ["sales_fact", "date_dim", "customer_dim", "product_dim", "store_dim"]),
+        (jobs.sales_detail_stored, ["sales_fact", "date_dim", "customer_dim", "product_dim", "store_dim"]),
+        (jobs.table_scan, ["product_dim"]),
+    ],
+    ids=["star_join_stored", "sales_detail_stored", "table_scan"],
+)
+def test_stored_jobs_read_tables_by_name(spark, small_dir, job, tables):
+    database = new_database(spark)
+    result = job(spark, small_dir, database)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    for table in tables:
+        assert f"spark_catalog.{database}.{table}" in plan
