@@ -161,3 +161,21 @@ def test_stored_jobs_read_tables_by_name(spark, small_dir, job, tables):
     plan = result._jdf.queryExecution().executedPlan().toString()
     for table in tables:
         assert f"spark_catalog.{database}.{table}" in plan
+
+
+def test_report_batch_leaves_six_report_tables(spark, small_dir):
+    database = new_database(spark)
+    jobs.olap_report_batch(spark, small_dir, database).collect()
+    for name, *_ in warehouse.REPORT_LAYOUT:
+        assert spark.catalog.tableExists(f"{database}.{name}")
+        assert "position" in load_table(spark, name, database).columns
+
+
+def test_quarantine_names_table_and_null_columns(spark, data_root):
+    database = new_database(spark)
+    jobs.star_warehouse_load(spark, f"{data_root}/odd", database).collect()
+    rows = load_table(spark, "quarantine", database).collect()
+    assert rows
+    for r in rows:
+        assert r["table_name"] in {"sales_fact", "date_dim", "customer_dim", "product_dim", "store_dim"}
+        assert r["null_columns"] and all(f'"{c}"' not in r["record"] for c in r["null_columns"])
