@@ -14,7 +14,6 @@ executor leaves no partial output, and any store that Spark writes will do.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,66 +28,79 @@ from starmart.llm.common import read_table, shared_path
 END_ID = 0
 #: Tokens after which a block is closed; it always holds whole documents.
 BLOCK_TOKENS = 1 << 18
-#: Word pieces whose ids a Python worker remembers.
-CACHE_PIECES = 400_000
+#: Words whose ids a Python worker remembers, about 250 bytes each.
+CACHED_WORDS = 1_200_000
 
-#: Texts where white space does more than separate two words; they are encoded in one piece.
-_IRREGULAR = re.compile(r"\s\s|[^\S \n]|\0|^\s|\s$")
+#: Characters that count as white space besides the space and the line feed, and the null character.
+_OTHER_SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"] + ["\0"]
+
+
+def _regular(text: str) -> bool:
+    """Whether single spaces and single line feeds are all the white space in ``text``, and none is at its ends."""
+    return not (
+        text[0] in " \n"
+        or text[-1] in " \n"
+        or any(pair in text for pair in ("  ", " \n", "\n ", "\n\n"))
+        or any(space in text for space in _OTHER_SPACES)
+    )
 
 
 class WordEncoder:
-    """A tokenizer that remembers the ids of word pieces.
+    """A tokenizer that remembers the ids of words.
 
     The byte-level tokenizer splits text before each single space, and around
-    each single line feed, before it merges bytes. The pieces between can
+    each single line feed, before it merges bytes. The words between can
     therefore be encoded once each and joined. Texts with other white space go
     to the tokenizer whole.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, width: str = "<u4"):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.width = Tokenizer.from_file(path), width
         self.tokenizer.encode_special_tokens = True
-        self.pieces: dict[str, bytes] = {}
-        self.line_feed = self._ids(["\n"])[0]
+        #: Ids by word. A word that starts its line is kept after a line feed, the others stand for a space and the word.
+        self.known: dict[str, bytes] = {}
+        (self.line_feed,) = self.whole(["\n"])
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
+    def whole(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+        return [np.array(e.ids, dtype=self.width).tobytes() for e in encoded]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        whole = [i for i, text in enumerate(texts) if _IRREGULAR.search(text)]
-        out: list[bytes] = [b""] * len(texts)
-        for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
-            out[i] = ids
-        split = {
-            i: [line.replace(" ", "\0 ").split("\0") for line in text.split("\n")]
+        """Ids of each text as little-endian integers."""
+        if len(self.known) >= CACHED_WORDS:
+            self.known.clear()
+        lines_of, gaps, find = {}, [], self.known.get
+        for i, text in enumerate(texts):
+            if text and _regular(text):
+                lines_of[i] = []
+                for line in text.split("\n"):
+                    words = line.split(" ")
+                    words[0] = "\n" + words[0]
+                    ids = list(map(find, words))
+                    if None in ids:
+                        gaps.extend((ids, k, words[k]) for k, found in enumerate(ids) if found is None)
+                    lines_of[i].append(ids)
+        new = list({word for _, _, word in gaps})
+        self.known.update(zip(new, self.whole([w[1:] if w[0] == "\n" else " " + w for w in new])))
+        for ids, k, word in gaps:
+            ids[k] = self.known[word]
+        return [
+            self.line_feed.join(map(b"".join, lines_of[i])) if i in lines_of else self.whole([text])[0]
             for i, text in enumerate(texts)
-            if text and not out[i]
-        }
-        new = {piece for lines in split.values() for line in lines for piece in line} - self.pieces.keys()
-        if len(self.pieces) + len(new) > CACHE_PIECES:
-            self.pieces = {}
-            new = {piece for lines in split.values() for line in lines for piece in line}
-        listed = list(new)
-        self.pieces.update(zip(listed, self._ids(listed)))
-        find = self.pieces.__getitem__
-        for i, lines in split.items():
-            out[i] = self.line_feed.join(b"".join(map(find, line)) for line in lines)
-        return out
+        ]
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
+_ENCODERS: dict[tuple[str, str], WordEncoder] = {}
 
 
-def _encoder(path: str) -> WordEncoder:
+def _encoder(path: str, width: str) -> WordEncoder:
     """One encoder per Python worker, kept between tasks."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = WordEncoder(path)
-    return _ENCODERS[path]
+    if (path, width) not in _ENCODERS:
+        _ENCODERS[path, width] = WordEncoder(path, width)
+    return _ENCODERS[path, width]
 
 
 def tokenize(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, str]:
@@ -98,12 +110,11 @@ def tokenize(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
     width = "<u2" if Tokenizer.from_file(tokenizer).get_vocab_size() <= 1 << 16 else "<u4"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(tokenizer), np.array([END_ID], dtype="<u4").tobytes()
+        encoder, end = _encoder(tokenizer, width), np.array([END_ID], dtype=width).tobytes()
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                texts = [text or "" for text in part.column(1).to_pylist()]
-                ids = [np.frombuffer(x + end, dtype="<u4").astype(width).tobytes() for x in encoder.encode(texts)]
+            for start in range(0, len(batch), 200):
+                part = batch.slice(start, 200)
+                ids = [x + end for x in encoder.encode([text or "" for text in part.column(1).to_pylist()])]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
