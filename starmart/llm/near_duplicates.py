@@ -20,7 +20,6 @@ pruned pairs are never materialised.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -127,13 +126,18 @@ def may_be_similar(a: str, b: str) -> Column:
     return F.expr(" and ".join(tests))
 
 
+def is_similar(a: str, b: str) -> Column:
+    """Whether the full sets ``members`` of aliases ``a`` and ``b`` are similar enough."""
+    shared = f"size(array_intersect({a}.members, {b}.members))"
+    both = f"(size({a}.members) + size({b}.members))"
+    return F.expr(f"{100 + SIMILAR_PERCENT} * {shared} >= {SIMILAR_PERCENT} * {both}")
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes whose full sets are similar enough."""
-    left = sets.select(F.col("class_id").alias("a"), F.col("members").alias("members_a"))
-    right = sets.select(F.col("class_id").alias("b"), F.col("members").alias("members_b"))
-    shared = F.size(F.array_intersect("members_a", "members_b"))
-    union = F.size("members_a") + F.size("members_b") - shared
-    return pairs.join(left, "a").join(right, "b").where(100 * shared >= SIMILAR_PERCENT * union).select("a", "b")
+    x, y = sets.alias("x"), sets.alias("y")
+    first = pairs.join(x, F.col("a") == F.col("x.class_id"))
+    return first.join(y, (F.col("b") == F.col("y.class_id")) & is_similar("x", "y")).select("a", "b")
 
 
 def groups_of(links: DataFrame) -> DataFrame:
@@ -166,9 +170,9 @@ def class_groups(classes: DataFrame, sets_of) -> DataFrame:
     DataFrame of class_id to the classes' full sets (class_id, members).
     """
     banded = classes.select("class_id", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("sharers")).where("sharers > 1")
     buckets = stored(banded.join(shared, "bucket"), "buckets")
-    central = buckets.groupBy("class_id").agg(F.sum("members").alias("degree"))
+    central = buckets.groupBy("class_id").agg(F.sum("sharers").alias("degree"))
     active = stored(classes.drop("bands").join(central, "class_id"), "candidates")
     sets = stored(sets_of(active.select("class_id")), "shingle-sets")
 
@@ -187,11 +191,11 @@ def class_groups(classes: DataFrame, sets_of) -> DataFrame:
     )
     spread = buckets.join(placed, "class_id")
     mixed = spread.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    open_members = stored(spread.join(mixed.select("bucket"), "bucket"), "open-buckets")
+    open_members = stored(spread.join(mixed.select("bucket"), "bucket").join(sets, "class_id"), "open-buckets")
     x, y = open_members.alias("x"), open_members.alias("y")
     apart = F.expr("x.bucket = y.bucket and x.class_id < y.class_id and x.root <> y.root")
-    rest = x.join(y, apart & may_be_similar("x", "y")).select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b"))
-    more = stored(verified(rest.distinct(), sets), "other-links")
+    rest = x.join(y, apart & may_be_similar("x", "y") & is_similar("x", "y"))
+    more = stored(rest.select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b")).distinct(), "other-links")
     if more.isEmpty():
         return roots
     return groups_of(more.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
