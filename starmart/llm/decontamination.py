@@ -31,7 +31,7 @@ MIN_CHARS = 32
 BLOCK_CHARS = 8_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_FILTER_BITS = 22
+_FILTER_BITS = 20
 
 
 def normal_form(text: str | None) -> bytes:
@@ -43,14 +43,14 @@ def grams(text: bytes) -> np.ndarray:
     """The q-gram at every position as one number."""
     if len(text) < Q:
         return np.zeros(0, np.uint64)
-    return np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), Q).copy().view(np.uint64).ravel()
+    return np.ndarray(len(text) - Q + 1, "<u8", text, strides=(1,))
 
 
-def best_alignment(passage: bytes, window: bytes, width: int) -> tuple[int, int]:
+def best_alignment(passage: bytes, window: bytes, width: int, budget: int | None = None) -> tuple[int, int]:
     """Fewest edits that turn ``passage`` into part of ``window``, and where that part ends.
 
     The alignment may start at any of the first ``width`` positions and stays
-    within ``width`` diagonals.
+    within ``width`` diagonals. It is given up once it must take more than ``budget`` edits.
     """
     text = np.full(len(passage) + width, -1, np.int16)
     known = np.frombuffer(window[: len(text)], np.uint8)
@@ -60,9 +60,10 @@ def best_alignment(passage: bytes, window: bytes, width: int) -> tuple[int, int]
     costs = np.zeros(width, np.int64)
     for i, char in enumerate(passage):
         replaced = costs + (text[i : i + width] != char)
-        dropped = np.append(costs[1:], len(passage)) + 1
-        best = np.minimum(replaced, dropped)
-        costs = np.minimum.accumulate(best - steps) + steps
+        np.minimum(replaced[:-1], costs[1:] + 1, out=replaced[:-1])
+        costs = np.minimum.accumulate(replaced - steps) + steps
+        if budget is not None and i % 8 == 0 and costs.min() > budget:
+            return budget + 1, 0
     end = int(costs.argmin())
     return int(costs[end]), len(passage) + end
 
@@ -98,18 +99,26 @@ class PassageIndex:
         diagonal = np.repeat(places, repeats) - self.offset[posting] + len(text)
         # Bands are two budgets wide and start every budget, so any run of a budget's diagonals lies in one of them.
         half = self.edits[item] + 1
-        band = np.concatenate([diagonal // half, diagonal // half - 1])
-        keys, hits = np.unique(np.concatenate([item, item]) * (1 << 40) + band + 1, return_counts=True)
+        item, band = np.concatenate([item, item]), diagonal // half
+        keys = item * (1 << 40) + np.concatenate([band, band - 1]) + 1
+        # Counting by a short hash first never misses a full band, and leaves few hits to sort.
+        bits = np.uint64(64 - max(12, len(keys).bit_length() + 2))
+        cell = (keys.astype(np.uint64) * _MIX >> bits).astype(np.int64)
+        keys = keys[np.bincount(cell)[cell] >= self.needed[item]] if len(keys) else keys
+        keys, hits = np.unique(keys, return_counts=True)
         best: dict[int, tuple[int, int, int]] = {}
-        for key, n in zip(keys.tolist(), hits.tolist()):
+        for key in keys[hits >= self.needed[keys >> 40]].tolist():
             number, band_start = key >> 40, (key & (1 << 40) - 1) - 1
             budget = int(self.edits[number])
-            if n < self.needed[number]:
+            if number in best and best[number][2] == 0:
+                continue
+            if (place := text.find(self.passages[number])) >= 0:
+                best[number] = (place, place + len(self.passages[number]), 0)
                 continue
             start = band_start * (budget + 1) - len(text)
             pad = max(0, -start)
             window = b"\xff" * pad + text[max(0, start) : start + len(self.passages[number]) + 2 * budget + 2]
-            edits, end = best_alignment(self.passages[number], window, 2 * budget + 2)
+            edits, end = best_alignment(self.passages[number], window, 2 * budget + 2, budget)
             if edits <= budget and edits < best.get(number, (0, 0, budget + 1))[2]:
                 stop = min(start + end, len(text))
                 best[number] = (max(0, stop - len(self.passages[number])), stop, edits)

@@ -35,7 +35,7 @@ SHINGLE_WORDS, SIMILAR_PERCENT = 5, 75
 #: Bands and hashes per band. A pair at the threshold misses all bands with a chance of about 4 in 100,000.
 BANDS, BAND_HASHES = 38, 5
 #: Hashes per signature, and the batches in which comparisons read them (16 hashes a word).
-HASHES, BATCH_WORDS = 192, 3
+HASHES, BATCH_WORDS = 192, 4
 #: Chance at which a batch may drop a pair that is similar enough.
 MISS = 1e-4
 
@@ -66,21 +66,21 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 
 
 def posterior_limits(similar: float = SIMILAR_PERCENT / 100, miss: float = MISS) -> list[int]:
-    """Most differing hashes after each batch with which a pair may still be similar enough.
+    """Most differing bits after each batch with which a pair may still be similar enough.
 
-    Hashes are compared by four bits, so two sets of similarity s agree on a hash
-    with chance s + (1 - s) / 16. The prior of s is uniform.
+    Four bits stand for each hash. Sets of similarity s agree on a hash with chance
+    s; otherwise each bit differs with chance one half. The prior of s is uniform.
     """
-    grid = (np.arange(2000) + 0.5) / 2000
-    agree = grid + (1 - grid) / 16
+    grid = (np.arange(400) + 0.5) / 400
+    chances = np.outer(1 - grid, np.array([1, 4, 6, 4, 1]) / 16)
+    chances[:, 0] += grid
     limits = []
     for n in range(16 * BATCH_WORDS, HASHES + 1, 16 * BATCH_WORDS):
-        for differing in range(n, -1, -1):
-            log_weight = (n - differing) * np.log(agree) + differing * np.log1p(-agree)
-            weight = np.exp(log_weight - log_weight.max())
-            if weight[grid >= similar].sum() >= miss * weight.sum():
-                break
-        limits.append(differing)
+        # Chance of each number of differing bits among n hashes, for each similarity.
+        bits = np.fft.irfft(np.fft.rfft(chances, 1024) ** n, 1024).clip(0)
+        posterior = bits[grid >= similar].sum(axis=0) / (bits.sum(axis=0) + 1e-12)
+        expected = int(2 * (1 - similar) * n)
+        limits.append(expected + int(np.argmax(posterior[expected:] < miss)) - 1)
     return limits
 
 
@@ -118,10 +118,8 @@ def may_be_similar(a: str, b: str) -> Column:
     sizes = f"100 * least({a}.n_shingles, {b}.n_shingles) >= {SIMILAR_PERCENT} * greatest({a}.n_shingles, {b}.n_shingles)"
     tests, differing = [sizes], []
     for batch, limit in enumerate(posterior_limits()):
-        for word in range(batch * BATCH_WORDS, (batch + 1) * BATCH_WORDS):
-            bits = f"({a}.sketch[{word}] ^ {b}.sketch[{word}])"
-            pairs = f"({bits} | shiftrightunsigned({bits}, 1))"
-            differing.append(f"bit_count(({pairs} | shiftrightunsigned({pairs}, 2)) & 1229782938247303441L)")
+        words = range(batch * BATCH_WORDS, (batch + 1) * BATCH_WORDS)
+        differing += [f"bit_count({a}.sketch[{word}] ^ {b}.sketch[{word}])" for word in words]
         tests.append(f"{' + '.join(differing)} <= {limit}")
     return F.expr(" and ".join(tests))
 
