@@ -416,10 +416,15 @@ def landing_quarantine(spark: SparkSession, root: str, database: str | None = No
     return warehouse.landing_quarantine(spark, read_table(spark, root, "sales_landing"), _database(spark, database))
 
 
-def sales_landing_upsert(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
-    """Validate the landing batch and merge its valid records into the managed fact."""
+def sales_landing_upsert(
+    spark: SparkSession, root: str, database: str | None = None, buckets: int = warehouse.DEFAULT_BUCKETS
+) -> DataFrame:
+    """Validate the landing batch and merge its valid records into the managed fact.
+
+    ``buckets`` counts only when the managed fact is created.
+    """
     return warehouse.sales_landing_upsert(
-        spark, read_table(spark, root, "sales_landing"), read_table(spark, root, "sales_fact"), _database(spark, database)
+        spark, read_table(spark, root, "sales_landing"), read_table(spark, root, "sales_fact"), _database(spark, database), buckets
     )
 
 

@@ -332,20 +332,22 @@ FROM d GROUP BY 1
 def sales_by_clean_country(star: Star) -> DataFrame:
     """Total sales per store country after mapping raw labels to their canonical spelling.
 
-    Over the full star join like the standing country report, but ' Germany'
-    and 'germany' count as Germany; labels that match no country form the
-    null group.
+    ' Germany' and 'germany' count as Germany; labels that match no country form
+    the null group. Every sale of a known store counts once: a store listed several
+    times gives its smallest country, and no other dimension is joined.
     """
-    wide = star_join(star)
-    clean = canonical(F.col("Country"), COUNTRIES).alias("Country")
-    return summarize(wide.select(clean, "Sales_Amount"), ["Country"], {"Total_Sales": ("sum", "Sales_Amount")})
+    clean = canonical(F.col("Country"), COUNTRIES)
+    stores = star.store.groupBy("StoreID").agg(F.min(clean).alias("Country"))
+    sales = star.fact.select("StoreID", "Sales_Amount").join(stores, "StoreID")
+    return summarize(sales, ["Country"], {"Total_Sales": ("sum", "Sales_Amount")})
 
 
 SALES_BY_CLEAN_COUNTRY_SQL = """
 WITH canon(value) AS (VALUES ('USA'), ('Germany'), ('UK'), ('France'), ('Canada'), ('Australia'))
-SELECT c.value AS Country, CAST(sum(f.Sales_Amount) AS DOUBLE) AS Total_Sales
-FROM sales_fact f JOIN date_dim d ON f.DateID = d.DateID JOIN customer_dim cu ON f.CustomerID = cu.CustomerID
-JOIN product_dim p ON f.ProductID = p.ProductID JOIN store_dim s ON f.StoreID = s.StoreID
-LEFT JOIN canon c ON upper(regexp_replace(s.Country, '^\\s+|\\s+$', '', 'g')) = upper(c.value)
-GROUP BY c.value
+SELECT s.Country, CAST(sum(f.Sales_Amount) AS DOUBLE) AS Total_Sales
+FROM sales_fact f JOIN (
+  SELECT StoreID, min(c.value) AS Country FROM store_dim
+  LEFT JOIN canon c ON upper(regexp_replace(store_dim.Country, '^\\s+|\\s+$', '', 'g')) = upper(c.value)
+  GROUP BY StoreID) s ON f.StoreID = s.StoreID
+GROUP BY s.Country
 """

@@ -25,9 +25,17 @@ def customer_current(customer: DataFrame) -> DataFrame:
 
 
 def top_products_per_category(star: Star, k: int = 3) -> DataFrame:
-    """The ``k`` best-selling products by amount within each category (ties by ProductID)."""
-    joined = star.fact.select("ProductID", "Sales_Amount").join(star.product.select("ProductID", "Category"), "ProductID")
-    totals = joined.groupBy("Category", "ProductID").agg(F.sum("Sales_Amount").alias("_exact"))
+    """The ``k`` best-selling products by amount within each category (ties by ProductID).
+
+    Sales are summed per product before the join, so a product with a large share
+    of all sales is reduced in every task. A product with several rows in a
+    category counts as often there.
+    """
+    sold = star.fact.where("ProductID is not null").groupBy("ProductID").agg(F.sum("Sales_Amount").alias("_sold"))
+    listed = star.product.groupBy("Category", "ProductID").agg(F.count(F.lit(1)).alias("_rows"))
+    totals = listed.join(sold, "ProductID").select(
+        "Category", "ProductID", (F.col("_sold") * F.col("_rows").cast("decimal(9,0)")).cast("decimal(38,2)").alias("_exact")
+    )
     ranked = top_k_per_group(
         totals,
         ["Category"],

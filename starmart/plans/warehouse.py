@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 from starmart.operators.star import star_join
 from starmart.operators.versions import latest_by
 from starmart.plans import reports
-from starmart.sources.catalog import load_star, load_table, overwrite_partitions, save_star, save_table
+from starmart.sources.catalog import load_star, load_table, overwrite_partitions, qualified, save_star, save_table
 from starmart.sources.landing import invalid_records, valid_records
 from starmart.sources.schemas import AUDIT_COLUMN, FACT_COLUMNS, declared_schema
 from starmart.sources.tables import Star, preview
 
 # Column holding the hash bucket of a sale in a merge-friendly fact table.
 SALE_BUCKET = "sale_bucket"
-# Default number of hash buckets of a merge-friendly fact table.
+# Default number of hash buckets of a merge-friendly fact table, and the table property that records it.
 DEFAULT_BUCKETS = 16
+BUCKETS_PROPERTY = "starmart.sale_buckets"
 
 
 def stored_star(spark: SparkSession, star: Star, database: str) -> Star:
@@ -335,14 +336,24 @@ def create_mergeable_fact(fact: DataFrame, name: str, database: str, buckets: in
 
     Every version of a sale lives in one bucket, so a merge rewrites only the
     buckets its batch touches. The per-sale aggregate runs at full shuffle
-    parallelism; its result is then clustered into exactly ``buckets``
-    partitions, so each bucket is written by one task as one file rather than
-    by every task. Choose ``buckets`` so that a bucket holds on the order of a
-    gigabyte (and at least as many buckets as cores write in parallel).
+    parallelism; its result is then gathered by bucket, and large buckets are
+    split over tasks. The bucket count is stored with the table, and every merge
+    reads it back. Choose ``buckets`` so that a bucket holds on the order of a
+    gigabyte.
     """
     rows = fact.select(*FACT_COLUMNS, "Ingested_At").withColumn(SALE_BUCKET, sale_bucket(F.col("SalesID"), buckets))
-    latest = latest_by(rows, "SalesID", ["Ingested_At"]).repartition(buckets, SALE_BUCKET)
-    return save_table(latest, name, database, partition_by=[SALE_BUCKET])
+    target = save_table(latest_by(rows, "SalesID", ["Ingested_At"]), name, database, partition_by=[SALE_BUCKET])
+    fact.sparkSession.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
+    return target
+
+
+def stored_buckets(spark: SparkSession, name: str, database: str) -> int:
+    """The bucket count a mergeable fact table was created with."""
+    properties = spark.sql(f"SHOW TBLPROPERTIES {qualified(database, name)}").collect()
+    found = {row["key"]: row["value"] for row in properties}
+    if BUCKETS_PROPERTY not in found:
+        raise ValueError(f"{database}.{name} was not created by create_mergeable_fact")
+    return int(found[BUCKETS_PROPERTY])
 
 
 # Order in which competing deliveries of one sale are ranked (greatest wins).
@@ -352,7 +363,7 @@ MERGE_ORDER = [
 ]
 
 
-def merge_latest(spark: SparkSession, updates: DataFrame, name: str, database: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_latest(spark: SparkSession, updates: DataFrame, name: str, database: str) -> None:
     """Merge typed sale rows into a mergeable fact table by SalesID, the newest delivery winning.
 
     ``updates`` holds the fact columns, ``Ingested_At`` and optionally
@@ -361,13 +372,14 @@ def merge_latest(spark: SparkSession, updates: DataFrame, name: str, database: s
     batch rows the greatest source file, then amount, quantity and keys.
 
     Only the hash buckets the batch touches are read and rewritten (their
-    list, at most ``buckets`` rows, is broadcast and prunes the scan). Since
+    list, at most one row per bucket, is broadcast and prunes the scan). Since
     the table holds one row per sale, only sales named in the batch are
     compared: stored rows of other sales pass through with an anti-join on
     the batch's keys, which adaptive execution broadcasts when the batch is
     small, so the stored rows are never shuffled for a small batch. Merging
     the same batch again changes nothing.
     """
+    buckets = stored_buckets(spark, name, database)
     if "Source_File" not in updates.columns:
         updates = updates.withColumn("Source_File", F.lit(None).cast("string"))
     batch = (
@@ -408,7 +420,7 @@ def sales_landing_upsert(
         "landing_quarantine",
         database,
     )
-    merge_latest(spark, valid_records(landing), "sales_fact", database, buckets)
+    merge_latest(spark, valid_records(landing), "sales_fact", database)
     return load_table(spark, "sales_fact", database).select(*FACT_COLUMNS, "Ingested_At")
 
 

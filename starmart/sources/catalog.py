@@ -50,9 +50,13 @@ def save_table(
 ) -> str:
     """Create or fully replace managed table ``name``; returns the qualified name.
 
-    A second save replaces the first rather than adding to it.
+    A second save replaces the first rather than adding to it. Rows of a
+    partitioned table are gathered by partition first, so that tasks do not each
+    write a file into every partition; large partitions are split over tasks.
     """
     target = qualified(database, name)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -80,7 +84,8 @@ def overwrite_partitions(df: DataFrame, name: str, database: str | None = None)
     previous = spark.conf.get(key, None)
     spark.conf.set(key, "dynamic")
     try:
-        df.select(*columns).write.insertInto(target, overwrite=True)
+        partitions = [c.name for c in spark.catalog.listColumns(target) if c.isPartition]
+        df.select(*columns).hint("rebalance", *partitions).write.insertInto(target, overwrite=True)
     finally:
         if previous is None:
             spark.conf.unset(key)

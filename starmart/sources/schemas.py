@@ -134,18 +134,24 @@ def require(df, checks):
 def conform(df, table: str, with_audit: bool = False):
     """Bind ``df`` to the declared schema of ``table``: exact columns, types and required values.
 
-    Each declared column is cast to its type; a null (or a value the cast
-    turns into null) fails the job with an error naming the column. Extra
-    columns are dropped.
+    Each declared column is cast to its type. A null fails the job with an error
+    naming the column, and so does a value that the cast would turn into null or
+    into another value, such as 1.9 for a whole number. Extra columns are dropped.
     """
     from pyspark.sql import functions as F
 
     fields = declared_schema(table, with_audit=with_audit).fields
-    checks = [
-        (
-            F.col(f.name).cast(f.dataType).isNotNull(),
-            f"{table}: required column {f.name} is null or not a {f.dataType.simpleString()}",
-        )
-        for f in fields
-    ]
+    given = dict(df.dtypes)
+    checks = []
+    for f in fields:
+        cast = F.col(f.name).try_cast(f.dataType)
+        kept = cast.isNotNull()
+        if given[f.name] in ("float", "double") or given[f.name].startswith("decimal"):
+            kept = F.coalesce(cast.cast(given[f.name]) == F.col(f.name), F.lit(False))
+        elif given[f.name] == "string" and f.dataType.typeName() in ("long", "integer", "decimal"):
+            kept = F.coalesce(cast == F.col(f.name).try_cast("decimal(38,10)"), F.lit(False))
+        elif given[f.name].startswith("timestamp") and f.dataType.typeName() == "date":
+            kept = F.coalesce(cast.cast(given[f.name]) == F.col(f.name), F.lit(False))
+        message = f"{table}: required column {f.name} is null or does not convert to {f.dataType.simpleString()} unchanged"
+        checks.append((kept, message))
     return require(df, checks).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])

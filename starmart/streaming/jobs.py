@@ -58,7 +58,7 @@ def start_sales_ingest(
         # The batch is read twice (touched buckets, merge rows); keep it for the merge.
         batch.persist()
         try:
-            merge_latest(batch.sparkSession, batch, table, database, buckets)
+            merge_latest(batch.sparkSession, batch, table, database)
         finally:
             batch.unpersist()
 

@@ -91,3 +91,25 @@ def test_conform_checks_unread_columns(spark):
     product = spark.createDataFrame(rows, declared_schema("product_dim", with_audit=False))
     with pytest.raises(PySparkException, match="Category"):
         conform(product, "product_dim").select("ProductID").count()
+
+
+def test_strict_load_takes_any_integer_day_key(spark):
+    rows = [(*CLEAN[:1], key, *CLEAN[2:]) for key in ("20230230", "123")]
+    assert [r["DateID"] for r in load_typed(spark.createDataFrame(rows, landing_schema())).collect()] == [20230230, 123]
+
+
+def test_trailing_line_breaks_are_bad_values(spark):
+    broken = spark.createDataFrame([(f"{CLEAN[0]}\n", *CLEAN[1:])], landing_schema())
+    assert invalid_records(broken).count() == 1 and valid_records(broken).count() == 0
+    with pytest.raises(PySparkException, match="SalesID"):
+        load_typed(broken).collect()
+
+
+@pytest.mark.parametrize("key, price, column", [("1.9", "1.25", "ProductID"), ("1", "1.239", "Price")])
+def test_conform_fails_on_values_a_cast_would_change(spark, key, price, column):
+    from starmart.sources.schemas import conform
+
+    text = f"SELECT {key} AS ProductID, 'Lamp' AS Product, 'Stationery' AS Category, {price} AS Price"
+    with pytest.raises(PySparkException, match=column):
+        conform(spark.sql(text), "product_dim").collect()
+    assert conform(spark.sql(text.replace(key, "1").replace(price, "1.25")), "product_dim").count() == 1
