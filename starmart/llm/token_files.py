@@ -19,10 +19,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import read_table, shared_path
+from starmart.llm.common import read_table, shared_path, small_table
 
 #: Id appended to every document.
 END_ID = 0
@@ -213,9 +213,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a file set: doc_id, start (tokens of all documents before it), and token ids as little-endian 32-bit integers."""
     blocks = spark.read.schema(BLOCK).parquet(f"{path}/blocks")
     ids = np.frombuffer(spark.read.parquet(f"{path}/ranks").head()["ids"], dtype="<u4")
-    # One row per written part, so the single window partition stays small.
-    totals = blocks.groupBy("part").agg(F.sum(F.expr("aggregate(n_tokens, 0L, (a, x) -> a + x)")).alias("total"))
-    starts = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("part_start"))
+    # One row per written part: as many as the write had tasks, not documents.
+    tokens = F.sum(F.expr("aggregate(n_tokens, 0L, (a, x) -> a + x)")).alias("tokens")
+    parts, before = [], 0
+    for row in sorted(blocks.groupBy("part").agg(tokens).collect()):
+        parts.append({"part": row["part"], "part_start": before})
+        before += row["tokens"]
+    starts = small_table(spark, parts, "part int, part_start bigint")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
