@@ -1,4 +1,4 @@
-"""Command line: ``python -m starmart JOB DATA_FOLDER [--show N]`` or ``--list``."""
+"""Command line: ``python -m starmart JOB DATA [--database NAME] [--format NAME] [--show N]`` or ``--list``."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import inspect
 
 from starmart import jobs
 from starmart.session import build_session
+from starmart.sources.catalog import ensure_database, new_database
 
 
 def _job_names() -> list[str]:
@@ -20,7 +21,9 @@ def _job_names() -> list[str]:
 def main() -> None:
     parser = argparse.ArgumentParser(prog="starmart", description="Run one starmart job over a data folder.")
     parser.add_argument("job", nargs="?", help="job name; see --list")
-    parser.add_argument("data", nargs="?", help="folder holding <table>.parquet for each table")
+    parser.add_argument("data", nargs="?", help="folder holding <table>.parquet for each table, or catalog:DATABASE")
+    parser.add_argument("--database", help="where jobs store tables; without it they are dropped after the run")
+    parser.add_argument("--format", help="format of stored tables, such as parquet or delta")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args()
@@ -34,7 +37,16 @@ def main() -> None:
     if not args.data:
         parser.error("a data folder is required")
     spark = build_session()
-    getattr(jobs, args.job)(spark, args.data).show(args.show, truncate=False)
+    if args.format:
+        spark.conf.set("spark.sql.sources.default", args.format)
+    job = getattr(jobs, args.job)
+    if "database" not in inspect.signature(job).parameters:
+        job(spark, args.data).show(args.show, truncate=False)
+        return
+    database = ensure_database(spark, args.database) if args.database else new_database(spark)
+    job(spark, args.data, database=database).show(args.show, truncate=False)
+    if not args.database:
+        spark.sql(f"DROP DATABASE `{database}` CASCADE")
 
 
 if __name__ == "__main__":

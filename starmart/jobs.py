@@ -2,7 +2,8 @@
 
 The data folder holds one Parquet table per star table (``sales_fact``,
 ``date_dim``, ``customer_dim``, ``product_dim``, ``store_dim``) and the raw
-landing batch ``sales_landing``. Jobs that store managed tables write into a
+landing batch ``sales_landing``. ``catalog:DATABASE`` in its place reads tables
+that are already stored, without writing them again. Jobs that store managed tables write into a
 database of their own with a fresh name unless one is given, so reruns in
 another session never meet stale table folders. Run one from the command
 line with ``python -m starmart JOB DATA_FOLDER``.
@@ -31,7 +32,7 @@ from starmart.session import stream_checkpoint
 from starmart.sources import synthetic
 from starmart.sources.catalog import load_table, new_database, save_table
 from starmart.sources.landing import load_typed as strict_load
-from starmart.sources.tables import read_star, read_table, table_path
+from starmart.sources.tables import CATALOG, read_star, read_table, table_path
 from starmart.streaming import jobs as streams
 
 
@@ -68,8 +69,10 @@ def quantity_by_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_by_category(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
-    """Flagship report: sales per category from the fact and product stored as managed tables."""
+    """Flagship report: sales per category from managed tables, which are written first if ``root`` is a folder."""
     star = read_star(spark, root)
+    if root.startswith(CATALOG):
+        return reports.sales_by_category(star.fact, star.product)
     db = _database(spark, database)
     save_table(star.fact, "sales_fact", db)
     save_table(star.product, "product_dim", db)

@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 from starmart.operators.star import star_join
 from starmart.operators.versions import latest_by
 from starmart.plans import reports
-from starmart.sources.catalog import load_star, load_table, overwrite_partitions, qualified, save_star, save_table
+from starmart.sources.catalog import (
+    load_star,
+    load_table,
+    overwrite_partitions,
+    qualified,
+    save_star,
+    save_table,
+    switch_partitions,
+    write_version,
+)
 from starmart.sources.landing import invalid_records, valid_records
 from starmart.sources.schemas import AUDIT_COLUMN, FACT_COLUMNS, declared_schema
 from starmart.sources.tables import Star, preview
@@ -342,7 +351,7 @@ def create_mergeable_fact(fact: DataFrame, name: str, database: str, buckets: in
     gigabyte.
     """
     rows = fact.select(*FACT_COLUMNS, "Ingested_At").withColumn(SALE_BUCKET, sale_bucket(F.col("SalesID"), buckets))
-    target = save_table(latest_by(rows, "SalesID", ["Ingested_At"]), name, database, partition_by=[SALE_BUCKET])
+    target = save_table(latest_by(rows, "SalesID", ["Ingested_At"]), name, database, "parquet", [SALE_BUCKET])
     fact.sparkSession.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
     return target
 
@@ -376,9 +385,12 @@ def merge_latest(spark: SparkSession, updates: DataFrame, name: str, database: s
     the table holds one row per sale, only sales named in the batch are
     compared: stored rows of other sales pass through with an anti-join on
     the batch's keys, which adaptive execution broadcasts when the batch is
-    small, so the stored rows are never shuffled for a small batch. Merging
-    the same batch again changes nothing.
+    small, so the stored rows are never shuffled for a small batch. Old bucket
+    files stay live until the new ones are complete. Merging the same batch
+    again changes nothing, so a merge that was cut off can simply be rerun.
     """
+    # Another session, such as a stream's, may have merged since this one last read the table.
+    spark.catalog.refreshTable(qualified(database, name))
     buckets = stored_buckets(spark, name, database)
     if "Source_File" not in updates.columns:
         updates = updates.withColumn("Source_File", F.lit(None).cast("string"))
@@ -400,7 +412,7 @@ def merge_latest(spark: SparkSession, updates: DataFrame, name: str, database: s
     untouched = current.join(keys, "SalesID", "left_anti")
     columns = [*FACT_COLUMNS, "Ingested_At", SALE_BUCKET]
     merged = untouched.select(*columns).unionByName(winners.select(*columns))
-    overwrite_partitions(merged, name, database)
+    switch_partitions(spark, write_version(merged, name, database, SALE_BUCKET), name, database, SALE_BUCKET)
 
 
 def sales_landing_upsert(

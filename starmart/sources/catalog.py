@@ -1,9 +1,9 @@
 """Managed tables: databases, overwrites, partition rewrites and reads by name.
 
 Tables are written with ``saveAsTable`` into a database of the session's
-catalog, so they live under the cluster's warehouse folder. The default
-format is Parquet; pass ``fmt="delta"`` where Delta Lake is installed to get
-atomic overwrites. A Parquet overwrite replaces the table's files in place and
+catalog, so they live under the cluster's warehouse folder. The format is the
+session's ``spark.sql.sources.default`` (Parquet unless set); choose ``delta``
+where Delta Lake is installed to get atomic overwrites. A Parquet overwrite replaces the table's files in place and
 is not atomic: readers running during the write can see a partial table.
 """
 
@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.tables import Star
 
-DEFAULT_FORMAT = "parquet"
-
 
 def new_database(spark: SparkSession, prefix: str = "starmart") -> str:
     """Create a database with a fresh, unique name and return the name.
@@ -45,7 +43,7 @@ def save_table(
     df: DataFrame,
     name: str,
     database: str | None = None,
-    fmt: str = DEFAULT_FORMAT,
+    fmt: str | None = None,
     partition_by: list[str] | None = None,
 ) -> str:
     """Create or fully replace managed table ``name``; returns the qualified name.
@@ -57,7 +55,9 @@ def save_table(
     target = qualified(database, name)
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.format(fmt).mode("overwrite")
+    writer = df.write.mode("overwrite")
+    if fmt:
+        writer = writer.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(target)
@@ -93,8 +93,37 @@ def overwrite_partitions(df: DataFrame, name: str, database: str | None = None)
             spark.conf.set(key, previous)
 
 
+def write_version(df: DataFrame, name: str, database: str | None, partition: str) -> str:
+    """Write new contents of some partitions of a Parquet table beside its live files; return their folder."""
+    target = qualified(database, name)
+    described = df.sparkSession.sql(f"DESCRIBE FORMATTED {target}").where("col_name = 'Location'").head()
+    # Folders with a leading underscore are not taken for data of the table itself.
+    folder = f"{described['data_type']}/_version-{uuid.uuid4().hex}"
+    df.hint("rebalance", partition).write.partitionBy(partition).parquet(folder)
+    return folder
+
+
+def switch_partitions(spark: SparkSession, folder: str, name: str, database: str | None, partition: str) -> None:
+    """Point the partitions that ``folder`` holds, by an integer column, to the files there.
+
+    Each partition changes over in one catalog update and is complete before and
+    after it, so a crash at any point loses no rows. Replaced files stay, for
+    readers that still use them, until the table is dropped or replaced.
+    """
+    target = qualified(database, name)
+    present = {row["partition"] for row in spark.sql(f"SHOW PARTITIONS {target}").collect()}
+    written = spark.read.schema(f"{partition} int").parquet(folder).distinct().collect()
+    for value in sorted(row[partition] for row in written):
+        place = f"'{folder}/{partition}={value}'"
+        if f"{partition}={value}" in present:
+            spark.sql(f"ALTER TABLE {target} PARTITION ({partition}={value}) SET LOCATION {place}")
+        else:
+            spark.sql(f"ALTER TABLE {target} ADD PARTITION ({partition}={value}) LOCATION {place}")
+    spark.catalog.refreshTable(target)
+
+
 def save_star(
-    star: Star, database: str | None = None, fmt: str = DEFAULT_FORMAT, fact_partition_by: list[str] | None = None
+    star: Star, database: str | None = None, fmt: str | None = None, fact_partition_by: list[str] | None = None
 ) -> dict[str, str]:
     """Overwrite the five star tables as managed tables of the same names.
 

@@ -29,8 +29,6 @@ VOWELS = "aeiou"
 # Words that end invented company names.
 COMPANY_SUFFIXES = ("Group", "Stores", "Trading", "Markets", "Retail", "Goods", "Supply", "Outlet")
 
-# Dense indexes of at most this many keys are broadcast when sampling foreign keys.
-BROADCAST_KEYS = 1_000_000
 # Keys per hash bucket when building a dense index.
 KEYS_PER_BUCKET = 2_000_000
 
@@ -128,15 +126,13 @@ def sample_keys(rows: DataFrame, row_id: str, dim: DataFrame, key: str, seed: in
     """Give each row of ``rows`` a key drawn uniformly, with replacement, from the distinct keys of ``dim``.
 
     A key with several dimension rows is one choice. The draw depends only on
-    the seed, the label and the row id. The index is broadcast only when its
-    size, known exactly, is at most ``BROADCAST_KEYS``.
+    the seed, the label and the row id. Spark chooses the join by the index's size.
     """
     index, n = dense_index(dim, key)
     if n == 0:
         return rows.withColumn(key, F.lit(None).cast(dim.schema[key].dataType))
     drawn = rows.withColumn("_idx", uniform_index(seed, label, F.col(row_id), n))
-    side = F.broadcast(index) if n <= BROADCAST_KEYS else index
-    return drawn.join(side, "_idx", "left").drop("_idx")
+    return drawn.join(index, "_idx", "left").drop("_idx")
 
 
 def gen_sales_fact(

@@ -1,4 +1,4 @@
-"""Reading the star tables from a folder of Parquet files."""
+"""Reading the star tables, from a folder of Parquet files or from a database of the catalog."""
 
 from __future__ import annotations
 
@@ -9,13 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.sources.schemas import STAR_TABLES
 
 
+#: A data location that starts like this names a database with stored tables, as in ``catalog:sales``.
+CATALOG = "catalog:"
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: one Parquet file or folder per table."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table. Parquet carries its schema; filters and projections push into the scan."""
+    """Read one table of a folder or, for ``catalog:DATABASE``, the stored table of that name."""
+    if root.startswith(CATALOG):
+        return spark.table(f"`{root.removeprefix(CATALOG)}`.`{name}`")
     return spark.read.parquet(table_path(root, name))
 
 

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions.dates import utc_date
 from starmart.plans.warehouse import DEFAULT_BUCKETS, create_mergeable_fact, merge_latest
-from starmart.sources.catalog import load_table, qualified, save_table
+from starmart.sources.catalog import load_table, overwrite_partitions, qualified, save_table
 from starmart.sources.schemas import FACT_COLUMNS, declared_schema
-from starmart.streaming.sinks import replace_rows
 
 
 def stream_glob(path: str) -> str:
@@ -66,9 +64,15 @@ def start_sales_ingest(
     return _run(stream.writeStream.foreachBatch(upsert), checkpoint, available_now)
 
 
+def latest_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """A table as its stream left it. Micro-batches write in a session of their own, so this one must look again."""
+    spark.catalog.refreshTable(qualified(database, table))
+    return load_table(spark, table, database)
+
+
 def current_sales(spark: SparkSession, database: str, table: str) -> DataFrame:
     """The ingested fact table's rows, without its bucket column."""
-    return load_table(spark, table, database).select(*FACT_COLUMNS, "Ingested_At")
+    return latest_table(spark, database, table).select(*FACT_COLUMNS, "Ingested_At")
 
 
 def start_category_totals(
@@ -102,7 +106,7 @@ def start_category_totals(
 
 def category_totals(spark: SparkSession, database: str, table: str) -> DataFrame:
     """The running category totals as published: Category, sales_rows, Total_Sales (double)."""
-    return load_table(spark, table, database).select(
+    return latest_table(spark, database, table).select(
         "Category", "sales_rows", F.col("total_amount").cast("double").alias("Total_Sales")
     )
 
@@ -115,56 +119,34 @@ def start_hourly_store_sales(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    late_limit: str | None = None,
 ) -> StreamingQuery:
     """Rows and exact amount per store per UTC arrival hour, however late a row arrives.
 
-    By default no watermark is set, because every row must count however far
-    out of order it comes; the state then holds one row per (hour, store).
-    ``late_limit`` (for example ``"400 days"``) sets a watermark instead:
-    state older than the limit is dropped and rows arriving later than it are
-    not counted, which bounds the state for a stream that runs for years.
-    Each micro-batch emits the groups it changed, which replace their rows in
-    the managed table, partitioned by arrival month so only touched months are
-    rewritten.
+    The stream keeps no state. Each micro-batch writes its own sums to its own
+    partition of the managed table, and ``hourly_store_sales`` adds them up on
+    reading. A replayed batch replaces its partition, so nothing counts twice.
+    Batches are numbered by the checkpoint: keep one table per checkpoint.
     """
-    stream = sales_stream(spark, path, max_files_per_trigger)
-    if late_limit:
-        stream = stream.withWatermark("Ingested_At", late_limit)
-    hourly = stream.groupBy(F.window("Ingested_At", "1 hour").alias("w"), "StoreID").agg(
-        F.count(F.lit(1)).alias("sales_rows"), F.sum("Sales_Amount").alias("total_amount")
-    )
-    shaped = hourly.select(
-        F.col("w.start").alias("window_start"),
-        "StoreID",
-        "sales_rows",
-        "total_amount",
-        F.trunc(utc_date(F.col("w.start")), "month").alias("window_month"),
-    )
     if not spark.catalog.tableExists(qualified(database, table).replace("`", "")):
-        save_table(
-            spark.createDataFrame([], "window_start timestamp, StoreID bigint, sales_rows bigint, "
-                                       "total_amount decimal(28,2), window_month date"),
-            table,
-            database,
-            partition_by=["window_month"],
-        )
+        columns = "window_start timestamp, StoreID bigint, sales_rows bigint, total_amount decimal(28,2), batch_id bigint"
+        save_table(spark.createDataFrame([], columns), table, database, partition_by=["batch_id"])
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        # The changed groups are read twice (touched months, replacement rows); keep them for the merge.
-        batch.persist()
-        try:
-            replace_rows(batch.sparkSession, batch, table, database, ["window_start", "StoreID"], "window_month")
-        finally:
-            batch.unpersist()
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy(F.window("Ingested_At", "1 hour").alias("w"), "StoreID").agg(
+            F.count(F.lit(1)).alias("sales_rows"), F.sum("Sales_Amount").alias("total_amount")
+        )
+        sums = sums.withColumn("window_start", F.col("w.start")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        overwrite_partitions(sums, table, database)
 
-    writer = shaped.writeStream.outputMode("update").foreachBatch(merge)
-    return _run(writer, checkpoint, available_now)
+    stream = sales_stream(spark, path, max_files_per_trigger).select("Ingested_At", "StoreID", "Sales_Amount")
+    return _run(stream.writeStream.foreachBatch(add_batch), checkpoint, available_now)
 
 
 def hourly_store_sales(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """The hourly store totals as stored."""
-    return load_table(spark, table, database).select("window_start", "StoreID", "sales_rows", "total_amount")
+    """Hourly store totals over all micro-batches."""
+    return latest_table(spark, database, table).groupBy("window_start", "StoreID").agg(
+        F.sum("sales_rows").alias("sales_rows"), F.sum("total_amount").cast("decimal(28,2)").alias("total_amount")
+    )
 
 
 ALERT_LABELS = {"ProductID": "product", "StoreID": "store"}
@@ -216,7 +198,7 @@ def start_orphan_alerts(
 
 def orphan_alerts(spark: SparkSession, database: str, table: str) -> DataFrame:
     """The alerts as stored."""
-    return load_table(spark, table, database)
+    return latest_table(spark, database, table)
 
 
 

@@ -179,3 +179,38 @@ def test_quarantine_names_table_and_null_columns(spark, data_root):
     for r in rows:
         assert r["table_name"] in {"sales_fact", "date_dim", "customer_dim", "product_dim", "store_dim"}
         assert r["null_columns"] and all(f'"{c}"' not in r["record"] for c in r["null_columns"])
+
+
+def test_merge_cut_off_before_the_switch_loses_nothing(spark, small_dir, monkeypatch):
+    database = new_database(spark)
+    fact = read_table(spark, small_dir, "sales_fact")
+    warehouse.create_mergeable_fact(fact, "current", database, buckets=5)
+    before = spark_rows(load_table(spark, "current", database))
+    updates = fact.where("SalesID % 3 = 0").withColumn("Quantity_Sold", F.lit(77)).withColumn(
+        "Ingested_At", F.expr("timestamp'2030-01-01 00:00:00'")
+    )
+
+    def crash(*args):
+        raise RuntimeError("made up for this test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(warehouse, "switch_partitions", crash)
+        with pytest.raises(RuntimeError):
+            warehouse.merge_latest(spark, updates, "current", database)
+    assert sorted(map(str, spark_rows(load_table(spark, "current", database)))) == sorted(map(str, before))
+
+    for _ in range(2):
+        warehouse.merge_latest(spark, updates, "current", database)
+        merged = load_table(spark, "current", database)
+        assert merged.count() == len(before) == merged.select("SalesID").distinct().count()
+        assert merged.where("Quantity_Sold = 77").count() == updates.select("SalesID").distinct().count()
+
+
+def test_reports_read_an_existing_database(spark, small_dir):
+    database = new_database(spark)
+    jobs.star_join_stored(spark, small_dir, database)
+    tables = sorted(t.name for t in spark.catalog.listTables(database))
+    for job in (jobs.sales_by_category, jobs.sales_by_country, jobs.top_customers):
+        stored, fresh = job(spark, f"catalog:{database}"), job(spark, small_dir)
+        assert sorted(map(str, spark_rows(stored))) == sorted(map(str, spark_rows(fresh)))
+    assert sorted(t.name for t in spark.catalog.listTables(database)) == tables
