@@ -24,8 +24,9 @@ from starmart.llm.common import read_table
 
 #: Hash buckets of the n-grams.
 BUCKETS = 1 << 17
-#: Labelled texts the model is fitted on: those with the smallest hashes. Ratios count all labelled texts.
-TRAINING_TEXTS = 4000
+#: Most labels that the ratios count, and most texts that the hinge-loss model is fitted on: those whose
+#: ids have the smallest hashes. The bounds keep the labels small enough to broadcast, so texts are never shuffled.
+RATIO_LABELS, TRAINING_TEXTS = 50_000, 4000
 #: Penalty of margin errors, passes over the training texts, and weight of the plain against the averaged model.
 COST, EPOCHS, INTERPOLATION = 1.0, 20, 0.5
 
@@ -125,15 +126,41 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -30, 30))))
 
 
-def fit_quality(labelled: DataFrame) -> QualityModel:
-    """Fit on ``labelled`` (text, label 0 or 1). Without texts of both labels every score is the share of label 1."""
-    ratios = log_ratios(labelled)
-    sample = labelled.orderBy(F.xxhash64("text"), "label").limit(TRAINING_TEXTS).collect()
-    labels = np.array([row["label"] for row in sample], dtype=float)
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """(text, label) of ``docs`` with one of the ``most`` labels whose ids have the smallest hashes."""
+    chosen = labels.select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
+def training_rows(labelled: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    """Active buckets and labels of at most ``TRAINING_TEXTS`` texts. A text of any length takes 16 KB at most."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = []
+            for text in batch.column(0):
+                present = np.zeros(BUCKETS, bool)
+                present[active_buckets(text.as_py())] = True
+                packed.append(zlib.compress(np.packbits(present).tobytes(), 1))
+            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), batch.column(1)], names=["buckets", "label"])
+
+    described = labelled.select("text", "label").mapInArrow(describe, "buckets binary, label int")
+    # Ids that repeat in the documents can match more rows than there are labels.
+    sample = described.orderBy(F.xxhash64("buckets"), "label").limit(TRAINING_TEXTS).collect()
+    rows = [np.nonzero(np.unpackbits(np.frombuffer(zlib.decompress(row["buckets"]), np.uint8)))[0] for row in sample]
+    return rows, np.array([row["label"] for row in sample], dtype=float)
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, label 0 or 1) covers.
+
+    Without texts of both labels every score is the share of label 1.
+    """
+    ratios = log_ratios(labelled_texts(docs, labels, RATIO_LABELS))
+    rows, labels = training_rows(labelled_texts(docs, labels, TRAINING_TEXTS))
     if len(set(labels)) < 2:
         share = labels.mean() if len(labels) else 0.5
         return QualityModel(np.zeros(BUCKETS), 0.0, float(np.log((share + 0.01) / (1.01 - share))))
-    rows = [active_buckets(row["text"]) for row in sample]
     # Both labels weigh the same in all, and long texts do not outweigh short ones.
     costs = COST * np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
     scale = ratios / np.sqrt(np.mean([np.square(ratios[row]).sum() for row in rows]))
@@ -173,8 +200,7 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document; a fifth of the documents is held out from training."""
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").cast("int").alias("label")).where("label in (0, 1)")
-    training = docs.join(labels, "doc_id").where(~is_held_out(F.col("doc_id"), 5)).select("text", "label")
-    scored = score_quality(docs, fit_quality(training))
+    scored = score_quality(docs, fit_quality(docs, labels.where(~is_held_out(F.col("doc_id"), 5))))
     return scored.select(
         "doc_id",
         is_held_out(F.col("doc_id"), 5).alias("held_out"),
