@@ -1,63 +1,37 @@
-"""Exact order statistics over a distributed column without sorting it in one task.
+"""Exact order statistics over a distributed column without sorting it.
 
-``kth_largest`` narrows the value range in passes. Each pass counts the
-candidates per equal-width bucket (``width_bucket``, a handful of rows back to
-the driver), keeps only the bucket holding the k-th largest value, and
-repeats; the candidates shrink by about the bucket count per pass. When few
-enough candidates remain (or all are equal) the answer is read with a bounded
-top-n. The input should be materialised (checkpointed) first, since every pass
+``kth_largest`` narrows the value range in passes. Each pass counts the values
+per equal-width bucket (``width_bucket``, a handful of rows back to the driver)
+and goes on with the range of the bucket that holds the k-th largest value,
+until one value is left. The lowest and the highest value always fall into
+different buckets, so every pass narrows the range, usually by about the bucket
+count. The input should be materialised (checkpointed) first, since every pass
 rescans it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def kth_largest(values: DataFrame, column: str, k: int, buckets: int = 1024, exact_limit: int = 50_000):
-    """The k-th largest non-null value of ``column`` (1-based, duplicates counted), or None."""
-    if k < 1:
-        return None
+def kth_largest(values: DataFrame, column: str, k: int, buckets: int = 1024):
+    """The k-th largest non-null value of ``column`` (finite numbers; 1-based, duplicates counted), or None."""
     v = F.col(column)
-    candidates = values.select(v.alias("_v")).where(F.col("_v").isNotNull())
-    remaining = k
-    conditions: list[Column] = []
-    for _ in range(64):
-        current = candidates
-        for cond in conditions:
-            current = current.where(cond)
-        stats = current.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("_v").alias("lo"),
-            F.max("_v").alias("hi"),
-            F.min(F.col("_v").cast("double")).alias("dlo"),
-            F.max(F.col("_v").cast("double")).alias("dhi"),
-        ).first()
-        n = stats["n"]
-        if n < remaining:
-            return None
-        if stats["lo"] == stats["hi"]:
-            return stats["hi"]
-        if n <= exact_limit or stats["dlo"] == stats["dhi"]:
-            row = current.orderBy(F.desc("_v")).offset(remaining - 1).limit(1).first()
-            return row["_v"]
-        # Values equal to the upper bound land in bucket buckets + 1.
-        bucket = F.width_bucket(F.col("_v").cast("double"), F.lit(stats["dlo"]), F.lit(stats["dhi"]), F.lit(buckets))
-        counts = {
-            r["b"]: r["c"]
-            for r in current.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect()
-        }
-        above = 0
-        chosen = None
-        for b in sorted(counts, reverse=True):
-            if above + counts[b] >= remaining:
-                chosen = b
+    summary = [F.count(v).alias("n"), F.min(v).alias("low"), F.max(v).alias("high")]
+    found = values.agg(*summary).first()
+    if not 1 <= k <= found["n"]:
+        return None
+    while found["low"] != found["high"]:
+        low, high = found["low"], found["high"]
+        above = (v - F.lit(low)).cast("double")
+        bucket = F.width_bucket(above, F.lit(0.0), F.lit(float(high - low)), F.lit(buckets))
+        inside = values.where(v.between(F.lit(low), F.lit(high)))
+        for found in sorted(inside.groupBy(bucket.alias("bucket")).agg(*summary).collect(), reverse=True):
+            if k <= found["n"]:
                 break
-            above += counts[b]
-        remaining -= above
-        conditions.append(bucket == F.lit(chosen))
-    raise RuntimeError("kth_largest did not converge")
+            k -= found["n"]
+    return found["low"]
 
 
 def top_k_total(values: DataFrame, column: str, k: int):

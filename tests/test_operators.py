@@ -20,14 +20,14 @@ def test_kth_largest_matches_sorting(spark, k):
     values = [Decimal(rng.randint(-500, 5000)) / 100 for _ in range(1000)] + [None] * 5
     df = spark.createDataFrame([(v,) for v in values], "v decimal(18,2)")
     ordered = sorted((v for v in values if v is not None), reverse=True)
-    assert kth_largest(df, "v", k, buckets=8, exact_limit=20) == ordered[k - 1]
+    assert kth_largest(df, "v", k, buckets=8) == ordered[k - 1]
     assert top_k_total(df, "v", k) == sum(ordered[:k])
 
 
 def test_kth_largest_with_many_ties_and_out_of_range(spark):
     df = spark.createDataFrame([(Decimal("5.00"),)] * 300 + [(Decimal("1.00"),)] * 10, "v decimal(18,2)")
-    assert kth_largest(df, "v", 300, buckets=4, exact_limit=2) == Decimal("5.00")
-    assert kth_largest(df, "v", 301, buckets=4, exact_limit=2) == Decimal("1.00")
+    assert kth_largest(df, "v", 300, buckets=4) == Decimal("5.00")
+    assert kth_largest(df, "v", 301, buckets=4) == Decimal("1.00")
     assert kth_largest(df, "v", 311) is None
 
 
