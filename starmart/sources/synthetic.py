@@ -8,14 +8,12 @@ of distinct names.
 
 Foreign keys are drawn uniformly from a dimension's distinct keys through a
 dense index 0..n-1 of those keys. The index is built without a global
-window: keys are spread over hash buckets, numbered within each bucket, and
-shifted by the running total of the (few) bucket sizes.
+window: keys are numbered within ranges of fixed width, and shifted by the
+running total of the (few) range sizes.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +27,8 @@ VOWELS = "aeiou"
 # Words that end invented company names.
 COMPANY_SUFFIXES = ("Group", "Stores", "Trading", "Markets", "Retail", "Goods", "Supply", "Outlet")
 
-# Keys per hash bucket when building a dense index.
-KEYS_PER_BUCKET = 2_000_000
+# Width of the key ranges that a dense index numbers one by one: at most as many keys meet in a task.
+KEY_RANGE = 1_000_000
 
 
 def invented_word(seed: int, label: str, row_id: Column, min_syllables: int, max_syllables: int) -> Column:
@@ -104,21 +102,20 @@ def gen_store_dim(
 
 
 def dense_index(dim: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """The distinct non-null keys of ``dim`` numbered 0..n-1 in key order within hash buckets, and n.
+    """The distinct non-null integer keys of ``dim`` numbered 0..n-1 in key order, and n.
 
     Returns ``(index, n)`` where ``index`` has columns ``_idx`` and ``key``.
-    Only the key count and the bucket sizes (one row per bucket) reach the
-    driver or a single task.
+    Only the key count reaches the driver, and only the range sizes (one row per
+    range that holds keys) a single task.
     """
     keys = dim.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
     n = keys.count()
-    buckets = max(1, math.ceil(n / KEYS_PER_BUCKET))
-    bucketed = keys.withColumn("_b", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    numbered = bucketed.withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy(key)) - 1)
-    sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per bucket, so this window and the broadcast below are bounded by the bucket count.
+    ranged = keys.withColumn("_b", F.floor(F.col(key) / KEY_RANGE))
+    numbered = ranged.withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy(key)) - 1)
+    sizes = ranged.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per range: surrogate keys are dense, so there are few.
     offsets = sizes.select("_b", (F.sum("_size").over(Window.orderBy("_b")) - F.col("_size")).alias("_offset"))
-    index = numbered.join(F.broadcast(offsets), "_b").select((F.col("_offset") + F.col("_r")).alias("_idx"), key)
+    index = numbered.join(offsets, "_b").select((F.col("_offset") + F.col("_r")).alias("_idx"), key)
     return index, n
 
 

@@ -115,3 +115,10 @@ def test_rows_do_not_depend_on_the_partition_count(spark):
         return [sorted(tuple(r) for r in df.collect()) for df in (date, product, customer, store, fact)]
 
     assert star(1) == star(7)
+
+
+def test_keys_are_numbered_in_order_across_ranges(spark):
+    keys = [5_000_000, -3, 0, 999_999, 1_000_000, 1_000_001, None, 0]
+    dim = spark.createDataFrame([(key,) for key in keys], "k long")
+    index, n = synthetic.dense_index(dim, "k")
+    assert n == 6 and [tuple(r) for r in index.orderBy("_idx").collect()] == list(enumerate(sorted({k for k in keys if k is not None})))
