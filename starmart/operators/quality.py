@@ -1,7 +1,7 @@
 """Data-quality operators: column profiles, schema checks, key problems and repeats.
 
-Profiles compute all of a table's counts in one aggregate (one scan), then
-turn the single wide row into one row per column with ``stack``.
+Null counts of a table come from one aggregate, whose single wide row is turned
+into one row per column. Distinct values are counted column by column.
 """
 
 from __future__ import annotations
@@ -15,16 +15,14 @@ from pyspark.sql import types as T
 from starmart.sources.schemas import DECLARED_COLUMNS, DIMENSION_KEYS, type_label
 
 
-def _stack(row: DataFrame, names: list[str], fields: list[str], shared: list[str] = ()) -> DataFrame:
-    """Turn a one-row aggregate into one row per name: (column_name, shared..., fields...).
+def _stack(row: DataFrame, names: list[str], fields: list[str]) -> DataFrame:
+    """Turn a one-row aggregate into one row per name: (column_name, fields...).
 
-    The aggregate's columns are named ``<name>::<field>``; ``shared`` columns
-    are repeated on every output row.
+    The aggregate's columns are named ``<name>::<field>``.
     """
     structs = [
         F.struct(
             F.lit(name).alias("column_name"),
-            *[F.col(f"`{c}`").alias(c) for c in shared],
             *[F.col(f"`{name}::{field}`").alias(field) for field in fields],
         )
         for name in names
@@ -35,20 +33,21 @@ def _stack(row: DataFrame, names: list[str], fields: list[str], shared: list[str
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, nulls and exact distinct non-null values of every column of ``df``.
 
-    Strings compare exactly (case, spaces and Unicode form matter).
+    Strings compare exactly (case, spaces and Unicode form matter). Each column is
+    read and counted per value on its own, so no row is copied once per column.
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in df.columns:
-        aggs.append(F.count(F.col(f"`{c}`")).alias(f"{c}::filled"))
-        aggs.append(F.count_distinct(F.col(f"`{c}`")).alias(f"{c}::distinct"))
-    per_column = _stack(df.agg(*aggs), df.columns, ["filled", "distinct"], shared=["rows"])
-    return per_column.select(
-        F.lit(table_name).alias("table_name"),
-        "column_name",
-        F.col("rows").cast("long").alias("rows"),
-        (F.col("rows") - F.col("filled")).cast("long").alias("null_count"),
-        F.col("distinct").cast("long").alias("distinct_values"),
-    )
+
+    def profile(column: str) -> DataFrame:
+        counted = df.groupBy(F.col(f"`{column}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        return counted.agg(
+            F.lit(table_name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+            F.count("value").alias("distinct_values"),
+        )
+
+    return reduce(DataFrame.union, map(profile, df.columns))
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -118,15 +117,25 @@ def orphan_problems(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFr
     )
 
 
+def repeated_rows(df: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` occurs more than once (null is a key of its own).
+
+    Repeated keys are found from the key column alone, so full rows are only
+    compared where a key repeats.
+    """
+    repeated = df.groupBy(F.col(key).alias("_repeated")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return df.join(repeated, F.col(key).eqNullSafe(F.col("_repeated")), "left_semi")
+
+
 def repeat_report(fact: DataFrame, key: str, version: str, values: list[str]) -> DataFrame:
     """Keys delivered more than once: rows, distinct versions, exact repeats and conflicts.
 
-    Two aggregation steps, each partial before its shuffle: first per
+    Only rows of repeated keys are compared, in two aggregation steps: first per
     (key, version), then per key. ``conflicting`` is true when two rows of a
     key differ in any of ``values`` (nulls equal each other).
     """
     packed = F.struct(*[F.col(c) for c in values])
-    per_version = fact.groupBy(key, version).agg(
+    per_version = repeated_rows(fact, key).groupBy(key, version).agg(
         F.count(F.lit(1)).alias("n"), F.min(packed).alias("lo"), F.max(packed).alias("hi")
     )
     per_key = per_version.groupBy(key).agg(
@@ -135,7 +144,7 @@ def repeat_report(fact: DataFrame, key: str, version: str, values: list[str]) ->
         F.min("lo").alias("lo"),
         F.max("hi").alias("hi"),
     )
-    return per_key.where(F.col("rows") > 1).select(
+    return per_key.select(
         key,
         F.col("rows").cast("long"),
         F.col("versions").cast("long"),

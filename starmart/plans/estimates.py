@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.summary import join_on_labels
 from starmart.sources.tables import Star
 
 # Relative standard deviation of the distinct-count sketch.
@@ -59,23 +58,17 @@ def sales_median_by_category(star: Star) -> DataFrame:
     that locates the middle positions walks distinct amounts, not sales.
     """
     joined = star.fact.select("ProductID", "Sales_Amount").join(star.product.select("ProductID", "Category"), "ProductID")
-    categories = joined.groupBy("Category").agg(F.count("Sales_Amount").alias("amount_count"))
-    values = joined.where(F.col("Sales_Amount").isNotNull()).groupBy("Category", "Sales_Amount").agg(
-        F.count(F.lit(1)).alias("c")
-    )
+    # Null amounts count nothing, but keep categories without any amount.
+    values = joined.groupBy("Category", "Sales_Amount").agg(F.count("Sales_Amount").alias("c"))
     upto = Window.partitionBy("Category").orderBy("Sales_Amount").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = values.withColumn("cum", F.sum("c").over(upto)).withColumn(
         "amount_count", F.sum("c").over(Window.partitionBy("Category"))
     )
     lo_pos = F.floor((F.col("amount_count") + 1) / 2)
     hi_pos = F.floor(F.col("amount_count") / 2) + 1
-    middles = ranked.where(_covers(lo_pos) | _covers(hi_pos)).groupBy("Category").agg(
-        F.min("Sales_Amount").alias("lo"), F.max("Sales_Amount").alias("hi")
-    )
-    median = ((F.col("lo") + F.col("hi")) / F.lit(2)).cast("double")
-    return join_on_labels(categories, middles, ["Category"], "left").select(
-        "Category", "amount_count", median.alias("median_amount")
-    )
+    middle = F.when(_covers(lo_pos) | _covers(hi_pos), F.col("Sales_Amount"))
+    median = ((F.min(middle) + F.max(middle)) / F.lit(2)).cast("double")
+    return ranked.groupBy("Category").agg(F.max("amount_count").alias("amount_count"), median.alias("median_amount"))
 
 
 APPROX_TOP_PRODUCTS_SQL = """

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import calendar_attributes, date_from_key, date_key
 from starmart.functions.labels import LABEL_COLUMNS, canonical
-from starmart.operators.quality import column_profile, orphan_problems, repeat_report, schema_conformance, shared_labels
+from starmart.operators.quality import (
+    column_profile,
+    orphan_problems,
+    repeat_report,
+    repeated_rows,
+    schema_conformance,
+    shared_labels,
+)
 from starmart.operators.star import relationships, unused_members
 from starmart.operators.versions import latest_by, version_history
 from starmart.sources.schemas import FACT_COLUMNS
@@ -317,7 +324,7 @@ def restatement_impact(fact: DataFrame) -> DataFrame:
     (sale_year, sale_month): restated sales, those whose amount changed, and
     the net change of amount and quantity from first to latest delivery.
     """
-    versions = fact.groupBy("SalesID", "Ingested_At").agg(
+    versions = repeated_rows(fact, "SalesID").groupBy("SalesID", "Ingested_At").agg(
         F.max(F.struct("DateID", "Sales_Amount", "Quantity_Sold")).alias("v")
     )
     per_sale = versions.groupBy("SalesID").agg(

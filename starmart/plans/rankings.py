@@ -24,20 +24,23 @@ def customer_current(customer: DataFrame) -> DataFrame:
     return latest_by(customer, "CustomerID", ["Updated_At"])
 
 
-def top_products_per_category(star: Star, k: int = 3) -> DataFrame:
-    """The ``k`` best-selling products by amount within each category (ties by ProductID).
+def _sold_per_member(fact: DataFrame, dimension: DataFrame, key: str, label: str) -> DataFrame:
+    """Exact sales (``_exact``) per ``label`` and ``key``, for keys on both sides.
 
-    Sales are summed per product before the join, so a product with a large share
-    of all sales is reduced in every task. A product with several rows in a
-    category counts as often there.
+    Sales are summed per key before the join, so a key with a large share of all
+    sales is reduced in every task. A key with several dimension rows under a
+    label counts as often there.
     """
-    sold = star.fact.where("ProductID is not null").groupBy("ProductID").agg(F.sum("Sales_Amount").alias("_sold"))
-    listed = star.product.groupBy("Category", "ProductID").agg(F.count(F.lit(1)).alias("_rows"))
-    totals = listed.join(sold, "ProductID").select(
-        "Category", "ProductID", (F.col("_sold") * F.col("_rows").cast("decimal(9,0)")).cast("decimal(38,2)").alias("_exact")
-    )
+    sold = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("Sales_Amount").alias("_sold"))
+    listed = dimension.groupBy(label, key).agg(F.count(F.lit(1)).alias("_rows"))
+    exact = (F.col("_sold") * F.col("_rows").cast("decimal(9,0)")).cast("decimal(38,2)")
+    return listed.join(sold, key).select(label, key, exact.alias("_exact"))
+
+
+def top_products_per_category(star: Star, k: int = 3) -> DataFrame:
+    """The ``k`` best-selling products by amount within each category (ties by ProductID)."""
     ranked = top_k_per_group(
-        totals,
+        _sold_per_member(star.fact, star.product, "ProductID", "Category"),
         ["Category"],
         [F.desc_nulls_last("_exact"), F.asc("ProductID")],
         k,
@@ -49,8 +52,7 @@ def top_products_per_category(star: Star, k: int = 3) -> DataFrame:
 
 def store_rank_in_country(star: Star) -> DataFrame:
     """Every store ranked within its country by total sales (ties share a rank)."""
-    joined = star.fact.select("StoreID", "Sales_Amount").join(star.store.select("StoreID", "Country"), "StoreID")
-    totals = joined.groupBy("Country", "StoreID").agg(F.sum("Sales_Amount").alias("_exact"))
+    totals = _sold_per_member(star.fact, star.store, "StoreID", "Country")
     ranked = competition_rank(totals, ["Country"], "_exact", "sales_rank")
     return ranked.select("Country", "StoreID", F.col("_exact").cast("double").alias("Total_Sales"), "sales_rank")
 

@@ -3,8 +3,8 @@
 Periods are first aggregated (partial then final aggregation), so the window
 functions run over one row per period and group, never over raw sales.
 Windows are partitioned by a group whose size the calendar bounds (the days
-of a year, or of one store's history), and previous periods are found by a
-join on the period number so gaps in the history are never skipped over.
+of a year, or of one store's history), and previous periods are found by
+period number so gaps in the history are never skipped over.
 """
 
 from __future__ import annotations
@@ -18,12 +18,17 @@ from starmart.sources.tables import Star
 
 
 def _previous(df: DataFrame, keys: list[str], period: str, value: str, name: str) -> DataFrame:
-    """Add ``name``: ``value`` of the same keys in the period just before (null-safe keys)."""
-    cur, prev = df.alias("cur"), df.alias("prev")
-    cond = F.col(f"prev.{period}") == F.col(f"cur.{period}") - 1
-    for key in keys:
-        cond = cond & F.col(f"prev.{key}").eqNullSafe(F.col(f"cur.{key}"))
-    return cur.join(prev, cond, "left").select("cur.*", F.col(f"prev.{value}").alias(name))
+    """Add ``name``: ``value`` of the same keys in the period just before (null keys are equal).
+
+    Every row also reports its value to the period after it, so ``df`` is computed once.
+    """
+    own, before = F.col("_later") == 0, (F.col("_later") == 1) & F.col(f"_row.{period}").isNotNull()
+    reported = df.select(F.struct("*").alias("_row"), F.explode(F.array(F.lit(0), F.lit(1))).alias("_later"))
+    at = [F.col(f"_row.{key}") for key in keys] + [F.col(f"_row.{period}") + F.col("_later")]
+    met = reported.groupBy(*[column.alias(f"_at{i}") for i, column in enumerate(at)]).agg(
+        F.max(F.when(own, F.col("_row"))).alias("_row"), F.max(F.when(before, F.col(f"_row.{value}"))).alias(name)
+    )
+    return met.where("_row is not null").select("_row.*", name)
 
 
 def _growth(change: F.Column, base: F.Column) -> F.Column:

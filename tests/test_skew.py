@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.versions import latest_by
-from starmart.plans import reports
+from starmart.plans import rankings, reports
+from starmart.sources.tables import Star
 
 FORCED_SHUFFLE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -54,6 +55,22 @@ def test_hot_product_is_split_and_totals_stay_exact(shuffled_joins):
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
 
+def test_hot_product_is_summed_before_it_is_ranked(shuffled_joins):
+    spark = shuffled_joins
+    fact = spark.range(0, 60_000, 1, 8).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(2 + F.col("id") % 9).alias("ProductID"),
+        F.lit(2).cast("decimal(18,2)").alias("Sales_Amount"),
+    )
+    # Product 1 is listed twice, so its sales count twice.
+    product = spark.createDataFrame([(1, "A"), (1, "A"), (3, "A"), (4, "B")], "ProductID long, Category string")
+    result = rankings.top_products_per_category(Star(fact, None, None, product, None), k=1)
+    totals = {(r["Category"], r["ProductID"]): r["Total_Sales"] for r in result.collect()}
+    others = sum(1 for i in range(60_000) if i % 3 and 2 + i % 9 == 4)
+    assert totals == {("A", 1): 80_000.0, ("B", 4): 2.0 * others}
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan and "Join" in plan
+
+
 def test_latest_version_of_a_hot_key_is_reduced_in_each_task(spark):
     n = 90_000
     rows = spark.range(0, n, 1, 8).select(
