@@ -44,6 +44,15 @@ END = b"\n"
 BATCHES = "batch long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, slots binary, words binary, counts binary, endings binary"
 
 
+def distinct_words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and ending groups of the distinct words of ``text``, and each token's place among them."""
+    tokens = (text or "").encode("utf-8", "replace").lower().split()
+    tokens.append(END)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens))
+    words, first, slots = np.unique(hashes, return_index=True, return_inverse=True)
+    return words, np.array([zlib.crc32(tokens[i][-2:]) % ENDINGS for i in first], "<u2"), slots.astype("<u4")
+
+
 def batch_documents(docs: DataFrame) -> DataFrame:
     """Batches of ``docs`` (doc_id, held_out, text): token slots, and the distinct words behind the slots."""
 
@@ -52,29 +61,29 @@ def batch_documents(docs: DataFrame) -> DataFrame:
         ids, held, texts, size = [], [], [], 0
 
         def close() -> pa.RecordBatch:
-            tokens = [word for text in texts for word in text]
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens))
-            words, first, slots = np.unique(hashes, return_index=True, return_inverse=True)
-            lengths = np.array([len(text) for text in texts])
+            words, endings, slots = map(np.concatenate, zip(*texts))
+            lengths, distinct = np.array([(len(text[2]), len(text[0])) for text in texts]).T
+            slots += np.repeat((np.cumsum(distinct) - distinct).astype("<u4"), lengths)
+            words, first, place = np.unique(words, return_index=True, return_inverse=True)
+            slots = place.astype("<u4")[slots]
             learned = np.repeat(~np.array(held, bool), lengths)
             row = {
                 "batch": part + made,
                 "doc_ids": ids,
                 "held_out": held,
                 "lengths": lengths.tolist(),
-                "slots": slots.astype("<u4").tobytes(),
+                "slots": slots.tobytes(),
                 "words": words.tobytes(),
                 "counts": np.bincount(slots[learned], minlength=len(words)).astype("<i8").tobytes(),
-                "endings": np.array([zlib.crc32(tokens[i][-2:]) % ENDINGS for i in first], "<u2").tobytes(),
+                "endings": endings[first].tobytes(),
             }
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in batches:
             for doc_id, out, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                tokens = (text.as_py() or "").encode("utf-8", "replace").lower().split()
-                tokens.append(END)
-                ids.append(doc_id), held.append(out), texts.append(tokens)
-                size += len(tokens)
+                # Words are kept as numbers: a batch of them as Python strings would take ten times the memory.
+                ids.append(doc_id), held.append(out), texts.append(distinct_words(text.as_py()))
+                size += len(texts[-1][2])
                 if size >= BATCH_TOKENS:
                     yield close()
                     ids, held, texts, size, made = [], [], [], 0, made + 1
