@@ -8,8 +8,8 @@ count as content; a document that keeps too little content is rejected.
 A line is boilerplate only if the documents that share it differ otherwise.
 Copies of one document share all their lines too, and removing those would
 remove the document itself; such copies are left to deduplication. Documents
-are told apart by the smallest hash of their three-word windows, which copies
-and lightly edited copies mostly share.
+are told apart by their own text alone: the lines that few others hold and that
+are no edited versions of shared lines. Documents without own text count as one.
 
 Everything here is SQL expressions: no Python runs on the executors.
 """
@@ -25,10 +25,10 @@ from starmart.llm.common import SPACES, read_table, stored, words_of
 MIN_WORDS = 50
 #: Share of words, in percent, that may lie in repeated three-word windows.
 MAX_REPEATED_PERCENT = 50
-#: A line is boilerplate in more than this share of a host's documents, and in this many at least.
+#: A line is boilerplate in more than this share of a host's documents, and in this many at least. Copies count once.
 LINE_SHARE, LINE_DOCUMENTS = 0.01, 10
-#: Of the documents with a boilerplate line, at most this share may be copies of one another.
-COPY_SHARE = 0.5
+#: Smallest window hashes kept of a line. One changed word breaks three windows, so an edited line keeps one of four.
+LINE_WINDOWS = 4
 #: Share of its words that a document must keep once boilerplate lines are removed.
 MIN_KEPT = 0.3
 
@@ -58,6 +58,12 @@ _REPEATED = f"""
         or (j < size(windows) - 1 and {_same_window('least(j + 1, size(windows) - 1)')}),
         x & {_POSITION}, -1L)), p -> p >= 0))
 """
+# The smallest hashes of three-word windows of a line; the hash of the whole line if it has fewer words.
+_LINE_WINDOWS = f"""
+    transform(transform(distinct_lines, line -> split(lower(trim('{SPACES}' from line)), '[\\\\x20\\\\x09-\\\\x0D]+')), w ->
+        if(size(w) < 3, array(xxhash64(array_join(w, ' '))),
+           slice(array_sort(transform(sequence(0, size(w) - 3), i -> xxhash64(w[i], w[i + 1], w[i + 2]))), 1, {LINE_WINDOWS})))
+"""
 # Each repeated window covers the words up to the next one, three at most.
 _COVERED = """
     aggregate(transform(repeated, (p, j) -> if(j = size(repeated) - 1, 3L, least(3L, repeated[least(j + 1, size(repeated) - 1)] - p))),
@@ -68,8 +74,7 @@ _COVERED = """
 def text_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """One row per document: word and symbol counts, repetition inside the text, and its distinct lines.
 
-    ``text_key`` identifies the text and ``imprint`` its content up to light edits.
-    Null texts count as empty.
+    ``text_key`` identifies the text. Null texts count as empty.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     base = docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).cast("string").alias("host"), text.alias("text"))
@@ -82,18 +87,18 @@ def text_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "doc_id",
         "host",
         F.xxhash64("text").alias("text_key"),
-        F.when(F.size("windows") > 0, F.col("windows")[0].bitwiseAND(F.expr(f"~{_POSITION}")))
-        .otherwise(F.xxhash64("text"))
-        .alias("imprint"),
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.char_length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size("distinct_lines")).cast("long").alias("n_dup_lines"),
         F.expr(_COVERED).alias("n_repeat_words"),
-        F.transform(
+        F.zip_with(
             "distinct_lines",
-            lambda line: F.struct(
-                F.xxhash64(F.lower(F.trim(line, F.lit(SPACES)))).alias("line"), F.size(words_of(line)).alias("words")
+            F.expr(_LINE_WINDOWS),
+            lambda line, windows: F.struct(
+                F.xxhash64(F.lower(F.trim(line, F.lit(SPACES)))).alias("line"),
+                F.size(words_of(line)).alias("words"),
+                windows.alias("windows"),
             ),
         ).alias("lines"),
     )
@@ -101,12 +106,33 @@ def text_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def boilerplate_lines(features: DataFrame) -> DataFrame:
     """(host, line) of the lines that too many otherwise different documents of a host share."""
-    lines = features.select("host", "imprint", F.explode("lines").alias("l")).select("host", "imprint", "l.line")
-    by_imprint = lines.groupBy("host", "line", "imprint").agg(F.count(F.lit(1)).alias("n"))
-    by_line = by_imprint.groupBy("host", "line").agg(F.sum("n").alias("documents"), F.max("n").alias("copies"))
+    texts = features.select("host", "text_key", "lines").dropDuplicates(["host", "text_key"])
+    lines = texts.select("host", F.xxhash64("host", "text_key").alias("text"), F.explode("lines").alias("l")).select(
+        "host", "text", F.xxhash64("host", "l.line").alias("key"), "l.line", "l.windows"
+    )
+    counted = lines.groupBy("key").agg(
+        F.count(F.lit(1)).alias("texts"), F.first("host").alias("host"), F.first("line").alias("line"), F.first("windows").alias("windows")
+    )
+    frequent = stored(counted.where(F.col("texts") >= LINE_DOCUMENTS), "frequent-lines")
+
+    # Own text: lines that share neither their words nor a window with a frequent line of the host.
+    known = frequent.select(F.explode("windows").alias("w"), "host").select(F.xxhash64("host", "w").alias("known")).distinct()
+    windows = lines.join(frequent, "key", "left_anti").select("host", "text", "key", F.explode("windows").alias("window"))
+    own = (
+        windows.join(known, F.xxhash64("host", "window") == F.col("known"), "left")
+        .groupBy("text", "key")
+        .agg(F.count("known").alias("shared"), F.min("window").alias("window"))
+        .where("shared = 0")
+        .groupBy("text")
+        .agg(F.min("window").alias("own"))
+    )
+    holders = lines.select("text", "key").join(frequent.select("key"), "key").join(own, "text", "left")
+    distinct = holders.select("key", F.coalesce("own", F.lit(0)).alias("own")).distinct().groupBy("key").agg(
+        F.count(F.lit(1)).alias("documents")
+    )
     hosts = features.groupBy(F.col("host").alias("h")).agg(F.count(F.lit(1)).alias("all_documents"))
-    frequent = by_line.where((F.col("documents") >= LINE_DOCUMENTS) & (F.col("copies") <= COPY_SHARE * F.col("documents")))
-    return frequent.join(hosts, F.col("host").eqNullSafe(F.col("h"))).where(
+    found = distinct.where(F.col("documents") >= LINE_DOCUMENTS).join(frequent.select("key", "host", "line"), "key")
+    return found.join(hosts, F.col("host").eqNullSafe(F.col("h"))).where(
         F.col("documents") > LINE_SHARE * F.col("all_documents")
     ).select("host", "line")
 

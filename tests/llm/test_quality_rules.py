@@ -27,7 +27,7 @@ def test_counts_on_odd_texts(spark):
     texts = [None, "", " \n\t", "a", "a b", "a b c", "a a a a", "a b c a b c", "x y z\nx y z\n\n x y z", "é é # | <b>",
              "a b c d a b c e b c d", "tab\tfeed\x0bform\x0cend\r\n", "same same " * 4000, prose(1, 5000), "one\n\none\n one\none"]
     out = judge(spark.createDataFrame([(i, t, None, "", 0) for i, t in enumerate(texts)], SCHEMA)).collect()
-    assert {r.doc_id: tuple(r)[4:9] for r in out} == {i: counted(t) for i, t in enumerate(texts)}
+    assert {r.doc_id: tuple(r)[3:8] for r in out} == {i: counted(t) for i, t in enumerate(texts)}
     for r in out:
         assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words)
 
@@ -46,6 +46,21 @@ def test_shared_lines_deplete_but_copies_stay(spark):
     assert Counter(accepted.collect()) == Counter(r for r in docs.collect() if r.doc_id in kept)
 
 
+def test_pages_of_mostly_shared_lines_fail_and_edited_copies_stay(spark):
+    rows = []
+    for shared in (70, 80, 90):
+        for host in range(4):
+            menu = "\n".join(prose(f"{shared}m{host}x{i}", 10) for i in range(shared // 10))
+            rows += [(shared, f"{menu}\n{prose(f'{shared}h{host}p{i}', 100 - shared)}", f"{shared}-{host}", "", 0) for i in range(60)]
+    story = [prose(f"story{i}", 30).split() for i in range(4)]
+    for i in range(60):
+        words = [list(line) for line in story]
+        words[i % 4][i % 30] = f"edit{i}"
+        rows.append((1, "\n".join(" ".join(line) for line in words), "edited", "", 0))
+    found = judge(spark.createDataFrame(rows, SCHEMA)).groupBy("doc_id", "kept").count().collect()
+    assert {tuple(r) for r in found} == {(70, True, 240), (80, False, 240), (90, False, 240), (1, True, 60)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert judge(docs).count() == 0 and accepted_documents(docs).count() == 0
