@@ -25,8 +25,8 @@ from starmart.llm.common import SPACES, read_table, stored, words_of
 MIN_WORDS = 50
 #: Share of words, in percent, that may lie in repeated three-word windows.
 MAX_REPEATED_PERCENT = 50
-#: A line is boilerplate in more than this share of a host's documents, and in this many at least. Copies count once.
-LINE_SHARE, LINE_DOCUMENTS = 0.01, 10
+#: A line is boilerplate in this many documents of a host, however large the host is. Copies count once.
+LINE_DOCUMENTS = 10
 #: Smallest window hashes kept of a line. One changed word breaks three windows, so an edited line keeps one of four.
 LINE_WINDOWS = 4
 #: Share of its words that a document must keep once boilerplate lines are removed.
@@ -130,11 +130,8 @@ def boilerplate_lines(features: DataFrame) -> DataFrame:
     distinct = holders.select("key", F.coalesce("own", F.lit(0)).alias("own")).distinct().groupBy("key").agg(
         F.count(F.lit(1)).alias("documents")
     )
-    hosts = features.groupBy(F.col("host").alias("h")).agg(F.count(F.lit(1)).alias("all_documents"))
-    found = distinct.where(F.col("documents") >= LINE_DOCUMENTS).join(frequent.select("key", "host", "line"), "key")
-    return found.join(hosts, F.col("host").eqNullSafe(F.col("h"))).where(
-        F.col("documents") > LINE_SHARE * F.col("all_documents")
-    ).select("host", "line")
+    found = distinct.where(F.col("documents") >= LINE_DOCUMENTS)
+    return found.join(frequent.select("key", "host", "line"), "key").select("host", "line")
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:

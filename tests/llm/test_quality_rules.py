@@ -61,6 +61,14 @@ def test_pages_of_mostly_shared_lines_fail_and_edited_copies_stay(spark):
     assert {tuple(r) for r in found} == {(70, True, 240), (80, False, 240), (90, False, 240), (1, True, 60)}
 
 
+def test_verdicts_do_not_depend_on_the_size_of_the_host(spark):
+    menu = "\n".join(prose(f"menu{i}", 20) for i in range(5))
+    rows = [(host, f"{menu}\n{prose(i, 8)}", f"host{host}", "", 0) for host in (0, 1) for i in range(12)]
+    rows += [(2, prose(f"large{i}", 60), "host1", "", 0) for i in range(2000)]
+    found = judge(spark.createDataFrame(rows, SCHEMA)).groupBy("doc_id", "kept").count().collect()
+    assert {tuple(r) for r in found} == {(0, False, 12), (1, False, 12), (2, True, 2000)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert judge(docs).count() == 0 and accepted_documents(docs).count() == 0
