@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import read_table, stored
+from starmart.llm.common import read_table, stored, words_of
 
 #: Words in a shingle, and the similarity in percent from which documents are linked.
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 75
@@ -253,13 +253,22 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` (with doc_id and text) without the documents that repeat another.
 
-    Every group keeps its row with the smallest id; rows that repeat that id and
-    text are dropped too. Rows without an id or without words are kept.
+    Every group keeps its row with the smallest id, or one without an id if none has
+    any; rows that repeat that id and text are dropped too. Different texts under one
+    id are documents of their own. Rows with neither an id nor words are kept.
     """
-    found = stored(near_duplicates(docs.where("doc_id is not null")), "near-duplicates")
-    dropped = found.where("not kept").select(F.col("doc_id").alias("drop_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    left = rows.join(dropped, F.col("doc_id") == F.col("drop_id"), "left_anti")
-    if not found.where("kept").groupBy("doc_id").count().where("count > 1").isEmpty():
-        left = left.where("doc_id is null").union(left.where("doc_id is not null").dropDuplicates(["doc_id", "text"]))
+    # An id may be missing or name several texts, so documents go by id and text.
+    key = F.xxhash64("doc_id", "text")
+    keyed = docs.select(key.alias("key"), "doc_id", "text")
+    found = stored(near_duplicates(keyed, "key"), "near-duplicates").withColumnRenamed("doc_id", "key")
+    ids = keyed.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"))
+    members = stored(found.select("key", "component_id").distinct().join(ids, "key"), "group-members")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = members.groupBy("component_id").agg(F.min(order)["key"].alias("first"))
+    dropped = members.join(first, F.col("key") == F.col("first"), "left_anti").select(F.col("key").alias("drop_key"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"), "doc_id", "text")
+    left = rows.join(dropped, F.col("key") == F.col("drop_key"), "left_anti")
+    if not members.where("n > 1").isEmpty():
+        wordless = F.col("doc_id").isNull() & (F.size(words_of(F.col("text"))) == 0)
+        left = left.where(wordless).union(left.where(~wordless).dropDuplicates(["doc_id", "text"]))
     return left.select("row.*")

@@ -54,3 +54,11 @@ def test_repeated_rows_and_missing_ids(spark):
     kept = one_of_each_group(docs)
     assert kept.columns == docs.columns and {1, 2, 3, 4} == {r.doc_id for r in kept.collect() if r.doc_id}
     assert kept.where("doc_id = 1").count() == 1
+
+
+def test_odd_ids_lose_no_text_and_keep_no_copies(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in ("one", "two", "three"))
+    rows = [(1, one), (2, one), (2, two), (None, three), (None, three), (None, one), (None, "")]
+    docs = spark.createDataFrame([(i, text, "s", None, 0) for i, text in rows], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in one_of_each_group(docs).collect()]
+    assert len(kept) == 4 and set(kept) == {(1, one), (2, two), (None, three), (None, "")}
