@@ -196,27 +196,45 @@ class HiddenMarkovModel:
         cut[place] = symbols
         return cut.reshape(-1, SEGMENT), rows
 
-    def expected_counts(self, cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Expected emissions and state changes over segments, by forward and backward recursion with scaling."""
-        emit = np.vstack([self.emit.T, np.ones(STATES)])[cut]
-        forward = np.empty_like(emit)
-        now, scale = np.broadcast_to(self.start, (len(cut), STATES)), np.empty(cut.shape)
-        for t in range(SEGMENT):
-            now = (now @ self.change) * emit[:, t]
-            scale[:, t] = now.sum(axis=1)
-            now = now / scale[:, t, None]
-            forward[:, t] = now
-        changes, back = np.zeros((STATES, STATES)), np.ones((len(cut), STATES))
-        for t in range(SEGMENT - 1, 0, -1):
-            ahead = back * emit[:, t] / scale[:, t, None]
-            real = cut[:, t] < SYMBOLS
-            changes += self.change * (forward[real, t - 1].T @ ahead[real])
-            forward[:, t] *= back
-            back = ahead @ self.change.T
-        forward[:, 0] *= back
-        flat, weights = cut.ravel(), forward.reshape(-1, STATES)
-        emissions = [np.bincount(flat, weights[:, k], SYMBOLS + 1)[:SYMBOLS] for k in range(STATES)]
-        return np.array(emissions), changes
+    def expected_counts(self, cut: np.ndarray, rows: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Expected emissions and state changes, by forward and backward recursion with scaling.
+
+        ``rows`` has the number of segments of each text, one by default. Both
+        recursions run through whole texts, one segment of every text at a time.
+        """
+        rows = np.ones(len(cut), np.int64) if rows is None else rows
+        table, first = np.vstack([self.emit.T, np.ones(STATES)]), np.cumsum(rows) - rows
+        emissions, changes = np.zeros((STATES, SYMBOLS + 1)), np.zeros((STATES, STATES))
+        state, passed = np.tile(self.start, (len(rows), 1)), []
+        for step in range(rows.max(initial=0)):
+            active = np.nonzero(rows > step)[0]
+            part, before = cut[first[active] + step], state[active]
+            emit, now = table[part], before
+            forward, scale = np.empty_like(emit), np.empty(part.shape)
+            for t in range(SEGMENT):
+                now = (now @ self.change) * emit[:, t]
+                scale[:, t] = now.sum(axis=1)
+                now = now / scale[:, t, None]
+                forward[:, t] = now
+            state[active] = now
+            passed.append((active, part, before, forward, scale))
+        back = np.ones((len(rows), STATES))
+        while passed:
+            active, part, before, forward, scale = passed.pop()
+            emit, behind = table[part], back[active]
+            for t in range(SEGMENT - 1, -1, -1):
+                ahead = behind * emit[:, t] / scale[:, t, None]
+                # The state before a text is no state of the text.
+                if t or passed:
+                    real = part[:, t] < SYMBOLS
+                    changes += self.change * ((forward[:, t - 1] if t else before)[real].T @ ahead[real])
+                forward[:, t] *= behind
+                behind = ahead @ self.change.T
+            back[active] = behind
+            flat, weights = part.ravel(), forward.reshape(-1, STATES)
+            for k in range(STATES):
+                emissions[k] += np.bincount(flat, weights[:, k], SYMBOLS + 1)
+        return emissions[:, :SYMBOLS], changes
 
     def log10_likelihood(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Exact log10 chance of each text's symbols.
@@ -268,9 +286,13 @@ def train(coded: DataFrame) -> HiddenMarkovModel:
                 if model is None:
                     totals[:SYMBOLS] += np.bincount(symbols, minlength=SYMBOLS)
                     continue
-                cut, _ = model.segments(symbols, lengths)
-                for low in range(0, len(cut), 2048):
-                    emissions, changes = model.expected_counts(cut[low : low + 2048])
+                cut, rows = model.segments(symbols, lengths)
+                first, order = np.cumsum(rows) - rows, np.argsort(rows, kind="stable")
+                # Whole texts of like length go together, about 2,048 segments at a time.
+                for texts in np.split(order, np.flatnonzero(np.diff(np.cumsum(rows[order]) // 2048)) + 1):
+                    n = rows[texts]
+                    place = np.arange(n.sum()) + np.repeat(first[texts] - (np.cumsum(n) - n), n)
+                    emissions, changes = model.expected_counts(cut[place], n)
                     totals += np.concatenate([emissions.ravel(), changes.ravel()])
             used = np.nonzero(totals)[0]
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], names=["cell", "n"])

@@ -50,6 +50,31 @@ def test_training_steps_raise_the_likelihood():
     assert scores == sorted(scores)
 
 
+def test_expected_counts_equal_recursion_over_whole_texts():
+    model, rng = random_model(6), np.random.default_rng(7)
+    # A common factor keeps the products within range and cancels out.
+    emit = model.emit * SYMBOLS
+    lengths = np.array([200, 1, 64, 65, 130])
+    symbols = rng.integers(0, SYMBOLS, lengths.sum())
+    emissions, changes, low = np.zeros((STATES, SYMBOLS)), np.zeros((STATES, STATES)), 0
+    for n in lengths:
+        text = symbols[low : low + n]
+        low += n
+        forward, back = [model.start @ model.change * emit[:, text[0]]], [np.ones(STATES)]
+        for symbol in text[1:]:
+            forward.append(forward[-1] @ model.change * emit[:, symbol])
+        for symbol in text[:0:-1]:
+            back.insert(0, model.change @ (emit[:, symbol] * back[0]))
+        total = forward[-1].sum()
+        for t, symbol in enumerate(text):
+            emissions[:, symbol] += forward[t] * back[t] / total
+            if t:
+                changes += np.outer(forward[t - 1], emit[:, symbol] * back[t]) * model.change / total
+    found = model.expected_counts(*model.segments(symbols, lengths))
+    assert found[0] == pytest.approx(emissions) and found[1] == pytest.approx(changes)
+    assert found[1].sum() == pytest.approx((lengths - 1).sum())
+
+
 def test_scores_on_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(language_model, "BATCH_TOKENS", 500)
     rng = random.Random(5)
