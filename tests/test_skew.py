@@ -84,3 +84,16 @@ def test_latest_version_of_a_hot_key_is_reduced_in_each_task(spark):
     # Multiples of 3 all become sale 7, which also exists on its own: one group.
     assert latest.count() == n - n // 3
     assert "partial_max" in latest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_attach_keeps_every_row_and_broadcasts_hot_keys_only(spark):
+    from starmart.operators.skew import attach
+
+    rows = spark.range(5000).selectExpr("id", "case when id % 7 = 0 then null when id % 3 = 0 then 1L else id end as k")
+    counts = rows.where("k is not null").groupBy("k").count().where("k <> 5 and k <> 8")
+    lookup = counts.selectExpr("k", "count as n", "concat('name ', k) as name")
+    found = {r.id: (r.k, r.name) for r in attach(rows, lookup, "k", "n").collect()}
+    keys = {r.id: r.k for r in rows.collect()}
+    assert len(found) == 5000
+    assert found == {i: (k, None if k in (None, 5, 8) else f"name {k}") for i, k in keys.items()}
+    assert attach(rows, lookup.limit(0), "k", "n").where("name is null").count() == 5000
