@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import read_table, shared_path, small_table
+from starmart.llm.common import read_table, shared_path, single_spaced, small_table
 
 #: Id appended to every document.
 END_ID = 0
@@ -31,19 +31,6 @@ BLOCK_TOKENS = 1 << 18
 #: Words whose ids a Python worker remembers, about 250 bytes each.
 CACHED_WORDS = 1_200_000
 
-#: Characters that count as white space besides the space and the line feed, and the null character.
-_OTHER_SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"] + ["\0"]
-
-
-def _regular(text: str) -> bool:
-    """Whether single spaces and single line feeds are all the white space in ``text``, and none is at its ends."""
-    return not (
-        text[0] in " \n"
-        or text[-1] in " \n"
-        or any(pair in text for pair in ("  ", " \n", "\n ", "\n\n"))
-        or any(space in text for space in _OTHER_SPACES)
-    )
-
 
 class WordEncoder:
     """A tokenizer that remembers the ids of words.
@@ -74,7 +61,7 @@ class WordEncoder:
             self.known.clear()
         lines_of, gaps, find = {}, [], self.known.get
         for i, text in enumerate(texts):
-            if text and _regular(text):
+            if text and single_spaced(text):
                 lines_of[i] = []
                 for line in text.split("\n"):
                     words = line.split(" ")
