@@ -17,35 +17,29 @@ from __future__ import annotations
 import hashlib
 import math
 import os
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import read_table, single_spaced, stored
+from starmart.llm.common import read_table, stored
+from starmart.llm.words import WordEncoder, byte_level_tokens
 
-#: Words whose ids a Python worker remembers, about 400 bytes each.
-CACHED_WORDS = 500_000
-#: Documents that a task aligns at a time.
-BATCH = 200
+#: Words whose ids a Python worker remembers for each tokenizer, about 200 bytes each.
+CACHED_WORDS = 300_000
+#: Documents that a task aligns at a time, and those whose links it looks up at a time.
+BATCH, LOOKED_UP = 200, 1000
 #: Rows of the table of id pairs that a task holds at a time, 17 bytes each.
 TABLE_PAIRS = 4_000_000
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The byte behind each character of byte-level vocabularies: printable ones stand for themselves, others follow 255."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [byte for byte in range(256) if byte not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class TokenizerPair:
     """A byte-level tokenizer (A) and a sentence-piece tokenizer (B) that both cut a text after a leading space.
 
-    Neither merges across single spaces and line feeds, so words between them are
-    encoded once each and remembered. Texts with other white space are encoded whole.
+    Neither merges across single spaces and line feeds, so words are encoded once each
+    and remembered. Texts with other white space are encoded whole.
     """
 
     def __init__(self, byte_level: str, pieces: str):
@@ -57,52 +51,39 @@ class TokenizerPair:
         # Names of special tokens inside texts are plain text.
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
-        alphabet = byte_alphabet()
-        names = (self.a.id_to_token(i) for i in range(self.a.get_vocab_size()))
-        self.a_bytes = [bytes(alphabet.get(c, 0) for c in name) for name in names]
+        self.a_bytes = byte_level_tokens(self.a)
         self.b_bytes = [
             bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
             for i, name in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
         ]
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in table]) for table in (self.a_bytes, self.b_bytes))
-        #: Ids of both tokenizers for each word after a space, or after a line feed if it starts with one; None if they differ from it.
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def whole(self, texts: list[str], skip: Sequence[int] = ()) -> list[tuple[bytes, bytes] | None]:
-        """32-bit ids of each text after a leading space; None if either tokenizer's bytes differ from that.
-
-        ``skip`` holds the positions of texts whose leading space is left out.
-        """
-        skipped = set(skip)
-        wanted = [text if i in skipped else " " + text for i, text in enumerate(texts)]
-        a = [encoding.ids for encoding in self.a.encode_batch_fast(wanted, add_special_tokens=False)]
-        b = [ids[i in skipped :] for i, ids in enumerate(self.b.encode(texts, num_threads=1))]
-        out = []
-        for text, a_ids, b_ids in zip(wanted, a, b):
-            body = text.encode("utf-8", "replace")
-            same = body == b"".join(map(self.a_bytes.__getitem__, a_ids)) == b"".join(map(self.b_bytes.__getitem__, b_ids))
-            out.append((np.array(a_ids, np.int32).tobytes(), np.array(b_ids, np.int32).tobytes()) if same else None)
-        return out
+        self.a_words = WordEncoder(self.a_ids, self.a_bytes, "<i4", CACHED_WORDS)
+        self.b_words = WordEncoder(self.b_ids, self.b_bytes, "<i4", CACHED_WORDS)
+
+    def a_ids(self, text: str) -> list[int]:
+        return self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def b_ids(self, text: str) -> list[int]:
+        # The tokenizer adds a space of its own.
+        return self.b.encode(text[1:]) if text[0] == " " else self.b.encode(text)[1:]
 
     def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of both tokenizers for each text; none for null and empty texts and where their bytes differ from the text."""
-        if len(self.known) >= CACHED_WORDS:
-            self.known.clear()
-        words = [
-            text.replace("\n", " \n").split(" ") if text and single_spaced(text) and "▁" not in text else None
-            for text in texts
-        ]
-        new = list({word for some in words if some for word in some if word not in self.known})
-        self.known.update(zip(new, self.whole(new, [i for i, word in enumerate(new) if word[0] == "\n"])))
-        out = []
-        for text, some in zip(texts, words):
-            parts = list(map(self.known.get, some)) if some else [None]
-            if None not in parts:
-                found = b"".join(a for a, _ in parts), b"".join(b for _, b in parts)
-            else:
-                found = self.whole([text])[0] if text else None
-            out.append(tuple(np.frombuffer(ids, np.int32) for ids in found or (b"", b"")))
-        return out
+        # B writes spaces as this character, so it can't tell one from the other.
+        plain = [None if text and "\u2581" in text else text for text in texts]
+        found = []
+        for text, a, b in zip(texts, self.a_words.encode(plain, " "), self.b_words.encode(plain, " ")):
+            if a is None or b is None:
+                a, b = self.whole(text) if text else (b"", b"")
+            found.append((np.frombuffer(a, np.int32), np.frombuffer(b, np.int32)))
+        return found
+
+    def whole(self, text: str) -> tuple[bytes, bytes]:
+        """Ids of both tokenizers for a text; none if their bytes differ from it."""
+        text = " " + text
+        a, b = self.a_ids(text), self.b_ids(text)
+        same = text.encode("utf-8", "replace") == b"".join(self.a_bytes[i] for i in a) == b"".join(self.b_bytes[i] for i in b)
+        return (np.array(a, np.int32).tobytes(), np.array(b, np.int32).tobytes()) if same else (b"", b"")
 
 
 def gallop(longer: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -149,6 +130,32 @@ def _pair(byte_level: str, pieces: str) -> TokenizerPair:
     return _PAIRS[byte_level, pieces]
 
 
+def _chosen(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+
+
+def _lists(column: tuple[np.ndarray, ...]) -> pa.ListArray:
+    """A column of lists of 32-bit numbers."""
+    offsets = np.cumsum([0, *map(len, column)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(column), pa.int32()))
+
+
+def _aligning(byte_level: str, pieces: str) -> Callable:
+    """A task that turns doc_id and text into the columns of ``aligned_tokens``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair = _pair(byte_level, pieces)
+        for batch in batches:
+            for start in range(0, len(batch), BATCH):
+                part = batch.slice(start, BATCH)
+                tokens = pair.encode(part.column(1).to_pylist())
+                stops = [common_ends(np.cumsum(pair.a_sizes[a]), np.cumsum(pair.b_sizes[b])) for a, b in tokens]
+                arrays = [part.column(0), *map(_lists, [*zip(*tokens), *zip(*stops)])]
+                yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "a", "b", "a_stops", "b_stops"])
+
+    return run
+
+
 def aligned_tokens(
     docs: DataFrame, byte_level: str, pieces: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -161,19 +168,7 @@ def aligned_tokens(
     are ignored.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, numbers = _pair(byte_level, pieces), pa.list_(pa.int32())
-        for batch in batches:
-            for start in range(0, len(batch), BATCH):
-                part = batch.slice(start, BATCH)
-                tokens = pair.encode(part.column(1).to_pylist())
-                stops = [common_ends(np.cumsum(pair.a_sizes[a]), np.cumsum(pair.b_sizes[b])) for a, b in tokens]
-                columns = [*zip(*tokens), *zip(*stops)]
-                arrays = [part.column(0), *(pa.array(column, numbers) for column in columns)]
-                yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "a", "b", "a_stops", "b_stops"])
-
-    chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return chosen.mapInArrow(run, "doc_id long, a array<int>, b array<int>, a_stops array<int>, b_stops array<int>")
+    return _chosen(docs, id_col, text_col).mapInArrow(_aligning(byte_level, pieces), "doc_id long, a array<int>, b array<int>, a_stops array<int>, b_stops array<int>")
 
 
 def decimal_digits(n: int) -> np.ndarray:
@@ -198,8 +193,11 @@ def written_groups(a: np.ndarray, b: np.ndarray, a_stops: np.ndarray, b_stops: n
 DIGEST = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary"
 
 
-def group_digests(aligned: DataFrame, vocabulary: int) -> DataFrame:
-    """Counts of tokens and groups, a hash of the written groups, and the linked ids (64-bit: A's above B's) of each document."""
+def _digesting(vocabulary: int) -> Callable:
+    """A task that turns the columns of ``aligned_tokens`` into those of ``DIGEST``.
+
+    ``links`` holds the linked ids as 64-bit numbers, A's above B's.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digits = decimal_digits(vocabulary)
@@ -215,7 +213,20 @@ def group_digests(aligned: DataFrame, vocabulary: int) -> DataFrame:
             arrays = [batch.column(0), *(pa.array(sizes[:, i]) for i in range(3)), pa.array(hashes, pa.string()), pa.array(links, pa.binary())]
             yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
-    return aligned.mapInArrow(run, DIGEST)
+    return run
+
+
+def group_digests(docs: DataFrame, byte_level: str, pieces: str, id_col: str, text_col: str) -> DataFrame:
+    """Token and group counts, a hash of the written groups, and the linked ids of each document.
+
+    Tasks align and digest a few documents at a time, so tokens never leave them.
+    """
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    vocabulary = max(Tokenizer.from_file(byte_level).get_vocab_size(), SentencePieceProcessor(model_file=pieces).get_piece_size())
+    align, digest = _aligning(byte_level, pieces), _digesting(vocabulary)
+    return _chosen(docs, id_col, text_col).mapInArrow(lambda batches: digest(align(batches)), DIGEST)
 
 
 def link_counts(digests: DataFrame) -> DataFrame:
@@ -236,7 +247,7 @@ def _adding(link: np.ndarray, n: np.ndarray, best: np.ndarray) -> Callable:
     """A task that adds the counts of some links (in rising order) to ``n_best`` and ``count_sum``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, LOOKED_UP) for whole in batches for i in range(0, len(whole), LOOKED_UP)):
             columns = dict(zip(batch.schema.names, batch.columns))
             texts = columns["links"].to_pylist()
             links = np.frombuffer(b"".join(texts), np.int64)
@@ -275,11 +286,7 @@ def alignment_digests(docs: DataFrame, byte_level: str, pieces: str, id_col: str
 
     See ``aligned_tokens`` for texts without tokens; they have zeros and an empty hash.
     """
-    from tokenizers import Tokenizer
-    from sentencepiece import SentencePieceProcessor
-
-    vocabulary = max(Tokenizer.from_file(byte_level).get_vocab_size(), SentencePieceProcessor(model_file=pieces).get_piece_size())
-    digests = stored(group_digests(aligned_tokens(docs, byte_level, pieces, id_col, text_col), vocabulary), "token-groups")
+    digests = stored(group_digests(docs, byte_level, pieces, id_col, text_col), "token-groups")
     # No token is empty, so each shared end links exactly one token of either side.
     return with_link_counts(digests).select(
         "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\f\r"
-#: Characters that count as white space besides the space and the line feed, and the null character.
-_OTHER_SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"] + ["\0"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,13 +48,3 @@ def words_of(text: Column) -> Column:
     """Array of the words of ``text``; empty for null and for text without words."""
     body = trimmed(F.coalesce(text, F.lit("")))
     return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, r"[\x20\x09-\x0D]+"))
-
-
-def single_spaced(text: str) -> bool:
-    """Whether single spaces and single line feeds are all the white space in ``text``, and none is at its ends."""
-    return not (
-        text[0] in " \n"
-        or text[-1] in " \n"
-        or any(pair in text for pair in ("  ", " \n", "\n ", "\n\n"))
-        or any(space in text for space in _OTHER_SPACES)
-    )

@@ -22,7 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import read_table, shared_path, single_spaced, small_table
+from starmart.llm.common import read_table, shared_path, small_table
+from starmart.llm.words import WordEncoder, byte_level_tokens
 
 #: Id appended to every document.
 END_ID = 0
@@ -32,61 +33,38 @@ BLOCK_TOKENS = 1 << 18
 CACHED_WORDS = 1_200_000
 
 
-class WordEncoder:
-    """A tokenizer that remembers the ids of words.
+class Encoder:
+    """A byte-level tokenizer with its default settings: names of special tokens inside texts become those tokens."""
 
-    The byte-level tokenizer splits text before each single space, and around
-    each single line feed, before it merges bytes. The words between can
-    therefore be encoded once each and joined. Texts with other white space go
-    to the tokenizer whole.
-    """
-
-    def __init__(self, path: str, width: str = "<u4"):
+    def __init__(self, path: str, width: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer, self.width = Tokenizer.from_file(path), width
-        self.tokenizer.encode_special_tokens = True
-        #: Ids by word. A word that starts its line is kept after a line feed, the others stand for a space and the word.
-        self.known: dict[str, bytes] = {}
-        (self.line_feed,) = self.whole(["\n"])
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words = WordEncoder(self.ids, byte_level_tokens(self.tokenizer), width, CACHED_WORDS)
+        self.line_feed = len(self.ids("\n")) * np.dtype(width).itemsize
 
-    def whole(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=self.width).tobytes() for e in encoded]
+    def ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian integers."""
-        if len(self.known) >= CACHED_WORDS:
-            self.known.clear()
-        lines_of, gaps, find = {}, [], self.known.get
-        for i, text in enumerate(texts):
-            if text and single_spaced(text):
-                lines_of[i] = []
-                for line in text.split("\n"):
-                    words = line.split(" ")
-                    words[0] = "\n" + words[0]
-                    ids = list(map(find, words))
-                    if None in ids:
-                        gaps.extend((ids, k, words[k]) for k, found in enumerate(ids) if found is None)
-                    lines_of[i].append(ids)
-        new = list({word for _, _, word in gaps})
-        self.known.update(zip(new, self.whole([w[1:] if w[0] == "\n" else " " + w for w in new])))
-        for ids, k, word in gaps:
-            ids[k] = self.known[word]
+        plain = [None if text and any(name in text for name in self.special) else text for text in texts]
+        found = self.words.encode(plain, "\n")
         return [
-            self.line_feed.join(map(b"".join, lines_of[i])) if i in lines_of else self.whole([text])[0]
-            for i, text in enumerate(texts)
+            np.array(self.ids(text or ""), self.width).tobytes() if ids is None else ids[self.line_feed :]
+            for text, ids in zip(texts, found)
         ]
 
 
-_ENCODERS: dict[tuple[str, str], WordEncoder] = {}
+_ENCODERS: dict[tuple[str, str], Encoder] = {}
 
 
-def _encoder(path: str, width: str) -> WordEncoder:
+def _encoder(path: str, width: str) -> Encoder:
     """One encoder per Python worker, kept between tasks."""
     if (path, width) not in _ENCODERS:
-        _ENCODERS[path, width] = WordEncoder(path, width)
+        _ENCODERS[path, width] = Encoder(path, width)
     return _ENCODERS[path, width]
 
 
@@ -101,7 +79,7 @@ def tokenize(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
         for batch in batches:
             for start in range(0, len(batch), 200):
                 part = batch.slice(start, 200)
-                ids = [x + end for x in encoder.encode([text or "" for text in part.column(1).to_pylist()])]
+                ids = [x + end for x in encoder.encode(part.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))

@@ -11,6 +11,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from starmart.llm import alignment
+from starmart.llm.words import byte_level_tokens
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 SCHEMA = "doc_id long, text string, a string, links int, n long"
@@ -20,12 +21,12 @@ NAMES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha
 def brute_force(texts):
     a_side, b_side = Tokenizer.from_file(FILES[0]), sentencepiece.SentencePieceProcessor(model_file=FILES[1])
     a_side.encode_special_tokens = True
-    letters = alignment.byte_alphabet()
+    letters = byte_level_tokens(a_side)
     linked, rows = [], []
     for text in texts:
         a, b = (a_side.encode(" " + text, add_special_tokens=False), b_side.encode(text)) if text else (None, [])
         a = a.ids if a else []
-        a_bytes = [bytes(letters[c] for c in a_side.id_to_token(i)) for i in a]
+        a_bytes = [letters[i] for i in a]
         b_bytes = [bytes([int(p[3:5], 16)]) if b_side.is_byte(i) else p.replace("▁", " ").encode()
                    for i, p in zip(b, map(b_side.id_to_piece, b))]
         if not text or b"".join(a_bytes) != (" " + text).encode() or b"".join(b_bytes) != (" " + text).encode():

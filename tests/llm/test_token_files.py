@@ -8,17 +8,16 @@ import pytest
 from tokenizers import Tokenizer
 
 from starmart.llm.common import shared_path
-from starmart.llm.token_files import WordEncoder, default_tokenizer, encode_and_index, pack, read_token_files, unpack, write_token_files
+from starmart.llm.token_files import Encoder, default_tokenizer, encode_and_index, pack, read_token_files, unpack, write_token_files
 
 ODD = ["", None, " ", "a", "a  b", "a \n b", "line one\nline two", "\n\n", "tab\tand space", "it's  'quoted' 12 34!",
-       "<|endoftext|> is text", "nul \0 byte", "é è ß", "word " * 3000, " lead", "trail ", "a\x1cb \x85 c", "don't 's 's"]
+       "<|endoftext|> ends", "x <|endoftext|> y", "line\n<|endoftext|>\nx<|endoftext|>y", "nul \0 byte", "é è ß", "word " * 3000, " lead", "trail ", "a\x1cb \x85 c", "don't 's 's"]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    plain = Tokenizer.from_file(default_tokenizer())
-    plain.encode_special_tokens = True
-    return lambda text: plain.encode(text or "", add_special_tokens=False).ids
+    default = Tokenizer.from_file(default_tokenizer())
+    return lambda text: default.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("n", [0, 1, 3, 4, 1000])
@@ -29,7 +28,7 @@ def test_codes_round_trip(n):
 
 def test_pieces_equal_whole_texts(tokenizer, spark, small_dir):
     texts = [t or "" for t in ODD] + [r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()]
-    encoded = WordEncoder(default_tokenizer()).encode(texts)
+    encoded = Encoder(default_tokenizer(), "<u4").encode(texts)
     assert [np.frombuffer(x, "<u4").tolist() for x in encoded] == [tokenizer(t) for t in texts]
 
 
