@@ -11,19 +11,26 @@ line with ``python -m starmart JOB DATA_FOLDER``.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.star import star_join as wide_view
 from starmart.plans import (
+    baskets,
     breakdowns,
     customers,
     estimates,
+    history,
     models,
+    nightly,
     olap,
     quality,
     rankings,
+    reconciliation,
     reports,
+    repurchase,
     trends,
     warehouse,
     workflow,
@@ -279,6 +286,16 @@ def customer_pareto_share(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_pareto_share(spark, read_table(spark, root, "sales_fact"))
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that customers buy on the same day, and their lift."""
+    return baskets.products_bought_together(read_table(spark, root, "sales_fact"))
+
+
+def customer_repurchase_score(spark: SparkSession, root: str, cutoff: date = date(2024, 9, 30)) -> DataFrame:
+    """Each customer's chance of buying in the 90 days after ``cutoff``, and whether they did."""
+    return repurchase.customer_repurchase_score(read_table(spark, root, "sales_fact"), read_table(spark, root, "date_dim"), cutoff)
+
+
 # Estimates.
 
 
@@ -351,6 +368,18 @@ def fact_current_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.fact_current_rows(read_table(spark, root, "sales_fact"))
 
 
+def sales_point_in_time(spark: SparkSession, root: str) -> DataFrame:
+    """Every sale with the product and customer versions valid on its sale day."""
+    return history.sales_point_in_time(
+        read_table(spark, root, "sales_fact"), read_table(spark, root, "product_dim"), read_table(spark, root, "customer_dim")
+    )
+
+
+def report_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Nine steps from current sales to the total of the star reports."""
+    return reconciliation.report_total_reconciliation(read_star(spark, root))
+
+
 def customer_version_history(spark: SparkSession, root: str) -> DataFrame:
     """Customer versions with validity intervals."""
     return quality.customer_version_history(read_table(spark, root, "customer_dim"))
@@ -414,6 +443,21 @@ def olap_report_batch(spark: SparkSession, root: str, database: str | None = Non
     return warehouse.olap_report_batch(spark, read_star(spark, root), _database(spark, database))
 
 
+def stored_warehouse_reports(
+    spark: SparkSession, root: str, database: str | None = None, fmt: str | None = None
+) -> DataFrame:
+    """The six standing reports over a loaded warehouse; the load runs only if ``database`` lacks it."""
+    return warehouse.stored_warehouse_reports(spark, read_star(spark, root), _database(spark, database), fmt)
+
+
+def nightly_sales_update(
+    spark: SparkSession, root: str, database: str | None = None, buckets: int = warehouse.DEFAULT_BUCKETS
+) -> DataFrame:
+    """Merge the landing batch into the stored fact and update the stored monthly summary by its changes."""
+    landing = read_table(spark, root, "sales_landing")
+    return nightly.nightly_sales_update(spark, read_star(spark, root), landing, _database(spark, database), buckets)
+
+
 def landing_quarantine(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Landing records failing validation, written to a quarantine table."""
     return warehouse.landing_quarantine(spark, read_table(spark, root, "sales_landing"), _database(spark, database))

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import utc_date
+
 
 def latest_by(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row greatest in ``order`` (compared left to right).
@@ -28,6 +30,27 @@ def latest_by(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) ->
     return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in list(order) + rest]).select(*df.columns)
 
 
+def join_as_of(rows: DataFrame, versions: DataFrame, key: str, valid_from: str, since: str, day: Column) -> DataFrame:
+    """``rows`` with the version of ``key`` that was valid on ``day``, in the columns of ``versions``.
+
+    The latest version that began on or before that UTC day applies; without one, or
+    without a day, the earliest does. Its start is returned as ``since``. Rows whose key
+    is null or has no version stay, with nulls. No row is repeated: each key joins as
+    one row that holds its versions in order, and adaptive execution splits the rows
+    of hot keys.
+    """
+    attributes = [c for c in versions.columns if c not in (key, valid_from)]
+    distinct = latest_by(versions, [key, valid_from], [])
+    history = distinct.groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct(valid_from, *attributes))).alias("_versions")
+    )
+    begun = F.filter("_versions", lambda v: utc_date(v[valid_from]) <= F.col("_day"))
+    chosen = F.when(F.size(begun) > 0, F.element_at(begun, -1)).otherwise(F.try_element_at("_versions", F.lit(1)))
+    joined = rows.withColumn("_day", day).join(history, key, "left").withColumn("_version", chosen)
+    picked = [F.col(f"_version.{c}").alias(c) for c in attributes] + [F.col(f"_version.{valid_from}").alias(since)]
+    return joined.select(*rows.columns, *picked)
+
+
 def version_history(df: DataFrame, key: str, valid_from: str) -> DataFrame:
     """Validity intervals of versioned rows.
 

@@ -7,6 +7,7 @@ running it again with the same input leaves the same tables.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -16,14 +17,18 @@ from pyspark.sql import functions as F
 from starmart.operators.star import star_join
 from starmart.operators.versions import latest_by
 from starmart.plans import reports
+from starmart.session import checkpointed
 from starmart.sources.catalog import (
+    ensure_database,
     load_star,
     load_table,
     overwrite_partitions,
     qualified,
     save_star,
     save_table,
+    set_table_property,
     switch_partitions,
+    table_property,
     write_version,
 )
 from starmart.sources.landing import invalid_records, valid_records
@@ -35,6 +40,8 @@ SALE_BUCKET = "sale_bucket"
 # Default number of hash buckets of a merge-friendly fact table, and the table property that records it.
 DEFAULT_BUCKETS = 16
 BUCKETS_PROPERTY = "starmart.sale_buckets"
+# Table property of the fact that a complete warehouse load leaves.
+LOADED_PROPERTY = "starmart.load"
 
 
 def stored_star(spark: SparkSession, star: Star, database: str) -> Star:
@@ -131,7 +138,7 @@ def _null_columns(df: DataFrame) -> F.Column:
     return F.filter(F.array(*names), lambda n: n.isNotNull())
 
 
-def star_warehouse_load(spark: SparkSession, star: Star, database: str) -> DataFrame:
+def star_warehouse_load(spark: SparkSession, star: Star, database: str, fmt: str | None = None) -> DataFrame:
     """Load the five tables against their declared schemas into managed warehouse tables.
 
     A table whose columns or types differ from its declared schema fails the
@@ -139,7 +146,8 @@ def star_warehouse_load(spark: SparkSession, star: Star, database: str) -> DataF
     the table name, the null columns and the row as JSON. Kept fact rows
     reduce to the latest delivery per SalesID; kept product and customer rows
     to the latest version per key; the calendar and stores are kept as read,
-    identical repeats once.
+    identical repeats once. The finished load is marked on the fact table, which is
+    written first, so a load that was cut off never passes for a complete one.
     """
     for name, df in star.tables().items():
         _check_schema(name, df)
@@ -161,8 +169,9 @@ def star_warehouse_load(spark: SparkSession, star: Star, database: str) -> DataF
             kept = latest_by(good, key, [AUDIT_COLUMN[name]])
         else:
             kept = good.dropDuplicates()
-        save_table(kept, name, database)
-    save_table(reduce(DataFrame.unionByName, rejected), "quarantine", database)
+        save_table(kept, name, database, fmt)
+    save_table(reduce(DataFrame.unionByName, rejected), "quarantine", database, fmt)
+    set_table_property(spark, "sales_fact", database, LOADED_PROPERTY, "complete")
     quarantine = load_table(spark, "quarantine", database)
     for name, df in star.tables().items():
         results.append(
@@ -248,24 +257,22 @@ def _grouping_id(columns: list[str]) -> int:
     return bits
 
 
-def olap_report_batch(spark: SparkSession, star: Star, database: str) -> DataFrame:
-    """Run the six standing reports in one job, write each as a managed table, return them long.
+def report_groups(star: Star) -> DataFrame:
+    """The groups of the five reports over the full star join, from one grouping-sets aggregate.
 
-    The five reports over the full star join come from a single
-    grouping-sets aggregate, so the fact is joined, read and shuffled once
-    (after partial aggregation) for all of them; only that aggregated result
-    is persisted while the five report tables are written. Each report is
-    stored with its position in the report's order; the result reads the
-    stored tables back.
+    The fact is joined, read and shuffled once (after partial aggregation) for all five.
     """
     wide = star_join(star).select(*BATCH_LABELS, "Sales_Amount", "Quantity_Sold")
-    grouped = wide.groupingSets([list(cols) for cols in BATCH_SETS.values()], *BATCH_LABELS).agg(
+    return wide.groupingSets([list(cols) for cols in BATCH_SETS.values()], *BATCH_LABELS).agg(
         F.grouping_id().alias("_set"),
         F.sum("Sales_Amount").alias("_amount"),
         F.count("Sales_Amount").alias("_amounts"),
         F.sum("Quantity_Sold").alias("_quantity"),
     )
-    grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def positioned_reports(star: Star, grouped: DataFrame) -> dict[str, DataFrame]:
+    """The six standing reports by name, each row with its ``position``; ``grouped`` holds ``report_groups``."""
 
     def report_rows(name: str) -> DataFrame:
         return grouped.where(F.col("_set") == _grouping_id(BATCH_SETS[name]))
@@ -289,26 +296,66 @@ def olap_report_batch(spark: SparkSession, star: Star, database: str) -> DataFra
         ),
         "sales_by_category": reports.sales_by_category(star.fact, star.product),
     }
-    try:
-        for name, report in built.items():
-            # Positions are numbered over the aggregated report, whose size is bounded by its labels.
-            numbered = report.withColumn("position", F.row_number().over(Window.orderBy(*report_order(name))))
-            save_table(numbered, name, database)
-    finally:
-        grouped.unpersist()
-    long = []
-    for name, first, second, value in REPORT_LAYOUT:
-        stored = load_table(spark, name, database)
-        long.append(
-            stored.select(
+    # Positions are numbered over the aggregated report, whose size is bounded by its labels.
+    return {
+        name: report.withColumn("position", F.row_number().over(Window.orderBy(*report_order(name))))
+        for name, report in built.items()
+    }
+
+
+def long_reports(positioned: dict[str, DataFrame]) -> DataFrame:
+    """All reports in one long result: report, position, label_1, label_2, value."""
+    return reduce(
+        DataFrame.unionByName,
+        [
+            positioned[name].select(
                 F.lit(name).alias("report"),
                 F.col("position").cast("int"),
                 F.col(first).cast("string").alias("label_1"),
                 (F.col(second) if second else F.lit(None)).cast("string").alias("label_2"),
                 F.col(value).cast("double").alias("value"),
             )
-        )
-    return reduce(DataFrame.unionByName, long)
+            for name, first, second, value in REPORT_LAYOUT
+        ],
+    )
+
+
+def olap_report_batch(spark: SparkSession, star: Star, database: str) -> DataFrame:
+    """Run the six standing reports in one job, write each as a managed table, return them long.
+
+    Only the aggregated groups are persisted while the report tables are written.
+    Each report is stored with its position in the report's order; the result reads
+    the stored tables back.
+    """
+    grouped = report_groups(star).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, report in positioned_reports(star, grouped).items():
+            save_table(report, name, database)
+    finally:
+        grouped.unpersist()
+    return long_reports({name: load_table(spark, name, database) for name, *_ in REPORT_LAYOUT})
+
+
+def is_loaded(spark: SparkSession, database: str) -> bool:
+    """Whether ``database`` holds a complete warehouse load."""
+    return (
+        spark.catalog.databaseExists(database)
+        and spark.catalog.tableExists(f"{database}.sales_fact")
+        and table_property(spark, "sales_fact", database, LOADED_PROPERTY) == "complete"
+    )
+
+
+def stored_warehouse_reports(spark: SparkSession, star: Star, database: str, fmt: str | None = None) -> DataFrame:
+    """The six standing reports over the warehouse in ``database``, which is loaded from ``star`` only if it isn't yet.
+
+    The reports read the stored tables by name and change none of them. ``fmt`` is the
+    table format of a load; tables that are already there keep theirs. The database
+    stays until its owner drops it.
+    """
+    if not is_loaded(spark, database):
+        star_warehouse_load(spark, star, ensure_database(spark, database), fmt)
+    stored = load_star(spark, database)
+    return long_reports(positioned_reports(stored, checkpointed(report_groups(stored))))
 
 
 def fact_partitions(fact: DataFrame) -> DataFrame:
@@ -340,29 +387,45 @@ def sale_bucket(key: F.Column, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def create_mergeable_fact(fact: DataFrame, name: str, database: str, buckets: int = DEFAULT_BUCKETS) -> str:
+def create_mergeable_fact(
+    fact: DataFrame, name: str, database: str, buckets: int = DEFAULT_BUCKETS, updates: DataFrame | None = None
+) -> str:
     """Create or replace a managed table of each sale's latest delivery, partitioned by hash bucket of SalesID.
 
-    Every version of a sale lives in one bucket, so a merge rewrites only the
+    ``updates`` are merged in before the first write, as ``merge_latest`` would after
+    it. Every version of a sale lives in one bucket, so a merge rewrites only the
     buckets its batch touches. The per-sale aggregate runs at full shuffle
     parallelism; its result is then gathered by bucket, and large buckets are
     split over tasks. The bucket count is stored with the table, and every merge
     reads it back. Choose ``buckets`` so that a bucket holds on the order of a
     gigabyte.
     """
-    rows = fact.select(*FACT_COLUMNS, "Ingested_At").withColumn(SALE_BUCKET, sale_bucket(F.col("SalesID"), buckets))
-    target = save_table(latest_by(rows, "SalesID", ["Ingested_At"]), name, database, "parquet", [SALE_BUCKET])
-    fact.sparkSession.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
+    rows = _deliveries(fact, 0, buckets)
+    if updates is not None:
+        rows = rows.unionByName(_deliveries(updates, 1, buckets))
+    latest = latest_by(rows, "SalesID", MERGE_ORDER).select(*FACT_COLUMNS, "Ingested_At", SALE_BUCKET)
+    target = save_table(latest, name, database, "parquet", [SALE_BUCKET])
+    set_table_property(fact.sparkSession, name, database, BUCKETS_PROPERTY, str(buckets))
     return target
 
 
+def _deliveries(sales: DataFrame, from_batch: int, buckets: int) -> DataFrame:
+    """Fact rows with what ``MERGE_ORDER`` compares and with their bucket."""
+    if "Source_File" not in sales.columns:
+        sales = sales.withColumn("Source_File", F.lit(None).cast("string"))
+    return (
+        sales.select(*FACT_COLUMNS, "Ingested_At", "Source_File")
+        .withColumn("_from_batch", F.lit(from_batch))
+        .withColumn(SALE_BUCKET, sale_bucket(F.col("SalesID"), buckets))
+    )
+
+
 def stored_buckets(spark: SparkSession, name: str, database: str) -> int:
     """The bucket count a mergeable fact table was created with."""
-    properties = spark.sql(f"SHOW TBLPROPERTIES {qualified(database, name)}").collect()
-    found = {row["key"]: row["value"] for row in properties}
-    if BUCKETS_PROPERTY not in found:
+    found = table_property(spark, name, database, BUCKETS_PROPERTY)
+    if found is None:
         raise ValueError(f"{database}.{name} was not created by create_mergeable_fact")
-    return int(found[BUCKETS_PROPERTY])
+    return int(found)
 
 
 # Order in which competing deliveries of one sale are ranked (greatest wins).
@@ -372,6 +435,57 @@ MERGE_ORDER = [
 ]
 
 
+@dataclass(frozen=True)
+class Merge:
+    """What a batch does to a mergeable fact table, before anything is written."""
+
+    untouched: DataFrame
+    replaced: DataFrame
+    winners: DataFrame
+
+    def rows(self) -> DataFrame:
+        """The new contents of all buckets that the batch touches."""
+        columns = [*FACT_COLUMNS, "Ingested_At", SALE_BUCKET]
+        return self.untouched.select(*columns).unionByName(self.winners.select(*columns))
+
+
+def plan_merge(updates: DataFrame, stored: DataFrame, buckets: int) -> Merge:
+    """Compare a batch with the stored rows of the buckets it touches.
+
+    The list of touched buckets, at most one row per bucket, is broadcast and prunes
+    the scan. Since the table holds one row per sale, only sales named in the batch are
+    compared: ``replaced`` holds their stored rows and ``winners`` their new ones. Rows
+    of other sales pass through an anti-join on the batch's keys, which adaptive
+    execution broadcasts when the batch is small, so they are never shuffled then.
+    """
+    batch = _deliveries(updates, 1, buckets)
+    touched = batch.select(SALE_BUCKET).distinct()
+    current = (
+        stored.join(F.broadcast(touched), SALE_BUCKET, "left_semi")
+        .withColumn("_from_batch", F.lit(0))
+        .withColumn("Source_File", F.lit(None).cast("string"))
+    )
+    keys = batch.select("SalesID").distinct()
+    replaced = current.join(keys, "SalesID", "left_semi")
+    return Merge(
+        untouched=current.join(keys, "SalesID", "left_anti"),
+        replaced=replaced,
+        winners=latest_by(replaced.unionByName(batch), "SalesID", MERGE_ORDER),
+    )
+
+
+def planned_merge(spark: SparkSession, updates: DataFrame, name: str, database: str) -> Merge:
+    """``plan_merge`` against the stored table ``name``."""
+    # Another session, such as a stream's, may have merged since this one last read the table.
+    spark.catalog.refreshTable(qualified(database, name))
+    return plan_merge(updates, load_table(spark, name, database), stored_buckets(spark, name, database))
+
+
+def write_merge(spark: SparkSession, merge: Merge, name: str, database: str) -> None:
+    """Write the buckets of a planned merge beside the live ones, then switch to them."""
+    switch_partitions(spark, write_version(merge.rows(), name, database, SALE_BUCKET), name, database, SALE_BUCKET)
+
+
 def merge_latest(spark: SparkSession, updates: DataFrame, name: str, database: str) -> None:
     """Merge typed sale rows into a mergeable fact table by SalesID, the newest delivery winning.
 
@@ -380,39 +494,17 @@ def merge_latest(spark: SparkSession, updates: DataFrame, name: str, database: s
     latest arrival; on equal arrival a batch row beats a stored row; between
     batch rows the greatest source file, then amount, quantity and keys.
 
-    Only the hash buckets the batch touches are read and rewritten (their
-    list, at most one row per bucket, is broadcast and prunes the scan). Since
-    the table holds one row per sale, only sales named in the batch are
-    compared: stored rows of other sales pass through with an anti-join on
-    the batch's keys, which adaptive execution broadcasts when the batch is
-    small, so the stored rows are never shuffled for a small batch. Old bucket
+    Only the hash buckets the batch touches are read and rewritten. Old bucket
     files stay live until the new ones are complete. Merging the same batch
     again changes nothing, so a merge that was cut off can simply be rerun.
     """
-    # Another session, such as a stream's, may have merged since this one last read the table.
-    spark.catalog.refreshTable(qualified(database, name))
-    buckets = stored_buckets(spark, name, database)
-    if "Source_File" not in updates.columns:
-        updates = updates.withColumn("Source_File", F.lit(None).cast("string"))
-    batch = (
-        updates.select(*FACT_COLUMNS, "Ingested_At", "Source_File")
-        .withColumn("_from_batch", F.lit(1))
-        .withColumn(SALE_BUCKET, sale_bucket(F.col("SalesID"), buckets))
-    )
-    touched = batch.select(SALE_BUCKET).distinct()
-    current = (
-        load_table(spark, name, database)
-        .join(F.broadcast(touched), SALE_BUCKET, "left_semi")
-        .withColumn("_from_batch", F.lit(0))
-        .withColumn("Source_File", F.lit(None).cast("string"))
-    )
-    keys = batch.select("SalesID").distinct()
-    contested = current.join(keys, "SalesID", "left_semi").unionByName(batch)
-    winners = latest_by(contested, "SalesID", MERGE_ORDER)
-    untouched = current.join(keys, "SalesID", "left_anti")
-    columns = [*FACT_COLUMNS, "Ingested_At", SALE_BUCKET]
-    merged = untouched.select(*columns).unionByName(winners.select(*columns))
-    switch_partitions(spark, write_version(merged, name, database, SALE_BUCKET), name, database, SALE_BUCKET)
+    write_merge(spark, planned_merge(spark, updates, name, database), name, database)
+
+
+def save_landing_quarantine(landing: DataFrame, database: str) -> None:
+    """Write the landing records that fail validation with their bad fields as the reason."""
+    reason = F.concat(F.lit("invalid: "), F.array_join("bad_fields", ", "))
+    save_table(invalid_records(landing).withColumn("reason", reason), "landing_quarantine", database)
 
 
 def sales_landing_upsert(
@@ -420,19 +512,16 @@ def sales_landing_upsert(
 ) -> DataFrame:
     """Validate the landing batch, quarantine bad records, and merge the valid ones into the managed fact.
 
-    The managed fact ``sales_fact`` is created from ``fact`` when the
-    database does not hold it yet. Invalid records are written to
-    ``landing_quarantine`` with their bad fields as the reason. Returns the
-    merged fact read back, one row per SalesID.
+    When the database does not hold the managed fact ``sales_fact`` yet, it is created
+    from ``fact`` with the batch merged in. Invalid records are written to
+    ``landing_quarantine``. Returns the merged fact read back, one row per SalesID.
     """
-    if not spark.catalog.tableExists(f"{database}.sales_fact"):
-        create_mergeable_fact(fact, "sales_fact", database, buckets)
-    save_table(
-        invalid_records(landing).withColumn("reason", F.concat(F.lit("invalid: "), F.array_join("bad_fields", ", "))),
-        "landing_quarantine",
-        database,
-    )
-    merge_latest(spark, valid_records(landing), "sales_fact", database)
+    save_landing_quarantine(landing, database)
+    if spark.catalog.tableExists(f"{database}.sales_fact"):
+        # The text is parsed once, not at every use of the batch.
+        merge_latest(spark, checkpointed(valid_records(landing)), "sales_fact", database)
+    else:
+        create_mergeable_fact(fact, "sales_fact", database, buckets, valid_records(landing))
     return load_table(spark, "sales_fact", database).select(*FACT_COLUMNS, "Ingested_At")
 
 
@@ -574,3 +663,27 @@ UNION ALL SELECT 'quantity_by_store',
 UNION ALL SELECT 'sales_by_category', CAST(row_number() OVER (ORDER BY v DESC NULLS LAST, Category NULLS FIRST) AS INT),
        Category, NULL, v FROM k
 """
+
+# The standing reports over what a warehouse load keeps: rows without nulls, the latest version per key.
+STORED_WAREHOUSE_REPORTS_SQL = """
+WITH sales_fact_kept AS (
+  SELECT * FROM (SELECT * FROM sales_fact WHERE SalesID IS NOT NULL AND DateID IS NOT NULL AND StoreID IS NOT NULL
+    AND ProductID IS NOT NULL AND CustomerID IS NOT NULL AND Sales_Amount IS NOT NULL AND Quantity_Sold IS NOT NULL
+    AND Ingested_At IS NOT NULL) QUALIFY row_number() OVER (PARTITION BY SalesID ORDER BY Ingested_At DESC) = 1),
+product_kept AS (
+  SELECT * FROM (SELECT * FROM product_dim WHERE ProductID IS NOT NULL AND Product IS NOT NULL AND Category IS NOT NULL
+    AND Price IS NOT NULL AND Updated_At IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY ProductID ORDER BY Updated_At DESC) = 1),
+customer_kept AS (
+  SELECT * FROM (SELECT * FROM customer_dim WHERE CustomerID IS NOT NULL AND Customer_Name IS NOT NULL
+    AND Region IS NOT NULL AND Updated_At IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY CustomerID ORDER BY Updated_At DESC) = 1),
+store_kept AS (SELECT DISTINCT * FROM store_dim WHERE StoreID IS NOT NULL AND Store_Name IS NOT NULL AND City IS NOT NULL
+  AND Country IS NOT NULL),
+date_kept AS (SELECT DISTINCT * FROM date_dim WHERE DateID IS NOT NULL AND Date IS NOT NULL AND Day IS NOT NULL
+  AND Month IS NOT NULL AND Year IS NOT NULL AND Quarter IS NOT NULL),
+""" + OLAP_REPORT_BATCH_SQL.strip().removeprefix("WITH ").replace("FROM sales_fact", "FROM sales_fact_kept").replace(
+    "JOIN product_dim", "JOIN product_kept"
+).replace("JOIN customer_dim", "JOIN customer_kept").replace("JOIN store_dim", "JOIN store_kept").replace(
+    "JOIN date_dim", "JOIN date_kept"
+)

@@ -69,6 +69,17 @@ def load_table(spark: SparkSession, name: str, database: str | None = None) -> D
     return spark.table(qualified(database, name))
 
 
+def set_table_property(spark: SparkSession, name: str, database: str | None, key: str, value: str) -> None:
+    """Record ``value`` under ``key`` with a stored table. Replacing the table drops it."""
+    spark.sql(f"ALTER TABLE {qualified(database, name)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+
+def table_property(spark: SparkSession, name: str, database: str | None, key: str) -> str | None:
+    """What ``set_table_property`` recorded, or None."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(database, name)}").collect()
+    return {row["key"]: row["value"] for row in rows}.get(key)
+
+
 def overwrite_partitions(df: DataFrame, name: str, database: str | None = None) -> None:
     """Replace only the partitions of an existing partitioned table that ``df`` holds.
 
