@@ -8,8 +8,10 @@ count as content; a document that keeps too little content is rejected.
 A line is boilerplate only if the documents that share it differ otherwise.
 Copies of one document share all their lines too, and removing those would
 remove the document itself; such copies are left to deduplication. Documents
-are told apart by their own text alone: the lines that few others hold and that
-are no edited versions of shared lines. Documents without own text count as one.
+are told apart by their own text: the lines that few others hold and that are no
+edited versions of shared lines. Documents without own text are told apart by which
+shared lines they are made of, an edited line standing for its original, so that
+near copies count as one and pages put together from different lines do not.
 
 Everything here is SQL expressions: no Python runs on the executors.
 """
@@ -33,8 +35,10 @@ LINE_WINDOWS = 4
 MIN_KEPT = 0.3
 
 #: Positions of windows are kept in the low bits of their hashes, so that sorting brings equal windows together.
-_POSITION_BITS = 24
-_POSITION = f"{(1 << _POSITION_BITS) - 1}L"
+#: They take as many bits as the number of words needs.
+_POSITION = "(shiftleft(1L, length(bin(size(words)))) - 1)"
+#: Smallest hashes of a document's shared lines that tell it apart. Near copies, whose lines differ little, mostly agree on all.
+OUTLINE_HASHES = 3
 
 # Windows in order of hash, then position; null for fewer than three words.
 _WINDOWS = f"""
@@ -116,20 +120,21 @@ def boilerplate_lines(features: DataFrame) -> DataFrame:
     frequent = stored(counted.where(F.col("texts") >= LINE_DOCUMENTS), "frequent-lines")
 
     # Own text: lines that share neither their words nor a window with a frequent line of the host.
-    known = frequent.select(F.explode("windows").alias("w"), "host").select(F.xxhash64("host", "w").alias("known")).distinct()
+    known = frequent.select(F.explode("windows").alias("w"), "host", "key").select(F.xxhash64("host", "w").alias("known"), "key")
+    known = known.groupBy("known").agg(F.min("key").alias("original"))
     windows = lines.join(frequent, "key", "left_anti").select("host", "text", "key", F.explode("windows").alias("window"))
-    own = (
+    others = (
         windows.join(known, F.xxhash64("host", "window") == F.col("known"), "left")
         .groupBy("text", "key")
-        .agg(F.count("known").alias("shared"), F.min("window").alias("window"))
-        .where("shared = 0")
-        .groupBy("text")
-        .agg(F.min("window").alias("own"))
+        .agg(F.min("original").alias("shared"), F.min("window").alias("window"))
+        .select("text", "shared", F.when(F.col("shared").isNull(), F.col("window")).alias("own"))
     )
-    holders = lines.select("text", "key").join(frequent.select("key"), "key").join(own, "text", "left")
-    distinct = holders.select("key", F.coalesce("own", F.lit(0)).alias("own")).distinct().groupBy("key").agg(
-        F.count(F.lit(1)).alias("documents")
+    holders = lines.select("text", "key").join(frequent.select("key"), "key")
+    outline = [F.min(F.when(F.col("shared").isNotNull(), F.xxhash64("shared", F.lit(i)))) for i in range(OUTLINE_HASHES)]
+    apart = others.union(holders.select("text", F.col("key").alias("shared"), F.lit(None).cast("long"))).groupBy("text").agg(
+        F.coalesce(F.min("own"), F.xxhash64(*outline)).alias("own")
     )
+    distinct = holders.join(apart, "text").select("key", "own").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("documents"))
     found = distinct.where(F.col("documents") >= LINE_DOCUMENTS)
     return found.join(frequent.select("key", "host", "line"), "key").select("host", "line")
 
@@ -168,7 +173,9 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
 
 def accepted_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
     """The rows of ``docs`` that pass, unchanged."""
-    rejected = judge(docs, text_col, text_col, host_col).where(~F.col("kept")).select("host", "text_key").distinct()
+    # Texts are judged without ids, which would be stored for nothing.
+    texts = docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text"), F.col(host_col).alias("host"))
+    rejected = judge(texts, "id", "text", "host").where(~F.col("kept")).select("host", "text_key").distinct()
     rows = docs.select(
         F.struct("*").alias("row"),
         F.col(host_col).cast("string").alias("h"),

@@ -1,5 +1,6 @@
 """Quality rules: counts against a direct count, shared lines, copies, odd rows."""
 
+import random
 from collections import Counter
 
 from starmart.llm.quality_rules import accepted_documents, judge
@@ -61,6 +62,20 @@ def test_pages_of_mostly_shared_lines_fail_and_edited_copies_stay(spark):
     assert {tuple(r) for r in found} == {(70, True, 240), (80, False, 240), (90, False, 240), (1, True, 60)}
 
 
+def test_pages_put_together_from_shared_lines_fail(spark):
+    lines = [prose(f"line{i}", 20) for i in range(12)]
+    rng = random.Random(2)
+    rows = [(i, "\n".join(rng.sample(lines, 5)), "site", "", 0) for i in range(200)]
+    # Near copies of one long story, each with another line edited, left out or added.
+    story = [prose(f"story{i}", 12) for i in range(30)]
+    for i in range(90):
+        copy = list(story)
+        copy[i % 30] = [copy[i % 30].replace("x3", "edited"), "", copy[i % 30] + "\n" + story[i % 7]][i // 30]
+        rows.append((1000 + i, "\n".join(copy), "site", "", 0))
+    kept = {r.doc_id for r in judge(spark.createDataFrame(rows, SCHEMA)).where("kept").collect()}
+    assert kept == {r[0] for r in rows[200:]}
+
+
 def test_verdicts_do_not_depend_on_the_size_of_the_host(spark):
     menu = "\n".join(prose(f"menu{i}", 20) for i in range(5))
     rows = [(host, f"{menu}\n{prose(i, 8)}", f"host{host}", "", 0) for host in (0, 1) for i in range(12)]
