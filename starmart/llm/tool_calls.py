@@ -114,7 +114,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     replies = results.where("call_id is not null").groupBy(*key).agg(reply.alias("r")).union(lone)
     replies = replies.select(F.col("conv_id").alias("rc"), F.col("call_id").alias("rk"), "r.*", F.lit(True).alias("answered"))
     both = ordered.withColumn("called", F.lit(True)).join(
-        replies, (F.col("call_id") == F.col("rk")) & (F.coalesce("conv_id", F.lit(-1)) == F.coalesce("rc", F.lit(-1))), "full"
+        replies, (F.col("call_id") == F.col("rk")) & F.col("conv_id").eqNullSafe(F.col("rc")), "full"
     )
     status = (
         F.when(F.col("called").isNull(), "no call")

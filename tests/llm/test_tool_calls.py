@@ -46,3 +46,8 @@ def test_odd_rows(spark):
     out = link_tool_calls(*frames, TOOLS).collect()
     assert sorted((r.call_id or "", r.status) for r in out) == [("", "no result"), ("", "no result"), ("a", "linked"), ("r", "no result")]
     assert link_tool_calls(frames[0].limit(0), frames[1].limit(0), TOOLS).count() == 0
+
+
+def test_missing_conversations_are_no_numbered_ones(spark):
+    out = linked(spark, [(-1, 1, "c", "ping", "{}"), (None, 1, "d", "ping", "{}")], [(None, 2, "c", "pong"), (None, 2, "d", "pong")])
+    assert {key: r.status for key, r in out.items()} == {(-1, "c"): "no result", (None, "c"): "no call", (None, "d"): "linked"}
