@@ -31,6 +31,7 @@ from starmart.plans import (
     reconciliation,
     reports,
     repurchase,
+    retention,
     trends,
     warehouse,
     workflow,
@@ -450,6 +451,13 @@ def stored_warehouse_reports(
     return warehouse.stored_warehouse_reports(spark, read_star(spark, root), _database(spark, database), fmt)
 
 
+def fact_version_retention(
+    spark: SparkSession, root: str, database: str | None = None, keep: int = 4, buckets: int = 4
+) -> DataFrame:
+    """Merge the fact by quarter of arrival, keep its newest versions readable and delete outdated files."""
+    return retention.fact_version_retention(spark, read_table(spark, root, "sales_fact"), _database(spark, database), keep, buckets)
+
+
 def nightly_sales_update(
     spark: SparkSession, root: str, database: str | None = None, buckets: int = warehouse.DEFAULT_BUCKETS
 ) -> DataFrame:

@@ -114,8 +114,8 @@ def write_version(df: DataFrame, name: str, database: str | None, partition: str
     return folder
 
 
-def switch_partitions(spark: SparkSession, folder: str, name: str, database: str | None, partition: str) -> None:
-    """Point the partitions that ``folder`` holds, by an integer column, to the files there.
+def switch_partitions(spark: SparkSession, folder: str, name: str, database: str | None, partition: str) -> list[int]:
+    """Point the partitions that ``folder`` holds, by an integer column, to the files there; return them.
 
     Each partition changes over in one catalog update and is complete before and
     after it, so a crash at any point loses no rows. Replaced files stay, for
@@ -123,14 +123,15 @@ def switch_partitions(spark: SparkSession, folder: str, name: str, database: str
     """
     target = qualified(database, name)
     present = {row["partition"] for row in spark.sql(f"SHOW PARTITIONS {target}").collect()}
-    written = spark.read.schema(f"{partition} int").parquet(folder).distinct().collect()
-    for value in sorted(row[partition] for row in written):
+    written = sorted(row[partition] for row in spark.read.schema(f"{partition} int").parquet(folder).distinct().collect())
+    for value in written:
         place = f"'{folder}/{partition}={value}'"
         if f"{partition}={value}" in present:
             spark.sql(f"ALTER TABLE {target} PARTITION ({partition}={value}) SET LOCATION {place}")
         else:
             spark.sql(f"ALTER TABLE {target} ADD PARTITION ({partition}={value}) LOCATION {place}")
     spark.catalog.refreshTable(target)
+    return written
 
 
 def save_star(

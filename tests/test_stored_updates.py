@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import nightly, warehouse
+from starmart.plans import nightly, retention, warehouse
 from starmart.sources.catalog import load_table, new_database, table_property
 from starmart.sources.tables import read_star, read_table
 from tests.support import diff_rows, spark_rows
@@ -82,3 +84,25 @@ def test_an_update_that_was_cut_off_is_repaired(spark, small_dir, monkeypatch):
     assert table_property(spark, nightly.SUMMARY, database, nightly.STATE_PROPERTY) == "updating"
     nightly.nightly_sales_update(spark, star, landing, database)
     assert diff_rows(summary(spark, database), spark_rows(nightly.fresh_summary(load_table(spark, "sales_fact", database), star))) is None
+
+
+def test_versions_stay_as_they_were_and_old_files_go(spark, scratch):
+    day = datetime(2024, 1, 1)
+    schema = ("SalesID long, DateID int, StoreID long, ProductID long, CustomerID long, Sales_Amount decimal(18,2),"
+              " Quantity_Sold int, Ingested_At timestamp")
+    batch = lambda n, ids: spark.createDataFrame([(i, 20240101, 1, 1, None, Decimal(n), 1, day + timedelta(n)) for i in ids], schema)
+    fact = retention.VersionedFact(batch(0, [1]), "versions", new_database(spark), keep=2, buckets=3)
+    expected, current, files = {}, {}, []
+    for n in range(1, 12):
+        ids = range(40) if n == 1 else [n, 100 + n]
+        reader = fact.read(max(fact.versions))
+        version = fact.merge(batch(n, ids))
+        assert reader.count() == len(current)  # a read of the version before still works
+        current = current | dict.fromkeys(ids, Decimal(n))
+        expected[version] = current
+        files.append(sum(name.endswith(".parquet") for _, _, names in os.walk(f"{scratch}/warehouse/{fact.database}.db") for name in names))
+    assert sorted(fact.versions) == [10, 11]
+    for version in fact.versions:
+        assert {r.SalesID: r.Sales_Amount for r in fact.read(version).collect()} == expected[version]
+    assert {r.SalesID for r in load_table(spark, "versions", fact.database).collect()} == set(current)
+    assert max(files[3:]) <= 2 * 3 + 1
