@@ -9,11 +9,13 @@ and covers every word, while the model stays small enough for every task.
 
 Documents are kept in batches. A batch lists its distinct words once, so counting
 and looking up words moves one row per batch and word, not one per token.
-Baum-Welch steps compute expected counts in every partition and add them up.
+Baum-Welch steps compute expected counts in every partition and add them up. The
+recursions run through whole texts, one token of every text at a time.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,19 +24,19 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.common import read_table, stored
 
-#: Latent states, Baum-Welch steps, and tokens per training sequence.
-STATES, STEPS, SEGMENT = 6, 6, 64
+#: Latent states and Baum-Welch steps.
+STATES, STEPS = 6, 6
 #: Words with a symbol of their own, and groups of other words by ending.
 OWN_WORDS, ENDINGS = 4096, 512
 RARE = OWN_WORDS + ENDINGS
 SYMBOLS = RARE + 1
-#: Tokens in a batch of documents.
-BATCH_TOKENS = 2_000_000
+#: Tokens in a batch of documents, and tokens that the recursions hold in memory at a time (one text at least).
+BATCH_TOKENS, HELD_TOKENS = 2_000_000, 500_000
 #: Added to counts in the base score.
 BASE_PRIOR = 0.1
 
@@ -96,8 +98,8 @@ def batch_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "held_out", "text").mapInArrow(run, BATCHES)
 
 
-def count_words(batches: DataFrame) -> DataFrame:
-    """One row per batch and distinct word: its slot, ending, corpus count ``n``, and whether it is the word's first row."""
+def list_words(batches: DataFrame) -> DataFrame:
+    """One row per batch and distinct word: the word's slot, its ending, and its training tokens in the batch (``own``)."""
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["batch", "slot", "word", "own", "ending"]
@@ -108,52 +110,53 @@ def count_words(batches: DataFrame) -> DataFrame:
                        np.frombuffer(counts, "<i8"), np.frombuffer(endings, "<u2").astype(np.int32)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
-    listed = batches.select("batch", "words", "counts", "endings").mapInArrow(
+    return batches.select("batch", "words", "counts", "endings").mapInArrow(
         run, "batch long, slot int, word long, own long, ending int"
     )
-    # A word has one row per batch at most, however frequent it is.
-    word = Window.partitionBy("word")
-    return listed.select(
-        "batch", "slot", "word", "ending", F.sum("own").over(word).alias("n"),
-        (F.min("batch").over(word) == F.col("batch")).alias("first"),
-    )
 
 
 @dataclass
 class Vocabulary:
-    """Corpus totals, and the share of each symbol's words. ``own`` maps frequent words to their symbols."""
+    """Corpus totals of training tokens.
+
+    ``counts`` has a row (word, n) per distinct word, and ``own`` a row (word,
+    symbol, n) per frequent one. ``totals`` has the tokens of each symbol.
+    """
 
     tokens: int
     words: int
+    counts: DataFrame
     own: DataFrame
-    ending_totals: np.ndarray
-    once: int
+    totals: np.ndarray
     unseen: float
 
 
-def build_vocabulary(counted: DataFrame) -> Vocabulary:
+def build_vocabulary(listed: DataFrame) -> Vocabulary:
     """Totals over all training tokens; only bounded summaries leave the executors."""
-    words = counted.where("first and n > 0")
+    summed = listed.where("own > 0").groupBy("word").agg(F.sum("own").alias("n"), F.min("ending").alias("ending"))
+    words = stored(summed, "lm-words")
     once, twice = F.sum((F.col("n") == 1).cast("long")), F.sum((F.col("n") == 2).cast("long"))
     total = words.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v"), once.alias("once"), twice.alias("twice")).head()
-    top = words.where("n > 1").orderBy(F.desc("n"), "word").limit(OWN_WORDS).select("word").collect()
-    own = counted.sparkSession.createDataFrame([(r["word"], i) for i, r in enumerate(top)], "word long, symbol int")
-    own = stored(own, "own-words")
-    totals = np.zeros(ENDINGS)
-    rest = words.where("n > 1").join(F.broadcast(own), "word", "left_anti")
+    top = words.where("n > 1").orderBy(F.desc("n"), "word").limit(OWN_WORDS).select("word", "n").collect()
+    rows = [(r["word"], i, r["n"]) for i, r in enumerate(top)]
+    own = stored(listed.sparkSession.createDataFrame(rows, "word long, symbol int, n long"), "own-words")
+    totals = np.zeros(SYMBOLS)
+    totals[: len(top)] = [r["n"] for r in top]
+    rest = words.where("n > 1").join(F.broadcast(own.select("word")), "word", "left_anti")
     for row in rest.groupBy("ending").agg(F.sum("n").alias("n")).collect():
-        totals[row["ending"]] = row["n"]
+        totals[OWN_WORDS + row["ending"]] = row["n"]
+    totals[RARE] = total["once"] or 0
     # Words seen once foretell how often new words come; words seen twice how often those seen once come again.
-    unseen = (total["once"] or 0) / max((total["once"] or 0) + 2 * (total["twice"] or 0), 1)
-    return Vocabulary(total["n"] or 0, total["v"], own, totals, total["once"] or 0, unseen if total["once"] else 1.0)
+    unseen = totals[RARE] / max(totals[RARE] + 2 * (total["twice"] or 0), 1)
+    return Vocabulary(total["n"] or 0, total["v"], words.select("word", "n"), own, totals, unseen if totals[RARE] else 1.0)
 
 
 CODED = "doc_ids array<long>, held_out array<boolean>, lengths array<long>, symbols binary, known array<long>, base array<double>, within array<double>"
 
 
-def code_symbols(batches: DataFrame, counted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def code_symbols(batches: DataFrame, listed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Batches as symbols, with each document's known tokens, base score, and log10 chance of its words given the symbols."""
-    n, v, once, unseen, totals = (getattr(vocabulary, x) for x in ("tokens", "words", "once", "unseen", "ending_totals"))
+    n, v, unseen, totals = (getattr(vocabulary, x) for x in ("tokens", "words", "unseen", "totals"))
     schema = pa.schema([("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int64())),
                         ("symbols", pa.binary()), ("known", pa.list_(pa.int64())), ("base", pa.list_(pa.float64())),
                         ("within", pa.list_(pa.float64()))])
@@ -164,8 +167,8 @@ def code_symbols(batches: DataFrame, counted: DataFrame, vocabulary: Vocabulary)
         own = words["symbol"].fill_null(-1).to_numpy()
         symbol = np.where(own >= 0, own, np.where(counts > 1, OWN_WORDS + ending, RARE))
         base = np.log10((counts + BASE_PRIOR) / (n + BASE_PRIOR * (v + 1)))
-        grouped = counts / np.maximum(totals[ending], 1)
-        rare = np.where(counts == 1, (1 - unseen) / max(once, 1), unseen)
+        grouped = counts / np.maximum(totals[OWN_WORDS + ending], 1)
+        rare = np.where(counts == 1, (1 - unseen) / max(totals[RARE], 1), unseen)
         within = np.log10(np.where(own >= 0, 1.0, np.where(counts > 1, grouped, np.maximum(rare, 1e-300))))
         row = {name: batch[name][0].as_py() for name in ("doc_ids", "held_out", "lengths")}
         slots = np.frombuffer(batch["slots"][0].as_py(), "<u4")
@@ -175,96 +178,76 @@ def code_symbols(batches: DataFrame, counted: DataFrame, vocabulary: Vocabulary)
         row["base"], row["within"] = np.add.reduceat(base[slots], starts), np.add.reduceat(within[slots], starts)
         return pa.Table.from_pylist([row], schema=schema)
 
-    named = counted.join(F.broadcast(vocabulary.own), "word", "left").select("batch", "slot", "n", "ending", "symbol")
+    # Frequent words are in nearly every batch, so only the others are joined by a shuffle.
+    own, columns = F.broadcast(vocabulary.own), ["batch", "slot", "n", "ending", "symbol"]
+    others = listed.join(own, "word", "left_anti").join(vocabulary.counts, "word", "left")
+    others = others.withColumn("n", F.coalesce("n", F.lit(0))).withColumn("symbol", F.lit(None).cast("int"))
+    named = listed.join(own, "word").select(columns).union(others.select(columns))
     pairs = batches.select("batch", "doc_ids", "held_out", "lengths", "slots").groupBy("batch").cogroup(named.groupBy("batch"))
     return pairs.applyInArrow(code, CODED)
 
 
+def texts_together(symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts of like length, about ``HELD_TOKENS`` tokens at a time: their places, symbols and lengths."""
+    first, order = np.cumsum(lengths) - lengths, np.argsort(lengths, kind="stable")
+    groups = np.cumsum(lengths[order]) // HELD_TOKENS
+    for texts in np.split(order, np.flatnonzero(np.diff(groups)) + 1):
+        n = lengths[texts]
+        yield texts, symbols[np.arange(n.sum()) + np.repeat(first[texts] - (np.cumsum(n) - n), n)], n
+
+
 @dataclass
 class HiddenMarkovModel:
-    """Chances of the state before a text, of state changes, and of symbols by state."""
+    """Chances of a text's first state, of state changes, and of symbols by state."""
 
     start: np.ndarray
     change: np.ndarray
     emit: np.ndarray
 
-    def segments(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Texts cut into rows of ``SEGMENT`` symbols, filled up with ``SYMBOLS``; and the number of rows of each text."""
-        rows = -(-lengths // SEGMENT)
-        place = np.arange(len(symbols)) + np.repeat(np.cumsum(rows * SEGMENT - lengths) - (rows * SEGMENT - lengths), lengths)
-        cut = np.full(rows.sum() * SEGMENT, SYMBOLS, np.int64)
-        cut[place] = symbols
-        return cut.reshape(-1, SEGMENT), rows
+    def forward(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Forward recursion with scaling, all texts side by side.
 
-    def expected_counts(self, cut: np.ndarray, rows: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Expected emissions and state changes, by forward and backward recursion with scaling.
-
-        ``rows`` has the number of segments of each text, one by default. Both
-        recursions run through whole texts, one segment of every text at a time.
+        Tokens are laid out by their position in the text, longest text first, so
+        each step reads one block. Returns the blocks' starts and sizes, each
+        token's place, and by place the symbols, their chances by state, the
+        states' chances given the text so far, and the scale.
         """
-        rows = np.ones(len(cut), np.int64) if rows is None else rows
-        table, first = np.vstack([self.emit.T, np.ones(STATES)]), np.cumsum(rows) - rows
-        emissions, changes = np.zeros((STATES, SYMBOLS + 1)), np.zeros((STATES, STATES))
-        state, passed = np.tile(self.start, (len(rows), 1)), []
-        for step in range(rows.max(initial=0)):
-            active = np.nonzero(rows > step)[0]
-            part, before = cut[first[active] + step], state[active]
-            emit, now = table[part], before
-            forward, scale = np.empty_like(emit), np.empty(part.shape)
-            for t in range(SEGMENT):
-                now = (now @ self.change) * emit[:, t]
-                scale[:, t] = now.sum(axis=1)
-                now = now / scale[:, t, None]
-                forward[:, t] = now
-            state[active] = now
-            passed.append((active, part, before, forward, scale))
-        back = np.ones((len(rows), STATES))
-        while passed:
-            active, part, before, forward, scale = passed.pop()
-            emit, behind = table[part], back[active]
-            for t in range(SEGMENT - 1, -1, -1):
-                ahead = behind * emit[:, t] / scale[:, t, None]
-                # The state before a text is no state of the text.
-                if t or passed:
-                    real = part[:, t] < SYMBOLS
-                    changes += self.change * ((forward[:, t - 1] if t else before)[real].T @ ahead[real])
-                forward[:, t] *= behind
-                behind = ahead @ self.change.T
-            back[active] = behind
-            flat, weights = part.ravel(), forward.reshape(-1, STATES)
-            for k in range(STATES):
-                emissions[k] += np.bincount(flat, weights[:, k], SYMBOLS + 1)
-        return emissions[:, :SYMBOLS], changes
+        rank = np.empty(len(lengths), np.int64)
+        rank[np.argsort(-lengths, kind="stable")] = np.arange(len(lengths))
+        sizes = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+        blocks = np.cumsum(sizes) - sizes
+        position = np.arange(len(symbols)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        place = blocks[position] + np.repeat(rank, lengths)
+        laid = np.empty_like(symbols)
+        laid[place] = symbols
+        emit = np.take(self.emit, laid, axis=1)
+        states, scale = np.empty_like(emit), np.empty(len(laid))
+        now, change = None, np.ascontiguousarray(self.change.T)
+        for low, n in zip(blocks.tolist(), sizes.tolist()):
+            before = self.start[:, None] if now is None else change @ now[:, :n]
+            now = np.multiply(before, emit[:, low : low + n], out=states[:, low : low + n])
+            now /= np.sum(now, axis=0, out=scale[low : low + n])
+        return blocks, sizes, place, laid, emit, states, scale
+
+    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected first states, state changes and emissions of whole texts."""
+        blocks, sizes, _, laid, emit, states, scale = self.forward(symbols, lengths)
+        emit /= scale
+        changes, back = np.zeros((STATES, STATES)), np.ones((STATES, len(lengths)))
+        for low, n, previous in zip(blocks[::-1].tolist(), sizes[::-1].tolist(), [*blocks[-2::-1].tolist(), None]):
+            behind = back[:, :n]
+            states[:, low : low + n] *= behind
+            if previous is not None:
+                ahead = emit[:, low : low + n] * behind
+                changes += states[:, previous : previous + n] @ ahead.T
+                back[:, :n] = self.change @ ahead
+        emissions = np.array([np.bincount(laid, weights, SYMBOLS) for weights in states])
+        return states[:, : len(lengths)].sum(axis=1), changes * self.change, emissions
 
     def log10_likelihood(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Exact log10 chance of each text's symbols.
-
-        The forward recursion runs over all segments at once, from every state
-        they may start in; then the segments of each text are chained.
-        """
-        cut, rows = self.segments(symbols, lengths)
-        emit = np.vstack([self.emit.T, np.ones(STATES)])
-        chain, logs = np.empty((len(cut), STATES, STATES)), np.zeros(len(cut))
-        for low in range(0, len(cut), 4096):
-            part = cut[low : low + 4096]
-            now = np.broadcast_to(np.eye(STATES), (len(part), STATES, STATES))
-            for t in range(SEGMENT):
-                after = (now.reshape(-1, STATES) @ self.change).reshape(now.shape) * emit[part[:, t], None, :]
-                now = np.where((part[:, t] < SYMBOLS)[:, None, None], after, now)
-                scale = now.sum(axis=(1, 2))
-                logs[low : low + 4096] += np.log10(scale)
-                now = now / scale[:, None, None]
-            chain[low : low + 4096] = now
-        first = np.cumsum(rows) - rows
-        state, total = np.broadcast_to(self.start, (len(rows), STATES)).copy(), np.zeros(len(rows))
-        for step in range(rows.max(initial=0)):
-            active = np.nonzero(rows > step)[0]
-            segment = first[active] + step
-            after = np.einsum("nk,nkl->nl", state[active], chain[segment])
-            scale = after.sum(axis=1)
-            total[active] += np.log10(scale) + logs[segment]
-            state[active] = after / scale[:, None]
-        return total
+        """Exact log10 chance of each text's symbols."""
+        _, _, place, *_, scale = self.forward(symbols, lengths)
+        return np.add.reduceat(np.log10(scale)[place], np.cumsum(lengths) - lengths)
 
 
 def _texts(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -273,38 +256,32 @@ def _texts(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return symbols, np.array(row["lengths"][0].as_py()), np.array(row["held_out"][0].as_py(), bool)
 
 
-def train(coded: DataFrame) -> HiddenMarkovModel:
-    """Baum-Welch over every training text, from a fixed starting point with states that tend to stay."""
-    cells = STATES * SYMBOLS
+def train(coded: DataFrame, overall: np.ndarray) -> HiddenMarkovModel:
+    """Baum-Welch over every training text, from a fixed starting point with states that tend to stay.
+
+    ``overall`` has the training tokens of each symbol.
+    """
+    shapes = [(STATES,), (STATES, STATES), (STATES, SYMBOLS)]
+    ends = np.cumsum([math.prod(shape) for shape in shapes])
 
-    def one_step(model: HiddenMarkovModel | None) -> np.ndarray:
+    def one_step(model: HiddenMarkovModel) -> list[np.ndarray]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(cells + STATES * STATES)
+            totals = np.zeros(ends[-1])
             for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
                 symbols, lengths, held = _texts(row)
-                symbols, lengths = symbols[~np.repeat(held, lengths)], lengths[~held]
-                if model is None:
-                    totals[:SYMBOLS] += np.bincount(symbols, minlength=SYMBOLS)
-                    continue
-                cut, rows = model.segments(symbols, lengths)
-                first, order = np.cumsum(rows) - rows, np.argsort(rows, kind="stable")
-                # Whole texts of like length go together, about 2,048 segments at a time.
-                for texts in np.split(order, np.flatnonzero(np.diff(np.cumsum(rows[order]) // 2048)) + 1):
-                    n = rows[texts]
-                    place = np.arange(n.sum()) + np.repeat(first[texts] - (np.cumsum(n) - n), n)
-                    emissions, changes = model.expected_counts(cut[place], n)
-                    totals += np.concatenate([emissions.ravel(), changes.ravel()])
+                if not held.all():
+                    for _, some, n in texts_together(symbols[~np.repeat(held, lengths)], lengths[~held]):
+                        totals += np.concatenate([counts.ravel() for counts in model.expected_counts(some, n)])
             used = np.nonzero(totals)[0]
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], names=["cell", "n"])
 
         counts = coded.select("symbols", "lengths", "held_out").mapInArrow(run, "cell long, n double")
         # One row per model parameter, whatever the size of the corpus.
         summed = counts.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-        totals = np.zeros(cells + STATES * STATES)
+        totals = np.zeros(ends[-1])
         totals[summed["cell"]] = summed["n"]
-        return totals
+        return [part.reshape(shape) for part, shape in zip(np.split(totals, ends[:-1]), shapes)]
 
-    overall = one_step(None)[:SYMBOLS]
     present = overall > 0
     present[RARE] = True
     overall = (overall + 0.5) * present / ((overall + 0.5) * present).sum()
@@ -314,12 +291,9 @@ def train(coded: DataFrame) -> HiddenMarkovModel:
     np.fill_diagonal(change, 0.9)
     model = HiddenMarkovModel(np.full(STATES, 1 / STATES), change, emit / emit.sum(axis=1, keepdims=True))
     for _ in range(STEPS):
-        totals = one_step(model)
-        emissions, changes = totals[:cells].reshape(STATES, SYMBOLS), totals[cells:].reshape(STATES, STATES)
+        starts, changes, emissions = one_step(model)
         # The overall distribution keeps symbols possible in states that have not met them.
-        emit = emissions + 10 * overall
-        change = changes + 0.1
-        start = emissions.sum(axis=1) + 1
+        start, change, emit = starts + 0.1, changes + 0.1, emissions + 10 * overall
         model = HiddenMarkovModel(
             start / start.sum(), change / change.sum(axis=1, keepdims=True), emit / emit.sum(axis=1, keepdims=True)
         )
@@ -340,15 +314,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     chosen = docs.select(F.col("doc_id").cast("long"), F.coalesce("held_out", F.lit(False)).alias("held_out"), F.col("text").cast("string"))
     batches = stored(batch_documents(chosen), "lm-batches")
-    counted = stored(count_words(batches), "lm-words")
-    vocabulary = build_vocabulary(counted)
-    coded = stored(code_symbols(batches, counted, vocabulary), "lm-symbols")
-    model, train_tokens = train(coded), vocabulary.tokens
+    listed = list_words(batches)
+    vocabulary = build_vocabulary(listed)
+    coded = stored(code_symbols(batches, listed, vocabulary), "lm-symbols")
+    model, train_tokens = train(coded, vocabulary.totals), vocabulary.tokens
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(i, 1) for batch in rows for i in range(len(batch))):
             symbols, lengths, held = _texts(row)
-            score = model.log10_likelihood(symbols, lengths) + row["within"][0].values.to_numpy()
+            score = row["within"][0].values.to_numpy().copy()
+            for texts, some, n in texts_together(symbols, lengths):
+                score[texts] += model.log10_likelihood(some, n)
             columns = [row["doc_ids"][0].values, pa.array(held), pa.array(lengths), row["known"][0].values,
                        pa.array(np.full(len(lengths), train_tokens)), row["base"][0].values, pa.array(score)]
             yield pa.RecordBatch.from_arrays(columns, names=[part.split()[0] for part in SCORES.split(", ")])

@@ -27,8 +27,8 @@ def test_likelihood_equals_step_by_step_recursion():
     want, low = [], 0
     for n in lengths:
         state, total = model.start, 0.0
-        for symbol in symbols[low : low + n]:
-            state = (state @ model.change) * model.emit[:, symbol]
+        for t, symbol in enumerate(symbols[low : low + n]):
+            state = (state @ model.change if t else state) * model.emit[:, symbol]
             total += math.log10(state.sum())
             state = state / state.sum()
         want.append(total)
@@ -43,10 +43,10 @@ def test_training_steps_raise_the_likelihood():
     scores = []
     for _ in range(4):
         scores.append(model.log10_likelihood(symbols, lengths).sum())
-        emissions, changes = model.expected_counts(model.segments(symbols, lengths)[0])
-        assert emissions.sum() == pytest.approx(1500)
+        starts, changes, emissions = model.expected_counts(symbols, lengths)
+        assert emissions.sum() == pytest.approx(1500) and starts.sum() == pytest.approx(3)
         normal = [x / x.sum(axis=1, keepdims=True) for x in (changes + 1e-6, emissions + 1e-9)]
-        model = HiddenMarkovModel(model.start, *normal)
+        model = HiddenMarkovModel(starts / starts.sum(), *normal)
     assert scores == sorted(scores)
 
 
@@ -56,27 +56,40 @@ def test_expected_counts_equal_recursion_over_whole_texts():
     emit = model.emit * SYMBOLS
     lengths = np.array([200, 1, 64, 65, 130])
     symbols = rng.integers(0, SYMBOLS, lengths.sum())
-    emissions, changes, low = np.zeros((STATES, SYMBOLS)), np.zeros((STATES, STATES)), 0
+    starts, changes, emissions, low = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((STATES, SYMBOLS)), 0
     for n in lengths:
         text = symbols[low : low + n]
         low += n
-        forward, back = [model.start @ model.change * emit[:, text[0]]], [np.ones(STATES)]
+        forward, back = [model.start * emit[:, text[0]]], [np.ones(STATES)]
         for symbol in text[1:]:
             forward.append(forward[-1] @ model.change * emit[:, symbol])
         for symbol in text[:0:-1]:
             back.insert(0, model.change @ (emit[:, symbol] * back[0]))
         total = forward[-1].sum()
+        starts += forward[0] * back[0] / total
         for t, symbol in enumerate(text):
             emissions[:, symbol] += forward[t] * back[t] / total
             if t:
                 changes += np.outer(forward[t - 1], emit[:, symbol] * back[t]) * model.change / total
-    found = model.expected_counts(*model.segments(symbols, lengths))
-    assert found[0] == pytest.approx(emissions) and found[1] == pytest.approx(changes)
+    found = model.expected_counts(symbols, lengths)
+    for counts, want in zip(found, (starts, changes, emissions)):
+        assert counts == pytest.approx(want)
     assert found[1].sum() == pytest.approx((lengths - 1).sum())
 
 
+def test_texts_together_covers_every_text_once(monkeypatch):
+    monkeypatch.setattr(language_model, "HELD_TOKENS", 50)
+    lengths = np.random.default_rng(8).integers(1, 120, 40)
+    symbols = np.repeat(np.arange(40), lengths)
+    groups = list(language_model.texts_together(symbols, lengths))
+    assert len(groups) > 5 and sorted(np.concatenate([texts for texts, _, _ in groups])) == list(range(40))
+    for texts, some, n in groups:
+        assert (some == np.repeat(texts, lengths[texts])).all() and (n == lengths[texts]).all()
+
+
 def test_scores_on_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(language_model, "BATCH_TOKENS", 500)
+    monkeypatch.setattr(language_model, "HELD_TOKENS", 200)
     rng = random.Random(5)
     tongues = [[f"{end}{i}{end}" for i in range(60)] for end in ("ab", "xy", "ou")]
     texts = [" ".join(rng.choices(rng.choice(tongues), k=rng.randrange(5, 60))) for _ in range(200)]
