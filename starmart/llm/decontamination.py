@@ -8,7 +8,8 @@ diagonals. Bands that reach the bound are verified by aligning the passage
 within the band.
 
 Benchmarks are searched in blocks of bounded size: each block becomes an index
-that every task holds, and each pass reads all documents.
+that every task holds, and each pass reads all documents. A pass is stored before
+the next block is read, so only one index exists at a time.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,12 +130,11 @@ class PassageIndex:
 FOUND = "doc_id long, item_id string, start long, end long, edits long"
 
 
-def search_block(docs: DataFrame, index: PassageIndex, id_col: str, text_col: str) -> DataFrame:
+def search_block(docs: DataFrame, index: Broadcast[PassageIndex], id_col: str, text_col: str) -> DataFrame:
     """Passages of one index in all documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = shared.value
+        passages = index.value
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -166,8 +167,14 @@ def find_passages(
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         known = [(row["item_id"], normal_form(row["text"])) for row in part]
         known = [(item, passage) for item, passage in known if len(passage) >= MIN_CHARS]
-        if known:
-            found.append(search_block(docs, PassageIndex(*map(list, zip(*known))), id_col, text_col))
+        if not known:
+            continue
+        index = docs.sparkSession.sparkContext.broadcast(PassageIndex(*map(list, zip(*known))))
+        matches = search_block(docs, index, id_col, text_col)
+        if blocks > 1:
+            matches = stored(matches, "block-matches")
+            index.destroy()
+        found.append(matches)
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], FOUND)
 
 

@@ -3,8 +3,9 @@
 Each source gets a token target. Among all document rates that meet the
 targets, entropy balancing takes those closest to the given base rates in
 relative entropy. They are the base rates times ``exp(multiplier of the
-source)``; Newton steps on the convex dual find the multipliers, and each step
-is one aggregate over all documents. Rates then become whole copies: every
+source)``; Newton steps on the convex dual find the multipliers. Documents of a
+source and a base rate enter the dual by their tokens alone, so one aggregate
+reads the documents and the steps work on its rows. Rates then become whole copies: every
 document gets the whole part, and one more copy goes to documents drawn by a
 hash of their id, up to the cut that brings the source's tokens nearest its target.
 """
@@ -54,14 +55,15 @@ def balance(sized: DataFrame, targets: dict, tolerance: float = 1e-9, max_steps:
     diagonal and equals the tokens taken now.
     """
     spark = sized.sparkSession
+    tokens = stored(sized.groupBy("source", "base").agg(F.sum("size").alias("size")), "mix-tokens")
     multiplier = {source: 0.0 for source, target in targets.items() if target > 0}
     for _ in range(max_steps):
         now = small_table(
             spark, [{"source": s, "multiplier": m} for s, m in multiplier.items()], "source string, multiplier double"
         )
         taken = (
-            sized.join(F.broadcast(now), sized["source"].eqNullSafe(now["source"]))
-            .groupBy(sized["source"])
+            tokens.join(F.broadcast(now), tokens["source"].eqNullSafe(now["source"]))
+            .groupBy(tokens["source"])
             .agg(F.sum(F.col("size") * F.col("base") * F.exp("multiplier")).alias("tokens"))
             .collect()
         )

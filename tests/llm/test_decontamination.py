@@ -2,7 +2,8 @@
 
 import random
 
-from starmart.llm.decontamination import MIN_CHARS, best_alignment, clean_documents, find_passages
+from starmart.llm import decontamination
+from starmart.llm.decontamination import EDIT_PERCENT, MIN_CHARS, Q, best_alignment, clean_documents, find_passages
 
 DOCS, ITEMS = "doc_id long, text string, item_id long, start string", "item_id long, text string, doc_id string"
 
@@ -57,6 +58,29 @@ def test_planted_passages_are_found(spark):
     assert {r.doc_id for r in clean.collect()} == {r[0] for r in rows} - set(planted) - {500, None}
 
 
+def test_search_in_blocks_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 150)
+    rng = random.Random(9)
+    items = [prose(rng, 9)[:50] + "z" for _ in range(8)]
+    texts = []
+    for i in range(32):
+        passage = list(items[i % 8])
+        for _ in range(i // 4):
+            passage[rng.randrange(len(passage))] = rng.choice(["", "q", "zz"])
+        texts.append(f"{prose(rng, 8)} {''.join(passage)} {prose(rng, 8)}")
+    texts.append("word " * 100_000 + items[3])
+    docs = spark.createDataFrame([(i, t, 0, "") for i, t in enumerate(texts)], DOCS)
+    found = find_passages(docs, spark.createDataFrame([(i, t, "") for i, t in enumerate(items)], ITEMS)).collect()
+    want = {(32, 3)}
+    for i, text in enumerate(texts[:32]):
+        for j, item in enumerate(items):
+            budget = min(len(item) * EDIT_PERCENT // 100, (len(item) - Q) // Q)
+            if distance(item, " ".join(text.split())) <= budget:
+                want.add((i, j))
+    assert 16 < len(want) < 32
+    assert sorted((r.doc_id, int(r.item_id)) for r in found) == sorted(want)
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "some text", 0, "")], DOCS), spark.createDataFrame([], ITEMS)
     assert find_passages(docs, items).count() == 0 and clean_documents(docs, items).count() == 1
