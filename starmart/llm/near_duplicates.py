@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.common import read_table, stored, words_of
+from starmart.operators.skew import attach
 
 #: Words in a shingle, and the similarity in percent from which documents are linked.
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 75
@@ -208,9 +209,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     row without an id. An empty table gives no rows.
     """
     signed = stored(document_signatures(docs, id_col, text_col), "signatures")
-    # Equal sets have equal columns, so any row of a class describes it.
-    firsts = signed.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("first_id"))
-    described = signed.join(firsts, "class_id").where("doc_id <=> first_id").dropDuplicates(["class_id"])
+    has_class = signed.where("class_id is not null")
+    firsts = has_class.groupBy("class_id").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    # Equal sets have equal columns, so any row of a class describes it. The join on
+    # ids as well deals the copies of one text over all tasks.
+    wanted = firsts.select(F.col("class_id").alias("c"), "first_id")
+    same = (F.col("class_id") == F.col("c")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
+    described = has_class.join(wanted, same, "left_semi").dropDuplicates(["class_id"])
     classes = described.select("class_id", "n_shingles", "sketch", "bands")
 
     def sets_of(wanted: DataFrame) -> DataFrame:
@@ -232,12 +237,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     roots = class_groups(classes, sets_of)
     placed = firsts.join(roots, F.col("class_id") == F.col("node"), "left").select(
-        "class_id", "first_id", F.coalesce("root", "class_id").alias("root")
+        "class_id", "first_id", "copies", F.coalesce("root", "class_id").alias("root")
     )
-    lowest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(lowest, "root").select(F.col("class_id").alias("c"), "component_id")
+    placed = stored(placed, "placed-classes")
+    lowest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count(F.lit(1)).alias("classes"))
+    named = attach(placed, lowest, "root", "classes").select("class_id", "copies", "component_id")
+    documents = attach(signed.select("doc_id", "n_shingles", "class_id"), stored(named, "class-groups"), "class_id", "copies")
     component = F.when(F.col("class_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return signed.join(named, F.col("class_id") == F.col("c"), "left").select(
+    return documents.select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),

@@ -62,3 +62,13 @@ def test_odd_ids_lose_no_text_and_keep_no_copies(spark):
     docs = spark.createDataFrame([(i, text, "s", None, 0) for i, text in rows], SCHEMA)
     kept = [(r.doc_id, r.text) for r in one_of_each_group(docs).collect()]
     assert len(kept) == 4 and set(kept) == {(1, one), (2, two), (None, three), (None, "")}
+
+
+def test_one_text_and_one_group_with_most_rows(spark):
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(100)]
+    texts = [" ".join(base)] * 1500 + [edited(base, 1, rng) for _ in range(150)]
+    texts += [" ".join(f"x{rng.random()}" for _ in range(20)) for _ in range(1200)]
+    docs = spark.createDataFrame([(i, t, "s", None, 0) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert found == {i: 0 if i < 1650 else i for i in range(len(texts))}
