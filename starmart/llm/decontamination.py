@@ -5,7 +5,8 @@ shares at least m - q + 1 - k * q of its q-grams with the place where it occurs,
 and these lie on neighbouring diagonals (position in the text less position in
 the passage). Shared q-grams are therefore counted in overlapping bands of
 diagonals. Bands that reach the bound are verified by aligning the passage
-within the band.
+within the band. With edits, short passages would turn up in any text, so they must
+occur unchanged and as whole words.
 
 Benchmarks are searched in blocks of bounded size: each block becomes an index
 that every task holds, and each pass reads all documents. A pass is stored before
@@ -17,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -27,7 +29,7 @@ from starmart.llm.common import read_table, stored
 
 #: Characters in a q-gram, and edits allowed for every hundred characters of a passage.
 Q, EDIT_PERCENT = 8, 10
-#: Shorter passages are found in any text and prove nothing.
+#: Shorter passages must occur unchanged. Clean texts hold such phrases too, so they don't make a text a leak.
 MIN_CHARS = 32
 #: Characters of benchmark text in an index.
 BLOCK_CHARS = 8_000_000
@@ -127,19 +129,41 @@ class PassageIndex:
         return [(number, *place) for number, place in sorted(best.items())]
 
 
+class PhraseIndex:
+    """Short passages, found where they occur unchanged as whole words."""
+
+    def __init__(self, item_ids: list, passages: list[bytes]):
+        self.item_ids, self.phrases = item_ids, ahocorasick.Automaton()
+        for number, passage in enumerate(passages):
+            # One character per byte, so that places are counted in bytes.
+            phrase = f" {passage.decode('latin-1')} "
+            self.phrases.add_word(phrase, (len(passage), [*self.phrases.get(phrase, (0, []))[1], number]))
+        self.phrases.make_automaton()
+
+    def find(self, text: bytes) -> list[tuple[int, int, int, int]]:
+        """(passage number, start, end, 0) of every passage in ``text``; its first place if there are several."""
+        first: dict[int, tuple[int, int, int]] = {}
+        for last, (length, numbers) in self.phrases.iter(f" {text.decode('latin-1')} "):
+            for number in numbers:
+                first.setdefault(number, (last - 1 - length, last - 1, 0))
+        return [(number, *place) for number, place in sorted(first.items())]
+
+
 FOUND = "doc_id long, item_id string, start long, end long, edits long"
 
 
-def search_block(docs: DataFrame, index: Broadcast[PassageIndex], id_col: str, text_col: str) -> DataFrame:
-    """Passages of one index in all documents."""
+def search_block(
+    docs: DataFrame, indexes: Broadcast[list[PassageIndex | PhraseIndex]], id_col: str, text_col: str
+) -> DataFrame:
+    """Passages of one block's indexes in all documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = index.value
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for number, start, end, edits in passages.find(normal_form(text.as_py())):
-                    rows.append((doc_id, passages.item_ids[number], start, end, edits))
+                form = normal_form(text.as_py())
+                for index in indexes.value:
+                    rows += [(doc_id, index.item_ids[number], *place) for number, *place in index.find(form)]
             columns = list(zip(*rows)) or [()] * 5
             kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
             arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds)]
@@ -150,12 +174,12 @@ def search_block(docs: DataFrame, index: Broadcast[PassageIndex], id_col: str, t
 
 
 def find_passages(
-    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 1
 ) -> DataFrame:
     """Rows of doc_id, item_id, start, end (bytes of the normal form) and edits for every passage in every document.
 
     Case and the kind of white space do not matter. Null and empty texts hold no
-    passages; null, empty and very short benchmark texts are not searched.
+    passages; benchmark texts that are null or have under ``min_chars`` bytes are not searched.
     Repeated rows on either side are reported each. Empty tables give no rows.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
@@ -166,25 +190,27 @@ def find_passages(
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         known = [(row["item_id"], normal_form(row["text"])) for row in part]
-        known = [(item, passage) for item, passage in known if len(passage) >= MIN_CHARS]
-        if not known:
+        short = [(item, passage) for item, passage in known if max(1, min_chars) <= len(passage) < MIN_CHARS]
+        long = [(item, passage) for item, passage in known if len(passage) >= max(MIN_CHARS, min_chars)]
+        indexes = [kind(*map(list, zip(*part))) for kind, part in ((PhraseIndex, short), (PassageIndex, long)) if part]
+        if not indexes:
             continue
-        index = docs.sparkSession.sparkContext.broadcast(PassageIndex(*map(list, zip(*known))))
-        matches = search_block(docs, index, id_col, text_col)
+        shared = docs.sparkSession.sparkContext.broadcast(indexes)
+        matches = search_block(docs, shared, id_col, text_col)
         if blocks > 1:
             matches = stored(matches, "block-matches")
-            index.destroy()
+            shared.destroy()
         found.append(matches)
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], FOUND)
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark passage, unchanged.
+    """The rows of ``docs`` whose text holds no benchmark passage of ``MIN_CHARS`` bytes or more, unchanged.
 
     Texts are told apart by a checksum, so rows without an id are judged too.
     """
     keyed = docs.select(F.xxhash64("text").alias("text_key"), "text").where("text is not null")
-    leaks = stored(find_passages(keyed, benchmark, "text_key"), "leaks").select(F.col("doc_id").alias("leak")).distinct()
+    leaks = stored(find_passages(keyed, benchmark, "text_key", min_chars=MIN_CHARS), "leaks").select(F.col("doc_id").alias("leak")).distinct()
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
     return rows.join(leaks, F.col("text_key") == F.col("leak"), "left_anti").select("row.*")
 

@@ -81,6 +81,19 @@ def test_search_in_blocks_equals_brute_force(spark, monkeypatch):
     assert sorted((r.doc_id, int(r.item_id)) for r in found) == sorted(want)
 
 
+def test_short_passages_occur_unchanged_as_whole_words(spark):
+    items = [(1, "Deep blue  sea", ""), (2, "yes", ""), (3, "yes", ""), (4, "café au lait", ""), (5, "sea", ""), (6, " ", "")]
+    texts = ["the deep\nBLUE sea.", "a deep blue sea", "yesterday", "Yes", "un CAFÉ au lait", "é yes sea sea", "", None]
+    docs = spark.createDataFrame([(i, t, 0, "") for i, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame(items, ITEMS)
+    found = [tuple(r) for r in find_passages(docs, benchmark).collect()]
+    assert sorted(found) == [
+        (1, "1", 2, 15, 0), (1, "5", 12, 15, 0), (3, "2", 0, 3, 0), (3, "3", 0, 3, 0),
+        (4, "4", 3, 16, 0), (5, "2", 3, 6, 0), (5, "3", 3, 6, 0), (5, "5", 7, 10, 0),
+    ]
+    assert clean_documents(docs, benchmark).count() == len(texts)
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "some text", 0, "")], DOCS), spark.createDataFrame([], ITEMS)
     assert find_passages(docs, items).count() == 0 and clean_documents(docs, items).count() == 1
