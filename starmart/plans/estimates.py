@@ -7,9 +7,10 @@ own rows and only the small sketches are shuffled, whatever the skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.selection import group_medians
 from starmart.sources.tables import Star
 
 # Relative standard deviation of the distinct-count sketch.
@@ -46,29 +47,15 @@ def approx_top_products(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
     return counts.where(F.col("est_rows") >= F.lit(min_share) * total).select("ProductID", "est_rows")
 
 
-def _covers(position: F.Column) -> F.Column:
-    """True on the distinct amount whose run of equal values includes ``position``."""
-    return (F.col("cum") - F.col("c") < position) & (F.col("cum") >= position)
-
-
 def sales_median_by_category(star: Star) -> DataFrame:
     """Exact median sale amount per category (mean of the two middle values when the count is even).
 
-    Amounts are first counted per (category, amount), so the running count
-    that locates the middle positions walks distinct amounts, not sales.
+    The medians are found by narrowing value ranges, so a category may have any
+    number of distinct amounts. Categories without any amount are kept.
     """
     joined = star.fact.select("ProductID", "Sales_Amount").join(star.product.select("ProductID", "Category"), "ProductID")
-    # Null amounts count nothing, but keep categories without any amount.
-    values = joined.groupBy("Category", "Sales_Amount").agg(F.count("Sales_Amount").alias("c"))
-    upto = Window.partitionBy("Category").orderBy("Sales_Amount").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = values.withColumn("cum", F.sum("c").over(upto)).withColumn(
-        "amount_count", F.sum("c").over(Window.partitionBy("Category"))
-    )
-    lo_pos = F.floor((F.col("amount_count") + 1) / 2)
-    hi_pos = F.floor(F.col("amount_count") / 2) + 1
-    middle = F.when(_covers(lo_pos) | _covers(hi_pos), F.col("Sales_Amount"))
-    median = ((F.min(middle) + F.max(middle)) / F.lit(2)).cast("double")
-    return ranked.groupBy("Category").agg(F.max("amount_count").alias("amount_count"), median.alias("median_amount"))
+    medians = group_medians(joined, "Category", "Sales_Amount")
+    return medians.withColumnsRenamed({"value_count": "amount_count", "median": "median_amount"})
 
 
 APPROX_TOP_PRODUCTS_SQL = """

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 from decimal import Decimal
 
 import pytest
 
 from starmart.operators.ranking import top_k_per_group
-from starmart.operators.selection import kth_largest, top_k_total
+from starmart.operators.selection import group_medians, kth_largest, top_k_total
 from starmart.operators.versions import latest_by, version_history
 from starmart.operators.summary import share_of_total
 
@@ -31,6 +32,37 @@ def test_kth_largest_with_many_ties_and_out_of_range(spark):
     assert kth_largest(df, "v", 311) is None
 
 
+@pytest.mark.parametrize("buckets", [2, 1024])
+def test_group_medians_match_sorting(spark, buckets):
+    rng = random.Random(buckets)
+    groups = {
+        "spread": [rng.randint(-10**6, 10**6) for _ in range(501)],
+        "even": [rng.randint(0, 10**4) for _ in range(400)],
+        "far apart": [1, 2, 3, 10**15],
+        "ties": [5] * 90 + [7] * 90,
+        "ties on one side": [5] * 91 + [7] * 89,
+        "single": [-3],
+        None: [4, 9, None],
+        "no value": [None, None],
+    }
+    rows = [(g, None if v is None else Decimal(v) / 100) for g, values in groups.items() for v in values]
+    rng.shuffle(rows)
+    got = group_medians(spark.createDataFrame(rows, "g string, v decimal(18,2)"), "g", "v", buckets)
+    assert got.columns == ["g", "value_count", "median"]
+    want = {}
+    for g, values in groups.items():
+        known = [Decimal(v) / 100 for v in values if v is not None]
+        want[g] = (len(known), float(statistics.median(known)) if known else None)
+    assert {r.g: (r.value_count, r.median) for r in got.collect()} == want
+    assert got.count() == len(groups)
+
+
+def test_group_medians_of_doubles_and_of_no_rows(spark):
+    rows = spark.createDataFrame([(1, 0.1), (1, 0.3), (1, 1e300), (2, -1e-300), (2, 1e-300)], "g int, v double")
+    assert {r.g: r.median for r in group_medians(rows, "g", "v").collect()} == {1: 0.3, 2: 0.0}
+    assert group_medians(rows.limit(0), "g", "v").collect() == []
+
+
 def test_latest_by_picks_latest_and_keeps_nulls(spark):
     t = dt.datetime
     rows = [

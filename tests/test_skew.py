@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import statistics
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators.selection import group_medians
 from starmart.operators.versions import latest_by
 from starmart.plans import rankings, reports
 from starmart.sources.tables import Star
@@ -86,6 +88,21 @@ def test_latest_version_of_a_hot_key_is_reduced_in_each_task(spark):
     assert "partial_max" in latest._jdf.queryExecution().executedPlan().toString()
 
 
+def test_median_of_a_hot_group_with_unique_values_spans_tasks(shuffled_joins):
+    spark = shuffled_joins
+    n = 120_001
+    # Every value is unique; group 0 holds two thirds of them, in no order.
+    rows = spark.range(0, n, 1, 8).select(
+        F.when(F.col("id") % 3 == 0, F.col("id") % 50 + 1).otherwise(0).alias("g"),
+        (F.col("id") * 7919 % n).cast("decimal(18,2)").alias("v"),
+    )
+    got = {r["g"]: (r["value_count"], r["median"]) for r in group_medians(rows, "g", "v").collect()}
+    values: dict[int, list[int]] = {}
+    for i in range(n):
+        values.setdefault(i % 50 + 1 if i % 3 == 0 else 0, []).append(i * 7919 % n)
+    assert got == {g: (len(found), float(statistics.median(found))) for g, found in values.items()}
+
+
 def test_attach_keeps_every_row_and_broadcasts_hot_keys_only(spark):
     from starmart.operators.skew import attach
 
