@@ -10,6 +10,9 @@ from starmart.plans.warehouse import DEFAULT_BUCKETS, create_mergeable_fact, mer
 from starmart.sources.catalog import load_table, overwrite_partitions, qualified, save_table
 from starmart.sources.schemas import FACT_COLUMNS, declared_schema
 
+#: Files that a micro-batch takes at most, so that a backlog is worked off in steps of bounded size.
+FILES_PER_BATCH = 1000
+
 
 def stream_glob(path: str) -> str:
     """A glob that matches exactly ``path``, so one file or a folder of files streams the same way."""
@@ -17,7 +20,7 @@ def stream_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def sales_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def sales_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """The sales fact at ``path`` read as a stream with its declared schema (no inference)."""
     reader = spark.readStream.schema(declared_schema("sales_fact"))
     if max_files_per_trigger:
@@ -38,7 +41,7 @@ def start_sales_ingest(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Upsert the streamed fact into managed table ``table``: one row per SalesID, latest arrival wins.
@@ -83,7 +86,7 @@ def start_category_totals(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Running sales rows and exact totals per category, kept in managed table ``table``.
 
@@ -118,7 +121,7 @@ def start_hourly_store_sales(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Rows and exact amount per store per UTC arrival hour, however late a row arrives.
 
@@ -150,6 +153,9 @@ def hourly_store_sales(spark: SparkSession, database: str, table: str) -> DataFr
 
 
 ALERT_LABELS = {"ProductID": "product", "StoreID": "store"}
+ALERT_KEY = ["SalesID", "Ingested_At", "problem"]
+#: Alerts are stored by arrival in periods of thirty days, counted from 1970 in UTC.
+PERIOD_SECONDS = 30 * 24 * 60 * 60
 
 
 def start_orphan_alerts(
@@ -161,14 +167,15 @@ def start_orphan_alerts(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Alert once per (SalesID, Ingested_At, problem) for streamed sales with a missing or unknown product or store.
 
     Streamed rows are matched with the static dimensions' distinct keys. Each
     micro-batch appends only alerts the sink does not hold yet (an anti-join
-    on the alert key), so repeated rows, replays and restarts add nothing
-    twice, and no per-alert state is kept in the stream.
+    on the alert key, nulls included), so repeated rows, replays and restarts add
+    nothing twice, and no per-alert state is kept in the stream. The sink is
+    partitioned by arrival period, and a batch is compared with its own periods only.
     """
     stream = sales_stream(spark, path, max_files_per_trigger).select("SalesID", "Ingested_At", "ProductID", "StoreID")
     checks = []
@@ -183,14 +190,24 @@ def start_orphan_alerts(
         "SalesID", "Ingested_At", F.explode(F.filter(F.array(*checks), lambda p: p.isNotNull())).alias("problem")
     )
     if not spark.catalog.tableExists(qualified(database, table).replace("`", "")):
-        save_table(spark.createDataFrame([], "SalesID bigint, Ingested_At timestamp, problem string"), table, database)
+        columns = "SalesID bigint, Ingested_At timestamp, problem string, period int"
+        save_table(spark.createDataFrame([], columns), table, database, partition_by=["period"])
+
+    period = F.coalesce(F.floor(F.unix_seconds("Ingested_At") / PERIOD_SECONDS), F.lit(-1)).cast("int")
+    alerts = alerts.withColumn("period", period)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        fresh = batch.dropDuplicates(["SalesID", "Ingested_At", "problem"])
-        known = load_table(session, table, database)
-        new = fresh.join(known, ["SalesID", "Ingested_At", "problem"], "left_anti")
-        new.write.mode("append").insertInto(qualified(database, table))
+        # The batch is read twice: for its periods, then for its alerts.
+        batch.persist()
+        try:
+            periods = [row["period"] for row in batch.select("period").distinct().collect()]
+            known = load_table(batch.sparkSession, table, database).where(F.col("period").isin(periods)).alias("known")
+            fresh = batch.dropDuplicates(ALERT_KEY).alias("fresh")
+            same = [F.col(f"fresh.{key}").eqNullSafe(F.col(f"known.{key}")) for key in [*ALERT_KEY, "period"]]
+            new = fresh.join(known, same, "left_anti")
+            new.hint("rebalance", "period").write.insertInto(qualified(database, table))
+        finally:
+            batch.unpersist()
 
     writer = alerts.writeStream.foreachBatch(append_new)
     return _run(writer, checkpoint, available_now)
@@ -198,8 +215,7 @@ def start_orphan_alerts(
 
 def orphan_alerts(spark: SparkSession, database: str, table: str) -> DataFrame:
     """The alerts as stored."""
-    return latest_table(spark, database, table)
-
+    return latest_table(spark, database, table).select(*ALERT_KEY)
 
 
 SALES_STREAM_INGEST_SQL = """
