@@ -37,6 +37,8 @@ RARE = OWN_WORDS + ENDINGS
 SYMBOLS = RARE + 1
 #: Tokens in a batch of documents, and tokens that the recursions hold in memory at a time (one text at least).
 BATCH_TOKENS, HELD_TOKENS = 2_000_000, 500_000
+#: Tokens between two scalings in the recursions. Even the rarest symbols leave products of so many chances within range.
+SCALED = 8
 #: Added to counts in the base score.
 BASE_PRIOR = 0.1
 
@@ -162,9 +164,12 @@ def code_symbols(batches: DataFrame, listed: DataFrame, vocabulary: Vocabulary)
                         ("within", pa.list_(pa.float64()))])
 
     def code(batch: pa.Table, words: pa.Table) -> pa.Table:
-        words = words.sort_by("slot")
-        counts, ending = words["n"].to_numpy(), words["ending"].to_numpy()
-        own = words["symbol"].fill_null(-1).to_numpy()
+        # Most words of a batch are in no other one, so its own counts are their totals. ``words`` lists the others.
+        counts, ending = (np.frombuffer(batch[name][0].as_py(), kind).astype(np.int64) for name, kind in (("counts", "<i8"), ("endings", "<u2")))
+        own, codes, places = np.full(len(counts), -1), words["code"].to_numpy(), words["slot"].to_numpy()
+        frequent = codes < 0
+        own[places[frequent]] = -1 - codes[frequent]
+        counts[places] = np.where(frequent, totals[np.where(frequent, -1 - codes, 0)], codes)
         symbol = np.where(own >= 0, own, np.where(counts > 1, OWN_WORDS + ending, RARE))
         base = np.log10((counts + BASE_PRIOR) / (n + BASE_PRIOR * (v + 1)))
         grouped = counts / np.maximum(totals[OWN_WORDS + ending], 1)
@@ -178,12 +183,13 @@ def code_symbols(batches: DataFrame, listed: DataFrame, vocabulary: Vocabulary)
         row["base"], row["within"] = np.add.reduceat(base[slots], starts), np.add.reduceat(within[slots], starts)
         return pa.Table.from_pylist([row], schema=schema)
 
-    # Frequent words are in nearly every batch, so only the others are joined by a shuffle.
-    own, columns = F.broadcast(vocabulary.own), ["batch", "slot", "n", "ending", "symbol"]
-    others = listed.join(own, "word", "left_anti").join(vocabulary.counts, "word", "left")
-    others = others.withColumn("n", F.coalesce("n", F.lit(0))).withColumn("symbol", F.lit(None).cast("int"))
-    named = listed.join(own, "word").select(columns).union(others.select(columns))
-    pairs = batches.select("batch", "doc_ids", "held_out", "lengths", "slots").groupBy("batch").cogroup(named.groupBy("batch"))
+    # Frequent words are in nearly every batch, so only the others are joined by a shuffle. A code is a total or, below zero, a symbol.
+    own = F.broadcast(vocabulary.own)
+    frequent = listed.join(own, "word").select("batch", "slot", (-1 - F.col("symbol")).cast("long").alias("code"))
+    others = listed.select("batch", "slot", "word", "own").join(own, "word", "left_anti").join(vocabulary.counts, "word")
+    named = frequent.union(others.where("n <> own").select("batch", "slot", F.col("n").alias("code")))
+    whole = batches.select("batch", "doc_ids", "held_out", "lengths", "slots", "counts", "endings")
+    pairs = whole.groupBy("batch").cogroup(named.groupBy("batch"))
     return pairs.applyInArrow(code, CODED)
 
 
@@ -204,50 +210,60 @@ class HiddenMarkovModel:
     change: np.ndarray
     emit: np.ndarray
 
-    def forward(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Forward recursion with scaling, all texts side by side.
+    def forward(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple:
+        """Forward recursion, all texts side by side, scaled at every ``SCALED``-th token.
 
         Tokens are laid out by their position in the text, longest text first, so
-        each step reads one block. Returns the blocks' starts and sizes, each
-        token's place, and by place the symbols, their chances by state, the
-        states' chances given the text so far, and the scale.
+        each step reads one block. Returns the texts' order, the blocks' starts and
+        sizes, and by place the symbols, their chances by state and the states'
+        scaled chances; then the scales by position, and what is left of each
+        text's chance at its end.
         """
-        rank = np.empty(len(lengths), np.int64)
-        rank[np.argsort(-lengths, kind="stable")] = np.arange(len(lengths))
+        order, rank = np.argsort(-lengths, kind="stable"), np.empty(len(lengths), np.int64)
+        rank[order] = np.arange(len(lengths))
         sizes = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
         blocks = np.cumsum(sizes) - sizes
         position = np.arange(len(symbols)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        place = blocks[position] + np.repeat(rank, lengths)
         laid = np.empty_like(symbols)
-        laid[place] = symbols
+        laid[blocks[position] + np.repeat(rank, lengths)] = symbols
         emit = np.take(self.emit, laid, axis=1)
-        states, scale = np.empty_like(emit), np.empty(len(laid))
+        states, scales = np.empty_like(emit), {}
         now, change = None, np.ascontiguousarray(self.change.T)
-        for low, n in zip(blocks.tolist(), sizes.tolist()):
+        for step, (low, n) in enumerate(zip(blocks.tolist(), sizes.tolist())):
             before = self.start[:, None] if now is None else change @ now[:, :n]
             now = np.multiply(before, emit[:, low : low + n], out=states[:, low : low + n])
-            now /= np.sum(now, axis=0, out=scale[low : low + n])
-        return blocks, sizes, place, laid, emit, states, scale
+            if step % SCALED == SCALED - 1:
+                scales[step] = now.sum(axis=0)
+                now /= scales[step]
+        left = states[:, blocks[lengths[order] - 1] + np.arange(len(order))].sum(axis=0)
+        return order, blocks, sizes, laid, emit, states, scales, left
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Expected first states, state changes and emissions of whole texts."""
-        blocks, sizes, _, laid, emit, states, scale = self.forward(symbols, lengths)
-        emit /= scale
-        changes, back = np.zeros((STATES, STATES)), np.ones((STATES, len(lengths)))
-        for low, n, previous in zip(blocks[::-1].tolist(), sizes[::-1].tolist(), [*blocks[-2::-1].tolist(), None]):
+        _, blocks, sizes, laid, emit, states, scales, left = self.forward(symbols, lengths)
+        changes, back = np.zeros((STATES, STATES)), np.ones((STATES, 1)) / left
+        for step in range(len(blocks) - 1, -1, -1):
+            low, n = blocks[step], sizes[step]
             behind = back[:, :n]
             states[:, low : low + n] *= behind
-            if previous is not None:
+            if step:
                 ahead = emit[:, low : low + n] * behind
+                if step in scales:
+                    ahead /= scales[step]
+                previous = blocks[step - 1]
                 changes += states[:, previous : previous + n] @ ahead.T
-                back[:, :n] = self.change @ ahead
+                np.matmul(self.change, ahead, out=behind)
         emissions = np.array([np.bincount(laid, weights, SYMBOLS) for weights in states])
         return states[:, : len(lengths)].sum(axis=1), changes * self.change, emissions
 
     def log10_likelihood(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Exact log10 chance of each text's symbols."""
-        _, _, place, *_, scale = self.forward(symbols, lengths)
-        return np.add.reduceat(np.log10(scale)[place], np.cumsum(lengths) - lengths)
+        order, *_, scales, left = self.forward(symbols, lengths)
+        total, found = np.log10(left), np.empty(len(lengths))
+        for scale in scales.values():
+            total[: len(scale)] += np.log10(scale)
+        found[order] = total
+        return found
 
 
 def _texts(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from starmart.llm import language_model
 from starmart.llm.language_model import STATES, SYMBOLS, HiddenMarkovModel, score_texts
@@ -87,6 +88,27 @@ def test_texts_together_covers_every_text_once(monkeypatch):
         assert (some == np.repeat(texts, lengths[texts])).all() and (n == lengths[texts]).all()
 
 
+def test_long_texts_of_very_rare_symbols_stay_within_range():
+    model = random_model(9)
+    model.emit[:, :10] = 1e-20
+    score = model.log10_likelihood(np.arange(5000) % 10, np.array([4990, 10]))
+    assert score == pytest.approx([-20 * 4990, -20 * 10])
+    assert model.expected_counts(np.arange(5000) % 10, np.array([4990, 10]))[2].sum() == pytest.approx(5000)
+
+
+def test_only_words_of_several_batches_are_sent_to_them(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BATCH_TOKENS", 50)
+    monkeypatch.setattr(language_model, "OWN_WORDS", 1)
+    sent = []
+    cogroup = GroupedData.cogroup
+    monkeypatch.setattr(GroupedData, "cogroup", lambda self, other: sent.append(other._df) or cogroup(self, other))
+    rows = [(i, False, " ".join(f"w{i}x{j}" for j in range(60)) + " both" * (i < 2), None, None) for i in range(4)]
+    out = score_texts(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()
+    assert all(r.n_known == r.n_tokens for r in out) and len(out) == 4
+    # The end of a text is in each of the four batches and "both" in two of them.
+    assert sent[0].count() == 4 + 2
+
+
 def test_scores_on_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(language_model, "BATCH_TOKENS", 500)
     monkeypatch.setattr(language_model, "HELD_TOKENS", 200)
