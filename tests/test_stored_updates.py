@@ -106,3 +106,30 @@ def test_versions_stay_as_they_were_and_old_files_go(spark, scratch):
         assert {r.SalesID: r.Sales_Amount for r in fact.read(version).collect()} == expected[version]
     assert {r.SalesID for r in load_table(spark, "versions", fact.database).collect()} == set(current)
     assert max(files[3:]) <= 2 * 3 + 1
+
+
+def test_merges_leave_large_runs_in_place(spark, monkeypatch):
+    monkeypatch.setattr(retention, "SMALL_RUN", 0)
+    schema = ("SalesID long, DateID int, StoreID long, ProductID long, CustomerID long, Sales_Amount decimal(18,2),"
+              " Quantity_Sold int, Ingested_At timestamp")
+    batch = lambda n, ids: spark.createDataFrame(
+        [(i, 20240101, 1, None, None, Decimal(n), 1, datetime(2024, 1, 1) + timedelta(n)) for i in ids], schema)
+    fact = retention.VersionedFact(batch(0, [1]), "versions", new_database(spark), keep=3, buckets=3)
+    written, add = [], fact._add
+    monkeypatch.setattr(fact, "_add", lambda rows: written.append(fact.rows[run := add(rows)]) or run)
+    expected, current = {0: {}}, {}
+    for n in range(1, 17):
+        # Every batch restates one sale of the batch before it and one of the first.
+        ids = {*range(20 * n, 20 * n + 20), 20 * n - 1, 20 + n}
+        current = current | dict.fromkeys(ids, Decimal(n))
+        expected[fact.merge(batch(n, ids))] = current
+    assert sorted(fact.versions) == [14, 15, 16]
+    for version, runs in fact.versions.items():
+        assert {r.SalesID: r.Sales_Amount for r in fact.read(version).collect()} == expected[version]
+        assert len(runs) <= 4
+    rows = load_table(spark, "versions", fact.database).collect()
+    assert len(rows) == len(current) and {r.SalesID: r.Sales_Amount for r in rows} == current
+    # Rewriting the table with every merge would write over eight times its rows.
+    assert sum(written) < 5 * len(current)
+    plan = fact.read(16)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
