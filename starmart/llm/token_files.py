@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ END_ID = 0
 BLOCK_TOKENS = 1 << 18
 #: Words whose ids a Python worker remembers, about 250 bytes each.
 CACHED_WORDS = 1_200_000
+#: Bytes of the texts that are encoded together (one text at least).
+TEXT_BYTES = 8_000_000
 
 
 class Encoder:
@@ -77,8 +80,10 @@ def tokenize(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _encoder(tokenizer, width), np.array([END_ID], dtype=width).tobytes()
         for batch in batches:
-            for start in range(0, len(batch), 200):
-                part = batch.slice(start, 200)
+            written = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(), dtype=np.int64)
+            cuts = (np.flatnonzero(np.diff(written // TEXT_BYTES)) + 1).tolist()
+            for start, stop in zip([0, *cuts], [*cuts, len(batch)]):
+                part = batch.slice(start, stop - start)
                 ids = [x + end for x in encoder.encode(part.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
@@ -89,8 +94,12 @@ def tokenize(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of ``ranks``. Four lengths share a control byte, the first in its low bits."""
     length = 1 + (ranks > 0xFF).astype(np.int8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    raw = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)
-    data = raw[np.arange(4) < length[:, None]]
+    stop = np.cumsum(length, dtype=np.int64)
+    data, start, rest = np.empty(int(length.sum(dtype=np.int64)), np.uint8), stop - length, ranks
+    while len(rest):
+        data[start] = rest.astype(np.uint8)
+        longer = np.flatnonzero(rest > 0xFF)
+        start, rest = start[longer] + 1, rest[longer] >> 8
     codes = np.zeros(-(-len(ranks) // 4) * 4, dtype=np.uint8)
     codes[: len(ranks)] = length - 1
     quads = codes.reshape(-1, 4)

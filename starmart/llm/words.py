@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain, repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Characters that count as white space besides the space and the line feed, and the null character.
 _OTHER_SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"] + ["\0"]
 #: Words that are given to the tokenizer together.
-LEARNED = 512
+LEARNED = 64
 
 
 def single_spaced(text: str) -> bool:
@@ -46,31 +49,47 @@ class WordEncoder:
     def __init__(self, tokens: Callable[[str], list[int]], table: list[bytes], width: str, cached: int):
         self.tokens, self.table, self.width, self.cached = tokens, table, np.dtype(width), cached
         self.starts = np.array([token[:1] in (b" ", b"\n") for token in table])
-        #: Ids by word. A word that starts with a line feed is kept with it; the others follow a space.
-        self.known: dict[str, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start again without words."""
+        #: Each word's number. A word that starts with a line feed is kept with it; the others follow a space.
+        self.known: dict[str, int] = {}
+        #: Ids of all words in the order of their numbers, and where each word's ids begin and end.
+        self.ids, self.bounds = np.zeros(0, self.width), np.zeros(1, np.int64)
 
     def learn(self, words: list[str]) -> bool:
         """Add the ids of ``words``; False if the tokens don't give back these words, each from a token of its own on."""
-        for start in range(0, len(words), LEARNED):
-            some = words[start : start + LEARNED]
-            text = "".join(w if w[0] == "\n" else " " + w for w in some)
-            found = self.tokens(text)
-            ids = np.array(found, self.width)
-            first = np.nonzero(self.starts[ids])[0] * self.width.itemsize
-            if len(first) != len(some) or b"".join(map(self.table.__getitem__, found)) != text.encode("utf-8", "replace"):
-                return False
-            raw = ids.tobytes()
-            self.known.update(zip(some, map(raw.__getitem__, map(slice, first.tolist(), [*first[1:].tolist(), len(raw)]))))
+        marked = [word if word[0] == "\n" else " " + word for word in words]
+        texts = ["".join(marked[start : start + LEARNED]) for start in range(0, len(words), LEARNED)]
+        found = list(chain.from_iterable(map(self.tokens, texts)))
+        ids = np.array(found, self.width)
+        first = np.flatnonzero(self.starts[ids])
+        if len(first) != len(words) or b"".join(map(self.table.__getitem__, found)) != "".join(texts).encode("utf-8", "replace"):
+            return False
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.bounds = np.concatenate([self.bounds[:-1], len(self.ids) + first, [len(self.ids) + len(ids)]])
+        self.ids = np.concatenate([self.ids, ids])
         return True
 
     def encode(self, texts: list[str | None], lead: str) -> list[bytes | None]:
         """Ids of each text after ``lead``, a space or a line feed; None for those that must be encoded whole."""
         if len(self.known) >= self.cached:
-            self.known.clear()
-        words = [
-            (lead + text).replace("\n", " \n").split(" ")[1:] if text and single_spaced(text) else None for text in texts
-        ]
-        new = set().union(*filter(None, words)) - self.known.keys()
-        if not self.learn(list(new)):
+            self.forget()
+        plain = [(lead + text).replace("\n", " \n")[1:] if text and single_spaced(text) else None for text in texts]
+        cut = pc.split_pattern(pa.array(plain, pa.large_string()), " ")
+        # Texts repeat their words, so each distinct word is looked up once for all of them.
+        words = cut.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.known.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
+        new, before = numbers < 0, len(self.known)
+        if not len(words) or not self.learn(distinct[new].tolist()):
             return [None] * len(texts)
-        return [some and b"".join(map(self.known.__getitem__, some)) for some in words]
+        numbers[new] = np.arange(before, len(self.known))
+        buffers = [None, pa.py_buffer(self.bounds * self.width.itemsize), pa.py_buffer(self.ids)]
+        known = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(self.known), buffers)
+        ids = known.take(pa.array(numbers[words.indices.to_numpy()]))
+        _, places, data = ids.buffers()
+        stops = np.frombuffer(places, np.int64)[np.cumsum([0, *pc.list_value_length(cut).fill_null(0).to_pylist()])].tolist()
+        raw = data.to_pybytes()
+        return [None if text is None else raw[a:b] for text, a, b in zip(plain, stops, stops[1:])]

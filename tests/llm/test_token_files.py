@@ -32,6 +32,26 @@ def test_pieces_equal_whole_texts(tokenizer, spark, small_dir):
     assert [np.frombuffer(x, "<u4").tolist() for x in encoded] == [tokenizer(t) for t in texts]
 
 
+def test_repeated_words_are_looked_up_once_for_many_texts(tokenizer):
+    class Counted(dict):
+        looked_up = 0
+
+        def get(self, word, default=None):
+            self.looked_up += 1
+            return super().get(word, default)
+
+        def __getitem__(self, word):
+            self.looked_up += 1
+            return super().__getitem__(word)
+
+    encoder = Encoder(default_tokenizer(), "<u4")
+    encoder.words.known = Counted()
+    texts = ["the cat sat on the mat\nthe end", None, "", "on  the mat", "the mat"] * 100
+    encoded = encoder.encode(texts)
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoded] == [tokenizer(t) for t in texts]
+    assert encoder.words.known.looked_up <= 2 * len(encoder.words.known)
+
+
 def test_files_hold_all_documents_in_order(spark, tokenizer):
     rows = [(i * 3 % 17, t, "x") for i, t in enumerate(ODD)] + [(None, "no id", None), (4, "again", "y"), (4, "again", "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start string")
