@@ -45,7 +45,20 @@ BASE_PRIOR = 0.1
 #: No word holds white space, so this one stands for the end of a text.
 END = b"\n"
 
-BATCHES = "batch long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, slots binary, words binary, counts binary, endings binary"
+BATCHES = "batch long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, distinct long, slots binary, words binary, counts binary, endings binary"
+
+
+def squeeze(numbers: np.ndarray) -> bytes:
+    """``numbers`` as compressed bytes. The high bytes of small numbers are alike, so they stand together."""
+    size = numbers.dtype.itemsize
+    return pa.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, size).T), codec="zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes, kind: str, n: int) -> np.ndarray:
+    """The ``n`` numbers of type ``kind`` that ``squeeze`` wrote."""
+    size = np.dtype(kind).itemsize
+    raw = np.frombuffer(pa.decompress(data, n * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(raw.reshape(size, n).T).view(kind).reshape(n)
 
 
 def distinct_words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,17 +82,22 @@ def batch_documents(docs: DataFrame) -> DataFrame:
             lengths, distinct = np.array([(len(text[2]), len(text[0])) for text in texts]).T
             slots += np.repeat((np.cumsum(distinct) - distinct).astype("<u4"), lengths)
             words, first, place = np.unique(words, return_index=True, return_inverse=True)
-            slots = place.astype("<u4")[slots]
+            # Frequent words come first: most slots are then small numbers, which take less room.
+            order = np.argsort(-np.bincount(place[slots]), kind="stable")
+            rank = np.empty(len(order), "<u4")
+            rank[order] = np.arange(len(order))
+            slots = rank[place[slots]]
             learned = np.repeat(~np.array(held, bool), lengths)
             row = {
                 "batch": part + made,
                 "doc_ids": ids,
                 "held_out": held,
                 "lengths": lengths.tolist(),
-                "slots": slots.tobytes(),
-                "words": words.tobytes(),
-                "counts": np.bincount(slots[learned], minlength=len(words)).astype("<i8").tobytes(),
-                "endings": endings[first].tobytes(),
+                "distinct": len(words),
+                "slots": squeeze(slots),
+                "words": words[order].tobytes(),
+                "counts": squeeze(np.bincount(slots[learned], minlength=len(words)).astype("<i8")),
+                "endings": squeeze(endings[first[order]]),
             }
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
@@ -96,7 +114,7 @@ def batch_documents(docs: DataFrame) -> DataFrame:
 
     binary = [(name, pa.binary()) for name in ("slots", "words", "counts", "endings")]
     schema = pa.schema([("batch", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
-                        ("lengths", pa.list_(pa.int64())), *binary])
+                        ("lengths", pa.list_(pa.int64())), ("distinct", pa.int64()), *binary])
     return docs.select("doc_id", "held_out", "text").mapInArrow(run, BATCHES)
 
 
@@ -109,7 +127,7 @@ def list_words(batches: DataFrame) -> DataFrame:
             batch, words, counts, endings = (row.column(i)[0].as_py() for i in range(4))
             words = np.frombuffer(words, "<i8")
             columns = [np.full(len(words), batch), np.arange(len(words), dtype=np.int32), words,
-                       np.frombuffer(counts, "<i8"), np.frombuffer(endings, "<u2").astype(np.int32)]
+                       unsqueeze(counts, "<i8", len(words)), unsqueeze(endings, "<u2", len(words)).astype(np.int32)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
     return batches.select("batch", "words", "counts", "endings").mapInArrow(
@@ -165,7 +183,8 @@ def code_symbols(batches: DataFrame, listed: DataFrame, vocabulary: Vocabulary)
 
     def code(batch: pa.Table, words: pa.Table) -> pa.Table:
         # Most words of a batch are in no other one, so its own counts are their totals. ``words`` lists the others.
-        counts, ending = (np.frombuffer(batch[name][0].as_py(), kind).astype(np.int64) for name, kind in (("counts", "<i8"), ("endings", "<u2")))
+        distinct = batch["distinct"][0].as_py()
+        counts, ending = (unsqueeze(batch[name][0].as_py(), kind, distinct).astype(np.int64) for name, kind in (("counts", "<i8"), ("endings", "<u2")))
         own, codes, places = np.full(len(counts), -1), words["code"].to_numpy(), words["slot"].to_numpy()
         frequent = codes < 0
         own[places[frequent]] = -1 - codes[frequent]
@@ -176,9 +195,9 @@ def code_symbols(batches: DataFrame, listed: DataFrame, vocabulary: Vocabulary)
         rare = np.where(counts == 1, (1 - unseen) / max(totals[RARE], 1), unseen)
         within = np.log10(np.where(own >= 0, 1.0, np.where(counts > 1, grouped, np.maximum(rare, 1e-300))))
         row = {name: batch[name][0].as_py() for name in ("doc_ids", "held_out", "lengths")}
-        slots = np.frombuffer(batch["slots"][0].as_py(), "<u4")
+        slots = unsqueeze(batch["slots"][0].as_py(), "<u4", sum(row["lengths"]))
         starts = np.cumsum(row["lengths"]) - row["lengths"]
-        row["symbols"] = symbol[slots].astype("<u2").tobytes()
+        row["symbols"] = squeeze(symbol[slots].astype("<u2"))
         row["known"] = np.add.reduceat((counts > 0).astype(np.int64)[slots], starts)
         row["base"], row["within"] = np.add.reduceat(base[slots], starts), np.add.reduceat(within[slots], starts)
         return pa.Table.from_pylist([row], schema=schema)
@@ -188,7 +207,7 @@ def code_symbols(batches: DataFrame, listed: DataFrame, vocabulary: Vocabulary)
     frequent = listed.join(own, "word").select("batch", "slot", (-1 - F.col("symbol")).cast("long").alias("code"))
     others = listed.select("batch", "slot", "word", "own").join(own, "word", "left_anti").join(vocabulary.counts, "word")
     named = frequent.union(others.where("n <> own").select("batch", "slot", F.col("n").alias("code")))
-    whole = batches.select("batch", "doc_ids", "held_out", "lengths", "slots", "counts", "endings")
+    whole = batches.select("batch", "doc_ids", "held_out", "lengths", "distinct", "slots", "counts", "endings")
     pairs = whole.groupBy("batch").cogroup(named.groupBy("batch"))
     return pairs.applyInArrow(code, CODED)
 
@@ -268,8 +287,9 @@ class HiddenMarkovModel:
 
 def _texts(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols, lengths and held-out marks of one batch of coded documents."""
-    symbols = np.frombuffer(row["symbols"][0].as_py(), "<u2").astype(np.int64)
-    return symbols, np.array(row["lengths"][0].as_py()), np.array(row["held_out"][0].as_py(), bool)
+    lengths = np.array(row["lengths"][0].as_py())
+    symbols = unsqueeze(row["symbols"][0].as_py(), "<u2", lengths.sum()).astype(np.int64)
+    return symbols, lengths, np.array(row["held_out"][0].as_py(), bool)
 
 
 def train(coded: DataFrame, overall: np.ndarray) -> HiddenMarkovModel:

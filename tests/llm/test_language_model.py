@@ -37,6 +37,20 @@ def test_likelihood_equals_step_by_step_recursion():
     assert model.log10_likelihood(symbols, lengths) == pytest.approx(want)
 
 
+def test_stored_batches_are_small_and_keep_every_word(spark):
+    # Made-up words with frequencies as in natural text.
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.3, 400) % 50_000) for _ in range(200)]
+    docs = spark.createDataFrame([(i, i % 10 == 0, text) for i, text in enumerate(texts)], "doc_id long, held_out boolean, text string")
+    batches = language_model.batch_documents(docs.coalesce(1))
+    (row,) = batches.collect()
+    tokens = sum(row["lengths"])
+    assert tokens == 200 * 401 and len(row["slots"]) < 2 * tokens
+    learned = Counter(word for i, text in enumerate(texts) if i % 10 for word in [*text.split(), "\n"])
+    listed = language_model.list_words(batches).where("own > 0").collect()
+    assert sorted(r["own"] for r in listed) == sorted(learned.values())
+
+
 def test_training_steps_raise_the_likelihood():
     model, rng = random_model(3), np.random.default_rng(4)
     symbols = np.concatenate([rng.integers(0, 50, 500) + 1000 * k for k in range(3)])
