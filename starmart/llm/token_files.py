@@ -30,8 +30,8 @@ from starmart.llm.words import WordEncoder, byte_level_tokens
 END_ID = 0
 #: Tokens after which a block is closed; it always holds whole documents.
 BLOCK_TOKENS = 1 << 18
-#: Words whose ids a Python worker remembers, about 250 bytes each.
-CACHED_WORDS = 1_200_000
+#: Words whose ids a Python worker remembers, about 250 bytes each. Only words that come back are kept beyond that.
+CACHED_WORDS = 300_000
 #: Bytes of the texts that are encoded together (one text at least).
 TEXT_BYTES = 8_000_000
 
@@ -86,6 +86,8 @@ def tokenize(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
                 part = batch.slice(start, stop - start)
                 ids = [x + end for x in encoder.encode(part.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            # Workers outlive their tasks, and would hold on to this memory while others need it.
+            pa.default_memory_pool().release_unused()
 
     chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return chosen.mapInArrow(run, "doc_id long, ids binary"), width
@@ -140,9 +142,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            seen = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=width))
-            total = np.pad(total, (0, max(0, len(seen) - len(total))))
-            total[: len(seen)] += seen
+            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=width)
+            # Counting takes eight bytes for each id, so it goes piece by piece.
+            for start in range(0, len(ids), BLOCK_TOKENS):
+                seen = np.bincount(ids[start : start + BLOCK_TOKENS])
+                total = np.pad(total, (0, max(0, len(seen) - len(total))))
+                total[: len(seen)] += seen
         used = np.nonzero(total)[0]
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
 

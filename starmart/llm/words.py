@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import chain, repeat
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +42,9 @@ class WordEncoder:
     """Remembers the ids of words for a tokenizer that never merges across single spaces and single line feeds.
 
     ``tokens`` gives the ids of a text that starts with a space or a line feed, and
-    ``table`` the bytes of each id. ``width`` is the ids' numpy type; about ``cached``
-    words are kept at a time.
+    ``table`` the bytes of each id. ``width`` is the ids' numpy type. Once there are
+    ``cached`` words, those that have not come back since they were learned are dropped:
+    most words of a large corpus are rare, and would fill the memory for nothing.
     """
 
     def __init__(self, tokens: Callable[[str], list[int]], table: list[bytes], width: str, cached: int):
@@ -57,6 +58,19 @@ class WordEncoder:
         self.known: dict[str, int] = {}
         #: Ids of all words in the order of their numbers, and where each word's ids begin and end.
         self.ids, self.bounds = np.zeros(0, self.width), np.zeros(1, np.int64)
+        #: Whether each word came back after it was learned, or after words were last dropped.
+        self.returned = np.zeros(0, bool)
+
+    def drop_rare(self) -> None:
+        """Keep only words that came back; none if these alone take more than half of the room."""
+        kept, lengths = self.returned, np.diff(self.bounds)
+        if 2 * np.count_nonzero(kept) > self.cached:
+            return self.forget()
+        # Words stand in the order of their numbers.
+        self.known = {word: number for number, word in enumerate(compress(self.known, kept.tolist()))}
+        self.ids = self.ids[np.repeat(kept, lengths)]
+        self.bounds = np.concatenate([[0], np.cumsum(lengths[kept])])
+        self.returned = np.zeros(len(self.known), bool)
 
     def learn(self, words: list[str]) -> bool:
         """Add the ids of ``words``; False if the tokens don't give back these words, each from a token of its own on."""
@@ -70,12 +84,13 @@ class WordEncoder:
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.bounds = np.concatenate([self.bounds[:-1], len(self.ids) + first, [len(self.ids) + len(ids)]])
         self.ids = np.concatenate([self.ids, ids])
+        self.returned = np.concatenate([self.returned, np.zeros(len(words), bool)])
         return True
 
     def encode(self, texts: list[str | None], lead: str) -> list[bytes | None]:
         """Ids of each text after ``lead``, a space or a line feed; None for those that must be encoded whole."""
         if len(self.known) >= self.cached:
-            self.forget()
+            self.drop_rare()
         plain = [(lead + text).replace("\n", " \n")[1:] if text and single_spaced(text) else None for text in texts]
         cut = pc.split_pattern(pa.array(plain, pa.large_string()), " ")
         # Texts repeat their words, so each distinct word is looked up once for all of them.
@@ -83,6 +98,7 @@ class WordEncoder:
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
         numbers = np.fromiter(map(self.known.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
         new, before = numbers < 0, len(self.known)
+        self.returned[numbers[~new]] = True
         if not len(words) or not self.learn(distinct[new].tolist()):
             return [None] * len(texts)
         numbers[new] = np.arange(before, len(self.known))

@@ -52,6 +52,17 @@ def test_repeated_words_are_looked_up_once_for_many_texts(tokenizer):
     assert encoder.words.known.looked_up <= 2 * len(encoder.words.known)
 
 
+def test_full_word_memory_drops_rare_words_and_keeps_frequent_ones(tokenizer):
+    encoder = Encoder(default_tokenizer(), "<u4")
+    encoder.words.cached = 50
+    for i in range(40):
+        texts = [f"the cat sat on\nthe mat near rare{i}a rare{i}b rare{i}c"]
+        if i > 1:
+            assert {"cat", "mat", "near"} <= set(encoder.words.known)
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [tokenizer(t) for t in texts]
+        assert len(encoder.words.known) < 60
+
+
 def test_files_hold_all_documents_in_order(spark, tokenizer):
     rows = [(i * 3 % 17, t, "x") for i, t in enumerate(ODD)] + [(None, "no id", None), (4, "again", "y"), (4, "again", "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start string")
